@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -249,10 +250,15 @@ def _batch_stats(pdf: pd.DataFrame, terms: list[Term], beta: np.ndarray, p: floa
 
 
 def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float) -> dict:
-    """One distributed pass: per-batch sums in the tasks, added per position by Spark."""
+    """One distributed pass over the pattern table.
+
+    Each task sums its batches into one vector of gradient, Hessian and
+    totals; the driver adds the per-task vectors, one per partition (the
+    tree-aggregate pattern), so what reaches it is bounded by the partition
+    count times about 2k^2 numbers, never by the rows.
+    """
     k = len(terms)
     size = _stats_size(k)
-    cols = [c for c in patterns.columns]
 
     def per_partition(batches):
         total = np.zeros(size)
@@ -262,26 +268,26 @@ def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float
                 total += _batch_stats(pdf, terms, beta, p)
                 seen = True
         if seen:
-            yield pd.DataFrame({"pos": np.arange(size, dtype=np.int32), "v": total})
-
-    summed = (
-        patterns.select(*cols)
-        .mapInPandas(per_partition, "pos int, v double")
-        .groupBy("pos")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
+            yield pd.DataFrame({"v": [total]})
+
     vec = np.zeros(size)
-    for r in summed:
-        vec[r["pos"]] = r["v"]
+    for r in patterns.mapInPandas(per_partition, "v array<double>").collect():
+        vec += np.asarray(r["v"], dtype=np.float64)
     o = 0
-    grad = vec[o:o + k]; o += k
-    hess = vec[o:o + k * k].reshape(k, k); o += k * k
-    fisher = vec[o:o + k * k].reshape(k, k); o += k * k
-    ll, pearson = vec[o], vec[o + 1]; o += 2
-    scale = vec[o:o + k]; o += k
-    predicted = vec[o:o + k]; o += k
-    observed = vec[o:o + k]; o += k
+    grad = vec[o:o + k]
+    o += k
+    hess = vec[o:o + k * k].reshape(k, k)
+    o += k * k
+    fisher = vec[o:o + k * k].reshape(k, k)
+    o += k * k
+    ll, pearson = vec[o], vec[o + 1]
+    o += 2
+    scale = vec[o:o + k]
+    o += k
+    predicted = vec[o:o + k]
+    o += k
+    observed = vec[o:o + k]
+    o += k
     weights = vec[o:o + k]
     return dict(grad=grad, hess=hess, fisher=fisher, ll=ll, pearson=pearson,
                 scale=scale, predicted=predicted, observed=observed, weights=weights)
@@ -300,6 +306,11 @@ def _converged(st: dict, terms: list[Term], tol: float, zero_level_tol: float) -
     return True
 
 
+# Log-scale offset given to a level without positive responses: its fitted mean is
+# exp(-35) ~ 6e-16 of the baseline, the finite stand-in for the limit at zero.
+ZERO_LEVEL_ESTIMATE = -35.0
+
+
 def fit_glm(
     patterns: DataFrame,
     family: Family,
@@ -309,7 +320,12 @@ def fit_glm(
     tol: float = 1e-10,
     zero_level_tol: float = 1e-14,
 ) -> GlmFit:
-    """Damped Newton on a pattern table; each evaluation is one Spark job."""
+    """Damped Newton on a pattern table; each evaluation is one Spark job.
+
+    Levels whose rows hold no positive response have their maximum at minus
+    infinity. They are pinned at ``ZERO_LEVEL_ESTIMATE`` and left out of the
+    Newton system, so the other terms converge in a handful of steps.
+    """
     p = family.power
     k = len(terms)
     beta = np.zeros(k)
@@ -318,14 +334,23 @@ def fit_glm(
     else:
         beta[0] = -30.0
     st = _evaluate(patterns, terms, beta, p)
+    zero = np.array([kind == "factor" and st["observed"][j] == 0.0 for j, (kind, _, _) in enumerate(terms)])
+    if zero.any():
+        beta[zero] = ZERO_LEVEL_ESTIMATE
+        st = _evaluate(patterns, terms, beta, p)
+    active = np.flatnonzero(~zero)
     iterations = 0
     converged = _converged(st, terms, tol, zero_level_tol)
     while not converged and iterations < max_iter:
         iterations += 1
+        h = st["hess"][np.ix_(active, active)]
+        g = st["grad"][active]
         try:
-            step = np.linalg.solve(st["hess"], st["grad"])
+            step_active = np.linalg.solve(h, g)
         except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(st["hess"], st["grad"], rcond=None)[0]
+            step_active = np.linalg.lstsq(h, g, rcond=None)[0]
+        step = np.zeros(k)
+        step[active] = step_active
         t = 1.0
         accepted = False
         while t >= 1e-10:
@@ -500,8 +525,14 @@ PRICING_MODELS = (
 
 
 def fit_pricing_models(points_with_split: DataFrame, max_iter: int = 100) -> dict[str, GlmFit]:
-    """The three pricing models over the same training rows."""
-    return {name: fit(points_with_split, max_iter=max_iter) for name, fit in PRICING_MODELS}
+    """The three pricing models over the same training rows.
+
+    The fits are independent, so their Spark jobs are submitted from three
+    driver threads and share the cluster instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(PRICING_MODELS)) as pool:
+        futures = {name: pool.submit(fit, points_with_split, max_iter=max_iter) for name, fit in PRICING_MODELS}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def models_frame(spark: SparkSession, fits: dict[str, GlmFit]) -> DataFrame:
