@@ -1,18 +1,16 @@
 """Reference SQL for DuckDB, kept beside the operators it states.
 
-Each ``*.sql`` file in ``tarifa/operators`` is named for the result it
-computes and reads the raw tables as views named ``policies``, ``claims``,
-``scenarios``, ``coefficients`` and ``quotes``. Tests compare the Spark
-results with these statements.
+The statements live in ``tarifa.operators.reference_sql`` as top-level
+constants named for the result they compute; they read the raw tables as
+views named ``policies``, ``claims``, ``scenarios``, ``coefficients`` and
+``quotes``. Tests compare the Spark results with them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "operators"
+from tarifa.operators.reference_sql import reference_queries
 
 
 def oracle_queries() -> dict[str, str]:
     """{result name: SQL text} for every reference statement."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return reference_queries()
