@@ -1,10 +1,11 @@
 """Exact and approximate global ranks without a single-task window.
 
 An unpartitioned ``row_number()`` window moves every row into one task. The
-exact rank here range-partitions the rows on the sort key (Spark samples the
-split points), numbers rows inside each sorted partition, stores that numbered
-table once in the shared folder, and adds the running count of all earlier
-partitions, taken from a table with one row per partition. Every task holds
+exact rank here stores its input, range-partitions the rows on the sort key
+(Spark samples the split points), numbers rows inside each sorted partition,
+stores that numbered table once in the shared folder, and adds the running
+count of all earlier partitions, taken from a table with one row per
+partition. Every task holds
 only its own range, and a hot value is split across partitions because the
 final tie-breaker is unique.
 """
@@ -41,8 +42,11 @@ def exact_rank(
     n_parts = partitions or default_partitions(spark)
     keys = ([group] if group else []) + list(order) + [_TIE]
     sort_keys = [F.col(k).asc_nulls_first() for k in keys]
+    # Range partitioning samples its input and then shuffles it: two passes.
+    # Reading stored rows makes both passes cheap and the tie-breaker stable.
+    stored = materialize(df, "rank-input")
     numbered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        stored.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PID, F.spark_partition_id())
