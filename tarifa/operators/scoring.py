@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import specs
-from tarifa.sources.tables import base_assumptions
-
-# A coefficient table has a row per factor level; anything this large is not one.
-MAX_COEFFICIENT_ROWS = 100_000
+from tarifa.sources.tables import MAX_COEFFICIENT_ROWS, base_assumptions
 
 PREDICTION_COLUMNS = (
     "PredFrequency",
@@ -33,12 +30,7 @@ Coefficients = Mapping[str, Mapping[tuple[str, str | None], float]]
 
 def coefficient_map(coefficients: DataFrame) -> dict[str, dict[tuple[str, str | None], float]]:
     """{model: {(term, level): estimate}} from a coefficient table, after a size check."""
-    rows = (
-        coefficients.select("model", "term", "level", "estimate")
-        .dropDuplicates()
-        .limit(MAX_COEFFICIENT_ROWS + 1)
-        .collect()
-    )
+    rows = coefficients.select("model", "term", "level", "estimate").limit(MAX_COEFFICIENT_ROWS + 1).collect()
     if len(rows) > MAX_COEFFICIENT_ROWS:
         raise ValueError(f"coefficients: more than {MAX_COEFFICIENT_ROWS} rows")
     out: dict[str, dict[tuple[str, str | None], float]] = {}
