@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from tarifa.session import default_partitions, materialize
 
+# Target rows per range partition of the exact rank.
+ROWS_PER_RANGE = 2_000_000
+
 _PID = "_rank_pid"
 _IDX = "_rank_idx"
 _TIE = "_rank_tie"
@@ -39,12 +42,17 @@ def exact_rank(
     the group's row count is added as well.
     """
     spark = df.sparkSession
-    n_parts = partitions or default_partitions(spark)
     keys = ([group] if group else []) + list(order) + [_TIE]
     sort_keys = [F.col(k).asc_nulls_first() for k in keys]
     # Range partitioning samples its input and then shuffles it: two passes.
     # Reading stored rows makes both passes cheap and the tie-breaker stable.
     stored = materialize(df, "rank-input")
+    if partitions:
+        n_parts = partitions
+    else:
+        # A Parquet count reads only file footers; size ranges to a bounded row count.
+        rows = stored.count()
+        n_parts = max(default_partitions(spark), -(-rows // ROWS_PER_RANGE))
     numbered = (
         stored.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n_parts, *sort_keys)

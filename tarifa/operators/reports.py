@@ -8,6 +8,7 @@ sets. Small one-row totals are cross-joined (a one-row side is bounded).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -293,25 +294,34 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
 def risk_deciles_approx(scored: DataFrame, rank_error: float = specs.APPROX_DECILE_RANK_ERROR) -> DataFrame:
     """Scored rows with a premium, plus an approximate decile from quantile edges.
 
-    One aggregate computes the nine edge values with a quantile sketch whose
-    rank error stays within ``rank_error`` of the row count; each row is then
-    placed by comparing its premium with the edges, in a projection. Rows tied
-    on premium at an edge share the lower decile.
+    One aggregate returns the row count and the premium at a dense grid of
+    quantiles from a mergeable sketch (partial sketches per task, merged after
+    the shuffle). The grid step and the sketch error each stay below half of
+    ``rank_error``, so each of the nine edges sits within ``rank_error * n``
+    ranks of the exact one; rows are then placed by comparing their premium
+    with the edges, in a projection. Rows tied on premium at an edge share the
+    lower decile.
     """
     rows = scored.filter(F.col("SelectedPurePremium").isNotNull())
-    n = rows.count()
-    if n == 0:
-        return rows.withColumn("decile", F.lit(1))
     bins = specs.DECILES
-    # Rank r falls in bins <= d when r <= 1 + d(n-1)/bins; take the value at that rank.
-    probs = [min(1.0, (1 + (d * (n - 1)) // bins) / n) for d in range(1, bins)]
-    accuracy = int(2.0 / rank_error) + 1
-    edges = rows.agg(
-        F.percentile_approx("SelectedPurePremium", probs, accuracy).alias("edges")
-    ).first()["edges"]
+    steps = int(math.ceil(2.0 / rank_error)) * 5
+    grid = [i / steps for i in range(steps + 1)]
+    accuracy = int(math.ceil(4.0 / rank_error)) * 2
+    summary = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("SelectedPurePremium", grid, accuracy).alias("values"),
+    ).first()
+    n, values = summary["n"], summary["values"]
+    if not n:
+        return rows.withColumn("decile", F.lit(1))
     decile = F.lit(1)
-    for edge in edges:
-        decile = decile + F.when(F.col("SelectedPurePremium") > F.lit(float(edge)), F.lit(1)).otherwise(F.lit(0))
+    for d in range(1, bins):
+        # Rank r falls in bins <= d when r <= 1 + d(n-1)/bins; take the grid point at that rank.
+        edge_rank = 1 + (d * (n - 1)) // bins
+        index = next(i for i, q in enumerate(grid) if math.ceil(q * n) >= edge_rank)
+        decile = decile + F.when(F.col("SelectedPurePremium") > F.lit(float(values[index])), F.lit(1)).otherwise(
+            F.lit(0)
+        )
     return rows.withColumn("decile", decile.cast("int"))
 
 
