@@ -342,6 +342,18 @@ def fit_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_all(spark, _split(spark, tables_dir))
 
 
+def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and term: estimate, standard error, z statistic and p-value."""
+    fits = glm.fit_pricing_models(_split(spark, tables_dir))
+    return write_table(glm.model_summary_frame(spark, fits), work_path(spark, "jobs", "model_summary"))
+
+
+def fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: rows, patterns, iterations, convergence, deviance, Pearson statistic, dispersion."""
+    fits = glm.fit_pricing_models(_split(spark, tables_dir))
+    return write_table(glm.fit_statistics_frame(spark, fits), work_path(spark, "jobs", "fit_statistics"))
+
+
 def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every model point with freshly fitted models; writes the scored table."""
     split = _split(spark, tables_dir)
