@@ -178,7 +178,34 @@ def covariate_patterns(
     y = F.col(label).cast("double")
     w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     e = F.lit(1.0) if exposure_offset is None else F.col(exposure_offset)
-    return rows.groupBy(*factors, *numeric).agg(*_pattern_stat_columns(family, y, w, e))
+    grouped = rows.groupBy(*factors, *numeric).agg(*_pattern_stat_columns(family, y, w, e))
+    # 1-based position of each level in its fixed order (0 when not listed): Newton
+    # steps ship these small integers instead of the level text.
+    return grouped.select(
+        "*",
+        *(
+            F.array_position(F.array(*(F.lit(lvl) for lvl in specs.FACTOR_LEVELS.get(f, ()))), F.col(f))
+            .cast("int")
+            .alias(code_column(f))
+            for f in factors
+        ),
+    )
+
+
+def code_column(factor: str) -> str:
+    return f"_code_{factor}"
+
+
+def _kernel_terms(terms: list[Term]) -> list[Term]:
+    """Terms as the per-batch kernel reads them: listed levels become integer codes."""
+    out: list[Term] = []
+    for kind, column, level in terms:
+        levels = specs.FACTOR_LEVELS.get(column or "", ())
+        if kind == "factor" and level in levels:
+            out.append(("code", code_column(column), levels.index(level) + 1))
+        else:
+            out.append((kind, column, level))
+    return out
 
 
 def present_terms(patterns: DataFrame, factors: tuple[str, ...], numeric: tuple[str, ...]) -> list[Term]:
@@ -204,6 +231,8 @@ def _design(pdf: pd.DataFrame, terms: list[Term]) -> np.ndarray:
     for j, (kind, column, level) in enumerate(terms):
         if kind == "intercept":
             x[:, j] = 1.0
+        elif kind == "code":
+            x[:, j] = pdf[column].to_numpy() == level
         elif kind == "factor":
             x[:, j] = (pdf[column].to_numpy() == level).astype(np.float64)
         else:
@@ -259,6 +288,9 @@ def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float
     """
     k = len(terms)
     size = _stats_size(k)
+    kernel = _kernel_terms(terms)
+    needed = sorted({c for kind, c, _ in kernel if kind != "intercept"} | {"S_y", "S_mu", "S_yy", "S_w", "S_wy"})
+    terms = kernel
 
     def per_partition(batches):
         total = np.zeros(size)
@@ -271,7 +303,7 @@ def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float
             yield pd.DataFrame({"v": [total]})
 
     vec = np.zeros(size)
-    for r in patterns.mapInPandas(per_partition, "v array<double>").collect():
+    for r in patterns.select(*needed).mapInPandas(per_partition, "v array<double>").collect():
         vec += np.asarray(r["v"], dtype=np.float64)
     o = 0
     grad = vec[o:o + k]

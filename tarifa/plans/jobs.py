@@ -17,12 +17,12 @@ from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import glm, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
-from tarifa.session import work_path
+from tarifa.session import materialize, work_path
 from tarifa.streaming import claims_stream
 from tarifa.sources import tables
 from tarifa.sources.reports import write_table
 
-# Reference workload of the modelling run when a sample is asked for.
+# Default sample size of the stratified sample job: a typical modelling workload.
 DEFAULT_SAMPLE_SIZE = 100_000
 
 
@@ -315,8 +315,8 @@ def model_point_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = write_table(_points(spark, tables_dir), work_path(spark, "jobs", "model_points"))
-    return sampling.train_test_split(points)
+    # Stored once: three fits and the scoring read these rows.
+    return sampling.train_test_split(materialize(_points(spark, tables_dir), "model-points"))
 
 
 def fit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

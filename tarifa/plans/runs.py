@@ -9,6 +9,8 @@ back, so the plan is computed once and survives lost executors.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -21,6 +23,17 @@ from tarifa.sources import reports as sinks
 from tarifa.sources.tables import base_assumptions, check_scenarios
 
 
+# Independent report jobs are small; a few run at once to hide scheduling latency.
+PUBLISH_THREADS = 4
+
+
+def publish(*writers: Callable[[], None]) -> None:
+    """Run independent report writers concurrently; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        for future in [pool.submit(w) for w in writers]:
+            future.result()
+
+
 def _write_json_object(spark: SparkSession, obj: dict, path: str) -> None:
     sinks.write_json_summary(spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string"), path)
 
@@ -64,22 +77,27 @@ def fit_and_price_run(
     scored = scoring.score_with(split, scoring.coefficient_map(coefficients), base["load"])
     scored = sinks.write_table(scored, out("scored_policies"))
 
-    sinks.write_csv_report(reports.model_performance(scored), out("model_performance.csv"))
-    sinks.write_csv_report(quality.qa_report(policies, claims, points), out("qa_report.csv"))
-    sinks.write_csv_report(reports.segment_indications(scored), out("segment_rate_indications.csv"))
     lift_rows = scored.select(
         "IDpol", "Exposure", "ClaimNb", "ClaimAmount", "PredFrequency", "PredSeverity",
         "SelectedPurePremium", "TechnicalPremium_Base",
     )
-    sinks.write_csv_report(reports.lift_table(reports.risk_deciles(lift_rows)), out("lift_chart_data.csv"))
-    sinks.write_csv_report(reports.scenario_results(scored, scenarios), out("scenario_results.csv"))
-    factors = sinks.write_table(reports.rating_factors(scored), out("rating_factors"))
-    for variable in specs.RATING_VARIABLES:
-        sinks.write_csv_report(
-            reports.rating_factor_table(factors, variable), out(f"{sinks.FACTOR_REPORT_PREFIX}{variable}.csv")
-        )
-    summary = reports.portfolio_summary(scored)
-    sinks.write_json_summary(summary, out("portfolio_summary.json"))
+
+    def factor_reports() -> None:
+        factors = sinks.write_table(reports.rating_factors(scored), out("rating_factors"))
+        for variable in specs.RATING_VARIABLES:
+            sinks.write_csv_report(
+                reports.rating_factor_table(factors, variable), out(f"{sinks.FACTOR_REPORT_PREFIX}{variable}.csv")
+            )
+
+    publish(
+        lambda: sinks.write_csv_report(reports.model_performance(scored), out("model_performance.csv")),
+        lambda: sinks.write_csv_report(quality.qa_report(policies, claims, points), out("qa_report.csv")),
+        lambda: sinks.write_csv_report(reports.segment_indications(scored), out("segment_rate_indications.csv")),
+        lambda: sinks.write_csv_report(reports.lift_table(reports.risk_deciles(lift_rows)), out("lift_chart_data.csv")),
+        lambda: sinks.write_csv_report(reports.scenario_results(scored, scenarios), out("scenario_results.csv")),
+        lambda: sinks.write_json_summary(reports.portfolio_summary(scored), out("portfolio_summary.json")),
+        factor_reports,
+    )
     _write_json_object(spark, metrics, out("run_metrics.json"))
     return sinks.read_portfolio_summary(spark, out_dir)
 
@@ -103,10 +121,12 @@ def sql_model_point_run(spark: SparkSession, policies: DataFrame, claims: DataFr
     by_segment.createOrReplaceTempView("sql_segment_analysis_by_area_age_power")
     by_area = reports.experience_by_area(points)
     by_area.createOrReplaceTempView("sql_segment_analysis_by_area")
-    sinks.write_csv_report(points, out("model_points_sql.csv"), single_file=False)
-    sinks.write_csv_report(qa, out("sql_qa_checks.csv"))
-    sinks.write_csv_report(by_segment, out("sql_segment_analysis_by_area_age_power.csv"))
-    sinks.write_csv_report(by_area, out("sql_segment_analysis_by_area.csv"))
+    publish(
+        lambda: sinks.write_csv_report(points, out("model_points_sql.csv"), single_file=False),
+        lambda: sinks.write_csv_report(qa, out("sql_qa_checks.csv")),
+        lambda: sinks.write_csv_report(by_segment, out("sql_segment_analysis_by_area_age_power.csv")),
+        lambda: sinks.write_csv_report(by_area, out("sql_segment_analysis_by_area.csv")),
+    )
     return spark.read.option("header", True).schema("check_name string, check_value long, status string").csv(
         out("sql_qa_checks.csv")
     )
