@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarifa.operators.claims import orphan_claims
 from tarifa.operators.prepare import both_profiles, positive_exposure
 from tarifa.specs import LOSS_CAP, MODEL_BANDS
 from tarifa.functions import differs
@@ -33,26 +32,33 @@ def _stack(one_row: DataFrame, rows: list[tuple[str, str, str]], names: tuple[st
     return one_row.selectExpr(f"stack({len(rows)}, {pieces}) AS (`{check}`, `{value}`, `{status}`)")
 
 
+def _policy_keys(policies: DataFrame, *extra) -> DataFrame:
+    """One row per distinct key (null is one key) with its row count: one scan, one shuffle."""
+    return policies.groupBy("IDpol").agg(F.count(F.lit(1)).alias("_rows"), *extra)
+
+
 def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> DataFrame:
     """Nine model-profile checks over raw policies, raw claims and model points.
 
     Duplicate keys count a null key as one value, and a claim with a null key
     matches a policy with a null key, as a membership test on values does.
+    The per-key aggregate of the policies gives both the duplicate count and
+    the key set the claims are matched against, so each raw table is read
+    once here and once for the model points.
     """
-    p = policies.agg(
-        F.count(F.lit(1)).alias("policy_rows"),
-        (
-            F.count(F.lit(1))
-            - F.count_distinct("IDpol")
-            - F.max(F.col("IDpol").isNull().cast("int"))
-        ).alias("duplicates"),
+    keys = _policy_keys(policies)
+    p = keys.agg(
+        F.sum("_rows").alias("policy_rows"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("duplicates"),
     )
-    c = claims.agg(F.count(F.lit(1)).alias("claim_rows"))
-    keys = policies.select("IDpol").distinct()
-    o = (
-        claims.select("IDpol")
-        .join(keys, claims["IDpol"].eqNullSafe(keys["IDpol"]), "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphans"))
+    matched = claims.select("IDpol").join(
+        keys.select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
+        F.col("IDpol").eqNullSafe(F.col("_key")),
+        "left",
+    )
+    c = matched.agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(F.col("_hit").isNull()).alias("orphans"),
     )
     m = points.agg(
         F.count(F.lit(1)).alias("points"),
@@ -61,7 +67,7 @@ def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> Data
         F.count_if(F.col("Exposure") <= F.lit(0.0)).alias("nonpositive"),
         F.count_if(F.col("ClaimAmount") >= F.lit(LOSS_CAP)).alias("clipped"),
     )
-    one = p.crossJoin(c).crossJoin(o).crossJoin(m)
+    one = p.crossJoin(c).crossJoin(m)
     return _stack(
         one,
         [
@@ -80,26 +86,33 @@ def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> Data
 
 
 def qa_checks_sql(policies: DataFrame, claims: DataFrame, points_sql: DataFrame) -> DataFrame:
-    """Ten sql-profile checks; the two flag sums are null when there are no model points."""
-    p = policies.agg(
-        F.count(F.lit(1)).alias("policy_rows"),
-        (F.count(F.lit(1)) - F.count_distinct("IDpol")).alias("duplicates"),
-        F.count_if(~positive_exposure()).alias("bad_exposure"),
+    """Ten sql-profile checks; the two flag sums are null when there are no model points.
+
+    Here a null key is not a value: it never matches and is not a distinct key.
+    """
+    keys = _policy_keys(policies, F.count_if(~positive_exposure()).alias("_bad"))
+    p = keys.agg(
+        F.sum("_rows").alias("policy_rows"),
+        (F.sum("_rows") - F.count("IDpol")).alias("duplicates"),
+        F.sum("_bad").alias("bad_exposure"),
     )
-    c = claims.agg(
+    matched = claims.join(
+        keys.filter(F.col("IDpol").isNotNull()).select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
+        F.col("IDpol") == F.col("_key"),
+        "left",
+    )
+    c = matched.agg(
         F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(F.col("_hit").isNull()).alias("orphans"),
         F.count_if(F.col("ClaimAmount") > F.lit(LOSS_CAP)).alias("above_cap"),
         F.count_if(F.col("ClaimAmount") < F.lit(0.0)).alias("negative"),
     )
-    o = orphan_claims(claims.select("IDpol"), policies.select("IDpol").distinct()).agg(
-        F.count(F.lit(1)).alias("orphans")
-    )
     m = points_sql.agg(
         F.count(F.lit(1)).alias("points"),
         F.sum("ClaimNbMismatch").alias("mismatch"),
         F.sum("ZeroAmountPositiveClaim").alias("zero_amount"),
     )
-    one = p.crossJoin(c).crossJoin(o).crossJoin(m)
+    one = p.crossJoin(c).crossJoin(m)
     return _stack(
         one,
         [

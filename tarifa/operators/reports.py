@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifa import specs
@@ -83,20 +83,25 @@ def portfolio_weighted_premium(scored: DataFrame) -> DataFrame:
 def rating_factors(scored: DataFrame, variables: Sequence[str] = specs.RATING_VARIABLES) -> DataFrame:
     """One-way relativities of each level of each rating variable, in one pass.
 
-    Grouping sets replicate each row once per variable before the partial
-    aggregate; ``grouping_id`` tells which variable a row belongs to, so a
-    null level stays a level of its own.
+    Grouping sets, one per variable plus the empty set for the portfolio,
+    replicate each row once per set before the partial aggregate, so the
+    scored rows are read once. ``grouping_id`` tells which variable a row
+    belongs to (a null level stays a level of its own); the portfolio row of
+    the small result gives the base every relativity divides by.
     """
     variables = list(variables)
-    grouped = scored.groupingSets([[v] for v in variables], *variables).agg(
+    x, w = F.col("SelectedPurePremium"), F.col("Exposure")
+    grouped = scored.groupingSets([[v] for v in variables] + [[]], *variables).agg(
         F.grouping_id(*variables).alias("_gid"),
         F.count(F.lit(1)).alias("policies"),
         F.sum("Exposure").alias("exposure"),
         F.sum("ClaimNb").alias("_claims"),
         F.sum("ClaimAmount").alias("_loss"),
-        weighted_mean("SelectedPurePremium", "Exposure").alias("selected_pure_premium"),
+        F.sum(F.when(x.isNotNull(), x * w)).alias("_num"),
+        F.sum(F.when(x.isNotNull(), w)).alias("_den"),
     )
     nvars = len(variables)
+    portfolio_gid = (1 << nvars) - 1
     variable = None
     level = None
     for i, v in enumerate(variables):
@@ -105,16 +110,27 @@ def rating_factors(scored: DataFrame, variables: Sequence[str] = specs.RATING_VA
         cond = F.col("_gid") == F.lit(gid)
         variable = F.when(cond, F.lit(v)) if variable is None else variable.when(cond, F.lit(v))
         level = F.when(cond, F.col(v).cast("string")) if level is None else level.when(cond, F.col(v).cast("string"))
-    base = portfolio_weighted_premium(scored)
-    return grouped.crossJoin(base).select(
-        variable.alias("variable"),
-        level.alias("level"),
-        "policies",
-        "exposure",
-        ratio("_claims", "exposure").alias("observed_frequency"),
-        ratio("_loss", "exposure").alias("observed_pure_premium"),
-        "selected_pure_premium",
-        ratio("selected_pure_premium", "_base").alias("relativity"),
+    # The result has a few dozen rows; a window over all of them is one small task.
+    everything = Window.partitionBy()
+    portfolio = F.col("_gid") == F.lit(portfolio_gid)
+    base = F.try_divide(
+        F.max(F.when(portfolio, F.col("_num"))).over(everything),
+        F.max(F.when(portfolio, F.col("_den"))).over(everything),
+    )
+    selected = F.try_divide(F.col("_num"), F.col("_den"))
+    return (
+        grouped.withColumn("_base", base)
+        .filter(~portfolio)
+        .select(
+            variable.alias("variable"),
+            level.alias("level"),
+            "policies",
+            "exposure",
+            ratio("_claims", "exposure").alias("observed_frequency"),
+            ratio("_loss", "exposure").alias("observed_pure_premium"),
+            selected.alias("selected_pure_premium"),
+            F.try_divide(selected, F.col("_base")).alias("relativity"),
+        )
     )
 
 
