@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarifa import specs
 from tarifa.functions import clamp, floor_at, nan_to_null
+from tarifa.session import list_names
 
 CLAIM_SCHEMA = T.StructType([T.StructField(n, t) for n, t in specs.CLAIM_COLUMNS])
 
@@ -82,9 +83,39 @@ def start(updates: DataFrame, state_dir: str, available_now: bool = True, name:
     return writer.start()
 
 
-def latest(spark: SparkSession, state_dir: str, keys: list[str], values: tuple[str, ...]) -> DataFrame:
-    """Per key, the values written by the latest batch."""
-    written = spark.read.parquet(f"{state_dir.rstrip('/')}/updates")
+def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(
+        int(name[len(prefix):]) for name in list_names(spark, folder)
+        if name.startswith(prefix) and name[len(prefix):].isdigit()
+    )
+
+
+def latest(spark: SparkSession, state_dir: str, keys: list[str], values: tuple[str, ...]) -> DataFrame | None:
+    """Per key, the values written by the latest batch; None before any batch.
+
+    Reads the newest snapshot and only the batch folders after it (the batch
+    id is a partition column, so older folders are pruned, not scanned).
+    """
+    base = state_dir.rstrip("/")
+    snapshots = _ids(spark, f"{base}/snapshots", "upto=")
+    batches = _ids(spark, f"{base}/updates", "batch_id=")
+    parts = []
+    upto = snapshots[-1] if snapshots else -1
+    if snapshots:
+        parts.append(
+            spark.read.parquet(f"{base}/snapshots/upto={upto}")
+            .select(*keys, *values)
+            .withColumn("batch_id", F.lit(upto).cast("int"))
+        )
+    if any(b > upto for b in batches):
+        parts.append(
+            spark.read.parquet(f"{base}/updates")
+            .filter(F.col("batch_id") > F.lit(upto))
+            .select(*keys, *values, F.col("batch_id").cast("int").alias("batch_id"))
+        )
+    if not parts:
+        return None
+    written = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if not keys:
         top = written.agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     else:
@@ -92,15 +123,36 @@ def latest(spark: SparkSession, state_dir: str, keys: list[str], values: tuple[s
     return top.select(*keys, *(F.col("v")[c].alias(c) for c in values))
 
 
+def snapshot(spark: SparkSession, state_dir: str, keys: list[str], values: tuple[str, ...]) -> None:
+    """Store the current values once, tagged with the last batch they include.
+
+    Rewriting the same snapshot after a restart gives the same rows, so this
+    step is idempotent; later reads skip every batch folder it covers.
+    """
+    base = state_dir.rstrip("/")
+    batches = _ids(spark, f"{base}/updates", "batch_id=")
+    snapshots = _ids(spark, f"{base}/snapshots", "upto=")
+    if not batches or (snapshots and snapshots[-1] >= batches[-1]):
+        return
+    current = latest(spark, state_dir, keys, values)
+    current.write.mode("overwrite").parquet(f"{base}/snapshots/upto={batches[-1]}")
+
+
+QA_COUNT_COLUMNS = ("severity_rows_raw", "claim_amounts_above_200k_raw", "negative_claim_amounts_raw")
+
+
 def current_claim_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest(spark, state_dir, ["IDpol"], TOTAL_COLUMNS)
+    current = latest(spark, state_dir, ["IDpol"], TOTAL_COLUMNS)
+    if current is None:
+        schema = "IDpol long, ClaimCountFromSev long, ClaimAmountRaw double, ClaimAmount double"
+        return spark.createDataFrame([], schema)
+    return current
 
 
 def current_qa_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = latest(
-        spark, state_dir, [],
-        ("severity_rows_raw", "claim_amounts_above_200k_raw", "negative_claim_amounts_raw"),
-    )
+    counts = latest(spark, state_dir, [], QA_COUNT_COLUMNS)
+    if counts is None:
+        counts = spark.createDataFrame([(0, 0, 0)], ", ".join(f"{c} long" for c in QA_COUNT_COLUMNS))
     return counts.selectExpr(
         "stack(3, 'severity_rows_raw', severity_rows_raw, 'info', "
         "'claim_amounts_above_200k_raw', claim_amounts_above_200k_raw, 'warn', "
@@ -110,14 +162,16 @@ def current_qa_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_claim_totals(spark: SparkSession, folder: str, file_pattern: str | None, state_dir: str) -> DataFrame:
-    """Process every claim file available now, then return the current totals."""
+    """Process every claim file available now, snapshot, then return the current totals."""
     query = start(claim_totals_updates(claim_stream(spark, folder, file_pattern)), state_dir)
     query.awaitTermination()
+    snapshot(spark, state_dir, ["IDpol"], TOTAL_COLUMNS)
     return current_claim_totals(spark, state_dir)
 
 
 def run_qa_counts(spark: SparkSession, folder: str, file_pattern: str | None, state_dir: str) -> DataFrame:
-    """Process every claim file available now, then return the current counts."""
+    """Process every claim file available now, snapshot, then return the current counts."""
     query = start(qa_count_updates(claim_stream(spark, folder, file_pattern)), state_dir)
     query.awaitTermination()
+    snapshot(spark, state_dir, [], QA_COUNT_COLUMNS)
     return current_qa_counts(spark, state_dir)
