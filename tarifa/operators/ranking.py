@@ -34,12 +34,16 @@ def exact_rank(
     rank_col: str = "rank",
     count_col: str | None = None,
     partitions: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add a 1-based rank by ascending ``order`` (nulls first), within ``group`` if given.
 
     Rows tied on every ``order`` column get distinct ranks in arbitrary order.
     ``group`` must have few values (a stratum flag, say). With ``count_col``,
-    the group's row count is added as well.
+    the group's row count is added as well. Only rows meeting ``where`` are
+    ranked and returned; the condition is applied to the stored input, so a
+    condition on a derived column reads the stored value instead of being
+    pushed, expression and all, beneath the plan that derives it.
     """
     spark = df.sparkSession
     keys = ([group] if group else []) + list(order) + [_TIE]
@@ -47,6 +51,8 @@ def exact_rank(
     # Range partitioning samples its input and then shuffles it: two passes.
     # Reading stored rows makes both passes cheap and the tie-breaker stable.
     stored = materialize(df, "rank-input")
+    if where is not None:
+        stored = stored.filter(where)
     if partitions:
         n_parts = partitions
     else:

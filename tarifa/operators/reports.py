@@ -302,8 +302,9 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
     near-equal policy counts. Uses the distributed exact rank, not a
     single-task window.
     """
-    rows = scored.filter(F.col("SelectedPurePremium").isNotNull())
-    ranked = exact_rank(rows, DECILE_ORDER, rank_col="_r", count_col="_n")
+    ranked = exact_rank(
+        scored, DECILE_ORDER, rank_col="_r", count_col="_n", where=F.col("SelectedPurePremium").isNotNull()
+    )
     return ranked.withColumn("decile", decile_of_rank("_r", "_n", specs.DECILES)).drop("_r", "_n")
 
 
@@ -318,13 +319,17 @@ def risk_deciles_approx(scored: DataFrame, rank_error: float = specs.APPROX_DECI
     with the edges, in a projection. Rows tied on premium at an edge share the
     lower decile.
     """
-    rows = scored.filter(F.col("SelectedPurePremium").isNotNull())
+    premium = F.col("SelectedPurePremium")
+    rows = scored.filter(premium.isNotNull())
     bins = specs.DECILES
     steps = int(math.ceil(2.0 / rank_error)) * 5
     grid = [i / steps for i in range(steps + 1)]
     accuracy = int(math.ceil(4.0 / rank_error)) * 2
-    summary = rows.agg(
-        F.count(F.lit(1)).alias("n"),
+    # Both aggregates skip null premiums, so the pass needs no filter: a filter
+    # on a derived column would be pushed into the scan as the whole
+    # scoring expression, evaluated a second time there.
+    summary = scored.agg(
+        F.count(premium).alias("n"),
         F.percentile_approx("SelectedPurePremium", grid, accuracy).alias("values"),
     ).first()
     n, values = summary["n"], summary["values"]

@@ -51,17 +51,20 @@ def inputs_present(factors: tuple[str, ...] = specs.MODEL_FACTORS) -> Column:
 
 
 def linear_predictor(model: Mapping[tuple[str, str | None], float]) -> Column:
-    """Intercept + each factor's level estimate (0 when absent) + slope * LogDensity."""
+    """Intercept + each factor's level estimate (0 when absent) + slope * LogDensity.
+
+    Each factor's estimates are one literal map looked up by the factor's
+    value, so the factor (often a banding expression) appears once per model
+    rather than once per level, and a filter that Catalyst pushes into the
+    scan stays small.
+    """
     eta = F.lit(float(model.get((specs.INTERCEPT, None), 0.0)))
     for factor in specs.MODEL_FACTORS:
         levels = [(lvl, est) for (term, lvl), est in model.items() if term == factor and lvl is not None]
         if not levels:
             continue
-        expr = None
-        for lvl, est in sorted(levels):
-            cond = F.col(factor) == F.lit(lvl)
-            expr = F.when(cond, F.lit(float(est))) if expr is None else expr.when(cond, F.lit(float(est)))
-        eta = eta + expr.otherwise(F.lit(0.0))
+        lookup = F.create_map(*(F.lit(x) for lvl, est in sorted(levels) for x in (str(lvl), float(est))))
+        eta = eta + F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), F.lit(0.0))
     slope = model.get((specs.LOG_DENSITY, None))
     if slope is not None:
         eta = eta + F.lit(float(slope)) * F.col(specs.LOG_DENSITY)
