@@ -7,7 +7,6 @@ than once, are written under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +31,23 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return base.rstrip("/") + "/" + "/".join(p.strip("/") for p in parts)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared work folder, deleted when the application ends."""
+    path = work_path(spark, "tarifa-stage", f"{name}-{uuid.uuid4().hex}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Cuts the lineage, so later stages and retries read the stored rows instead
     of recomputing a plan that may contain non-deterministic row positions.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "tarifa-stage", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = stage_path(df.sparkSession, name)
+    df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def default_partitions(spark: SparkSession) -> int:
@@ -53,10 +59,6 @@ def default_partitions(spark: SparkSession) -> int:
         return 200
 
 
-def output_dir(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on any Hadoop file system; empty when absent."""
     jvm = spark.sparkContext._jvm
