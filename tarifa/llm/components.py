@@ -8,31 +8,24 @@ from pyspark.sql import functions as F
 from tarifa.session import materialize
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Each link ``a, b`` with the smallest node that ``a`` is linked to."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    return links.join(least, "a")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``; the root is the smallest node of its component.
 
-    Alternates two steps until nothing changes: larger neighbours move to the
-    smallest neighbour of a node, then smaller ones do. Both keep the components,
-    and every component ends as a star around its root. Links stay in tables of
-    the shared folder; the number of rounds grows with the logarithm of the
-    component's size.
+    Every node keeps the smallest node it knows of. In each round it learns what
+    its neighbours know, and then what that node knows itself, so what it knows
+    reaches twice as far each time. The smallest value is found by partial sums in
+    each task, so a node with very many links is no burden. Rounds end when
+    nothing changes; what is known lies in a table of the shared folder.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    links = materialize(links.where("a != b").distinct(), "links")
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    known = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "roots")
     while True:
-        both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
-        small = _with_least(large)
-        small = small.select("a", F.col("least").alias("b")).unionAll(small.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct()
-        stars = materialize(small, "links")
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        heard = both.join(known, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "root").unionAll(known)
+        least = heard.groupBy("node").agg(F.min("root").alias("root"))
+        further = known.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        new = materialize(least.join(further, "root").select("node", F.least("root", "next").alias("root")), "roots")
+        changed = new.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first() != known.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()
+        known = new
+        if not changed:
+            return known

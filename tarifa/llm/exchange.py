@@ -44,5 +44,10 @@ def packed(values: np.ndarray) -> bytes:
 
 
 def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    """All values of a column of packed arrays."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """All values of a column of packed arrays, without a copy where they lie together."""
+    parts = []
+    for chunk in column.chunks:
+        if len(chunk):
+            first, last = np.frombuffer(chunk.buffers()[1], np.int32)[[chunk.offset, chunk.offset + len(chunk)]].tolist()
+            parts.append(np.frombuffer(chunk.buffers()[2] or b"", kind, (last - first) // np.dtype(kind).itemsize, first))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, kind), *parts])

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ SHINGLE = 5
 SIMILAR = (80, 100)
 #: Shingles so common that they tell nothing: at most so many, each in this share of a slice's documents.
 COMMON_SHINGLES, COMMON_SHARE = 1 << 16, 0.01
-#: A larger family is compared in pairs of blocks.
-FAMILY_BLOCK = 4096
+#: A family with more shingles than this in all is compared in pairs of blocks.
+FAMILY_BLOCK = 4 << 20
 FAMILY_BITS = 25
 
 
@@ -48,13 +49,14 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
     single = np.array([sequence_hashes(hashes[words.first[i] : words.first[i + 1]], counts[i])[0] for i in short], np.uint64)
     values, owner = np.concatenate([found[whole], single]), np.concatenate([text[whole], short]).astype(np.int64)
-    order = np.argsort(values, kind="stable")
-    order = order[np.argsort(owner[order], kind="stable")]
+    # One sort for both: the text's number stands above the leading bits of the shingle.
+    top = np.uint64(max(1, n.bit_length()))
+    order = np.argsort(owner.astype(np.uint64) << (np.uint64(64) - top) | values >> top)
     values, owner = values[order], owner[order]
     new = np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])]) if len(values) else np.zeros(0, bool)
     values, owner = values[new], owner[new]
     sizes = np.bincount(owner, minlength=n)
-    sums = np.concatenate([[0], np.cumsum(mix(values + np.uint64(7)), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(7)), dtype=np.uint64)])
     ends = np.cumsum(sizes)
     return values, sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
 
@@ -93,8 +95,8 @@ def signatures(values: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tup
     shares a telling one.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    telling = ~np.isin(values, common) if len(common) else np.ones(len(values), bool)
-    names = mix(values + np.uint64(11))
+    telling = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] != values if len(common) else np.ones(len(values), bool)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(11)), dtype=np.uint64)])
     out = [], []
     for upper in (0, 1):
         band = size_band(sizes) + upper
@@ -102,10 +104,9 @@ def signatures(values: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tup
         n_parts = np.where(sizes > 0, n_parts, 0)
         first = (np.cumsum(n_parts) - n_parts) * 3
         total = int(n_parts.sum())
-        third = first[owner] + ((names >> np.uint64(32)) * (n_parts[owner] * 3).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(third, kind="stable")
-        edges = np.searchsorted(third[order], np.arange(total * 3 + 1))
-        sums = np.concatenate([[0], np.cumsum(values[order], dtype=np.uint64)]).astype(np.uint64)
+        # The shingles of a set are in order, so those of a third stand together.
+        third = first[owner] + ((values >> np.uint64(32)) * (n_parts[owner] * 3).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        edges = np.concatenate([[0], np.cumsum(np.bincount(third, minlength=total * 3))])
         held = (sums[edges[1:]] - sums[edges[:-1]]).reshape(total, 3)
         tells = np.bincount(third[telling], minlength=total * 3).reshape(total, 3) > 0
         part_owner = np.repeat(np.arange(len(sizes)), n_parts)
@@ -122,12 +123,14 @@ def signatures(values: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tup
 
 
 def _star(names: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each name, after sorting by name and node, and links from all other nodes of a name to that of its first."""
+    """The first place of each of the sorted names, and links from all other nodes of a name to the node there."""
     new = np.concatenate([[True], names[1:] != names[:-1]]) if len(names) else np.zeros(0, bool)
     first = np.flatnonzero(new)
     hub = nodes[first][np.cumsum(new) - 1]
     other = nodes != hub
-    return first, np.unique(np.stack([nodes[other], hub[other]], axis=1), axis=0) if other.any() else np.zeros((0, 2), np.int64)
+    links = np.stack([nodes[other], hub[other]], axis=1)
+    _, distinct = np.unique(mix(links[:, 0].astype(np.uint64)) + links[:, 1].astype(np.uint64), return_index=True)
+    return first, links[distinct]
 
 
 def families(docs: DataFrame, common: Broadcast, bits: int) -> DataFrame:
@@ -142,27 +145,34 @@ def families(docs: DataFrame, common: Broadcast, bits: int) -> DataFrame:
                 once[first] = sizes[first] > 0
                 names, owner = signatures(values[np.repeat(once, sizes)], sizes[once], common.value)
                 own = nodes[once].view(np.int64)[owner]
-                order = np.argsort(names, kind="stable")
-                order = order[np.lexsort((own[order], names[order]))]
+                order = np.argsort(names)
                 names, own = names[order], own[order]
                 # Equal signatures of this slice meet here; only one of each goes on.
                 first, links = _star(names, own)
                 names, own = names[first], own[first]
                 short = (names << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-                rows = [{"bucket": k, "names": packed(short[at]), "nodes": packed(own[at])} for k, at in dealt(names, bits)]
+                rows = []
+                for bucket, at in dealt(names, bits):
+                    # Each node once, and for each name its place among them, in two bytes if that is enough.
+                    there, places = np.unique(own[at], return_inverse=True)
+                    rows.append({"bucket": bucket, "names": packed(short[at]), "nodes": packed(there), "places": packed(places.astype(np.uint16 if len(there) <= 1 << 16 else np.uint32))})
                 if len(links):
                     rows.append({"bucket": int(links[0, 0]) % (1 << bits), "links": packed(links)})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def meet(rows: pa.Table) -> pa.Table:
         there = rows.filter(rows["names"].is_valid())
-        names, nodes = joined(there["names"], np.uint32), joined(there["nodes"], np.int64)
-        order = np.lexsort((nodes, names))
+        names, nodes = joined(there["names"], np.uint32), [np.zeros(0, np.int64)]
+        for own, places, of in zip(there["nodes"], there["places"], there["names"], strict=True):
+            kind = np.uint16 if 2 * len(places.as_buffer()) == len(of.as_buffer()) else np.uint32
+            nodes.append(np.frombuffer(own.as_buffer(), np.int64)[np.frombuffer(places.as_buffer(), kind)])
+        nodes = np.concatenate(nodes)
+        order = np.argsort(names)
         links = np.concatenate([_star(names[order], nodes[order])[1], joined(rows["links"].drop_null(), np.int64).reshape(-1, 2)])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("links", pa.binary())])
-    signed = docs.select("text").mapInArrow(sign, "bucket long, names binary, nodes binary, links binary")
+    schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary()), ("links", pa.binary())])
+    signed = docs.select("text").mapInArrow(sign, "bucket long, names binary, nodes binary, places binary, links binary")
     return connected_components(signed.groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
@@ -174,16 +184,21 @@ def similar_links(nodes: np.ndarray, family: np.ndarray, values: np.ndarray, siz
     every other one is compared with the whole family too. So each pair is either
     compared or known to be connected.
     """
-    owner = np.repeat(np.arange(len(nodes)), sizes)
+    owner = np.repeat(np.arange(len(nodes), dtype=np.int32), sizes)
     keys = mix(values + mix(family.view(np.uint64))[owner])
-    order = np.argsort(keys, kind="stable")
-    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-    starts, posting = np.flatnonzero(new), owner[order]
+    order = np.argsort(keys)
+    keys = keys[order]
+    same = keys[1:] == keys[:-1]
+    several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    # Only shingles of several sets go on; the rest count in the sizes.
+    order, keys = order[several], keys[several]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
+    starts, posting, by_set = np.flatnonzero(new), owner[order], np.argsort(order)
     lengths = np.diff(starts, append=len(keys))
-    feature = np.empty(len(keys), np.int64)
-    feature[order] = np.cumsum(new) - 1
+    feature, owner = (np.cumsum(new) - 1)[by_set], posting[by_set]
     shared = np.bincount(owner, lengths[feature], minlength=len(nodes))
-    at, parent, links = np.cumsum(sizes) - sizes, list(range(len(nodes))), []
+    held = np.bincount(owner, minlength=len(nodes))
+    at, parent, links = np.cumsum(held) - held, list(range(len(nodes))), []
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -197,9 +212,14 @@ def similar_links(nodes: np.ndarray, family: np.ndarray, values: np.ndarray, siz
             hub = i
         elif root(i) == root(hub):
             continue
-        own = feature[at[i] : at[i] + sizes[i]]
-        own = own[lengths[own] > 1]
-        others, common = np.unique(posting[ragged(starts[own], lengths[own])], return_counts=True)
+        own = feature[at[i] : at[i] + held[i]]
+        members = posting[ragged(starts[own], lengths[own])]
+        if len(members) > len(nodes):
+            common = np.bincount(members, minlength=len(nodes))
+            others = np.flatnonzero(common)
+            common = common[others]
+        else:
+            others, common = np.unique(members, return_counts=True)
         for j in others[SIMILAR[1] * common >= SIMILAR[0] * (sizes[i] + sizes[others] - common)].tolist():
             if root(i) != root(j):
                 parent[root(i)] = root(j)
@@ -212,11 +232,12 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
     slot = lambda nodes: (nodes.view(np.uint64) >> np.uint64(64 - FAMILY_BITS)).astype(np.int64)
     members = np.zeros(1 << FAMILY_BITS, bool)  # of a fixed size; a fuller one only lets more sets through to the join
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"slots": [packed(np.unique(slot(batch.column(0).to_numpy())).astype(np.uint32))]})
+            yield pa.RecordBatch.from_pydict({"slots": [packed(batch.column(0).to_numpy().astype(np.uint32))]})
 
-    for row in kin.select("node").mapInArrow(mark, "slots binary").toLocalIterator():
+    slots = kin.select(F.shiftrightunsigned("node", 64 - FAMILY_BITS).alias("slot")).distinct()
+    for row in slots.mapInArrow(pack, "slots binary").collect():
         members[np.frombuffer(row[0], np.uint32)] = True
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
 
@@ -233,19 +254,34 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
         rows = rows.take(pa.array(first))
-        sizes = np.array([len(x) // 8 for x in rows["shingles"].to_pylist()], np.int64)
+        sizes = pc.binary_length(rows["shingles"]).to_numpy().astype(np.int64) // 8
         links = np.array(similar_links(nodes, rows["root"].to_numpy(), joined(rows["shingles"], np.uint64), sizes), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    # Small families share a task; a large one is dealt into blocks, and each pair of blocks is a group.
-    n_groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    blocks = kin.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    placed = kin.join(blocks, "root").withColumn("pair", F.explode(pairs))
-    placed = placed.select("node", "root", "pair.*", F.when(F.col("blocks") > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(n_groups))).alias("group"))
-    found = docs.select("text").mapInArrow(sets, "node long, shingles binary").join(placed, "node")
-    return connected_components(found.groupBy("group", "low", "high").applyInArrow(link, "a long, b long"))
+    found_in = docs.select("text").mapInArrow(sets, "node long, shingles binary")
+    return connected_components(found_in.join(compared_groups(kin), "node").groupBy("group", "pair").applyInArrow(link, "a long, b long"))
+
+
+def compared_groups(kin: DataFrame) -> DataFrame:
+    """``node, root, group, pair``: sets of one family that may be similar share at least one group and pair.
+
+    Small families share a group. A large one is cut into cells of one size band
+    and about ``FAMILY_BLOCK`` shingles, and each pair of cells is compared
+    whose bands are equal or neighbours: other sizes are too far apart.
+    """
+    n_groups = int(kin.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    families_of = kin.groupBy("root").agg(F.sum("n_shingles").alias("shingles"))
+    placed = kin.join(families_of, "root")
+    small = placed.where(F.col("shingles") <= FAMILY_BLOCK).select("node", "root", F.pmod(F.xxhash64("root"), F.lit(n_groups)).alias("group"), F.lit("").alias("pair"))
+    large = placed.where(F.col("shingles") > FAMILY_BLOCK).withColumn("band", F.floor(F.log("n_shingles") / np.log(SIMILAR[1] / SIMILAR[0])))
+    bands = large.groupBy("root", "band").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"))
+    cells = bands.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    other = cells.select("root", F.col("band").alias("band_2"), F.col("block").alias("block_2"))
+    near = (F.col("band_2") == F.col("band") + 1) | ((F.col("band_2") == F.col("band")) & (F.col("block_2") >= F.col("block")))
+    pairs = cells.join(other, "root").where(near).withColumn("pair", F.concat_ws(" ", "band", "block", "band_2", "block_2"))
+    sides = pairs.select("root", "band", "block", "pair").union(pairs.select("root", "band_2", "block_2", "pair")).distinct()
+    dealt_out = large.join(bands, ["root", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).join(sides, ["root", "band", "block"])
+    return small.unionByName(dealt_out.select("node", "root", F.col("root").alias("group"), "pair"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -273,8 +309,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = described.select(F.explode("common").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
     common = np.sort(np.array([r[0] for r in common.collect()], np.int64).view(np.uint64))
     kin = families(docs, docs.sparkSession.sparkContext.broadcast(common), bucket_bits(text_bytes(docs)))
-    roots = similar_sets(docs, kin)
-    sets = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
+    sets = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"))
+    roots = similar_sets(docs, materialize(kin.join(sets, "node"), "families"))
+    sets = sets.join(roots, "node", "left")
     sets = sets.select("node", "least", F.coalesce("root", "node").alias("root"))
     classes = sets.join(sets.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     return described.join(classes, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
