@@ -67,7 +67,10 @@ def attach_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
     matches nothing. Claims whose key has no policy drop out.
     """
     value_cols = [c for c in totals.columns if c != "IDpol"]
-    joined = policies.join(totals, on="IDpol", how="left")
+    # Rows without a key match nothing; a hash of the row spreads them over all tasks.
+    named = totals.withColumnRenamed("IDpol", "_key")
+    key = F.coalesce("IDpol", F.xxhash64(*policies.columns))
+    joined = policies.join(named, (key == F.col("_key")) & F.col("IDpol").isNotNull(), "left")
     return joined.select(
         *policies.columns,
         *(

@@ -7,7 +7,7 @@ is a label, except where a check says otherwise; no check stops a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifa.operators.prepare import both_profiles, positive_exposure
@@ -37,6 +37,11 @@ def _policy_keys(policies: DataFrame, *extra) -> DataFrame:
     return policies.groupBy("IDpol").agg(F.count(F.lit(1)).alias("_rows"), *extra)
 
 
+def _total(column: str) -> Column:
+    """A sum of counts; 0 over no rows."""
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
 def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> DataFrame:
     """Nine model-profile checks over raw policies, raw claims and model points.
 
@@ -48,17 +53,18 @@ def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> Data
     """
     keys = _policy_keys(policies)
     p = keys.agg(
-        F.sum("_rows").alias("policy_rows"),
-        (F.sum("_rows") - F.count(F.lit(1))).alias("duplicates"),
+        _total("_rows").alias("policy_rows"),
+        (_total("_rows") - F.count(F.lit(1))).alias("duplicates"),
     )
-    matched = claims.select("IDpol").join(
+    # Counted by key first: a policy with very many claims is one row in the join.
+    matched = claims.groupBy("IDpol").agg(F.count(F.lit(1)).alias("_claims")).join(
         keys.select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
         F.col("IDpol").eqNullSafe(F.col("_key")),
         "left",
     )
     c = matched.agg(
-        F.count(F.lit(1)).alias("claim_rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphans"),
+        _total("_claims").alias("claim_rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_claims"))), F.lit(0)).alias("orphans"),
     )
     m = points.agg(
         F.count(F.lit(1)).alias("points"),
@@ -92,20 +98,25 @@ def qa_checks_sql(policies: DataFrame, claims: DataFrame, points_sql: DataFrame)
     """
     keys = _policy_keys(policies, F.count_if(~positive_exposure()).alias("_bad"))
     p = keys.agg(
-        F.sum("_rows").alias("policy_rows"),
-        (F.sum("_rows") - F.count("IDpol")).alias("duplicates"),
-        F.sum("_bad").alias("bad_exposure"),
+        _total("_rows").alias("policy_rows"),
+        (_total("_rows") - F.count("IDpol")).alias("duplicates"),
+        _total("_bad").alias("bad_exposure"),
+    )
+    counted = claims.groupBy("IDpol").agg(
+        F.count(F.lit(1)).alias("_claims"),
+        F.count_if(F.col("ClaimAmount") > F.lit(LOSS_CAP)).alias("_above"),
+        F.count_if(F.col("ClaimAmount") < F.lit(0.0)).alias("_negative"),
     )
-    matched = claims.join(
+    matched = counted.join(
         keys.filter(F.col("IDpol").isNotNull()).select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
         F.col("IDpol") == F.col("_key"),
         "left",
     )
     c = matched.agg(
-        F.count(F.lit(1)).alias("claim_rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphans"),
-        F.count_if(F.col("ClaimAmount") > F.lit(LOSS_CAP)).alias("above_cap"),
-        F.count_if(F.col("ClaimAmount") < F.lit(0.0)).alias("negative"),
+        _total("_claims").alias("claim_rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_claims"))), F.lit(0)).alias("orphans"),
+        _total("_above").alias("above_cap"),
+        _total("_negative").alias("negative"),
     )
     m = points_sql.agg(
         F.count(F.lit(1)).alias("points"),

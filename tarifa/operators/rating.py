@@ -9,6 +9,8 @@ projection over the quote table, with no join and no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,6 @@ from pyspark.sql import functions as F
 from tarifa import specs
 from tarifa.functions import ratio
 
-# Seven variables with at most a few dozen levels each; far more means a wrong input.
-MAX_FACTOR_ROWS = 10_000
-
 RATED_COLUMNS = (
     "quote_id", "base_pure_premium", "combined_relativity", "selected_pure_premium",
     "trended_pure_premium", "technical_premium",
@@ -26,15 +25,17 @@ RATED_COLUMNS = (
 
 
 def relativity_lookup(factors: DataFrame) -> dict[str, dict[str, float | None]]:
-    """{variable: {level: relativity}} from a factor table; null levels match nothing."""
+    """{variable: {level: relativity}} from a factor table; null levels match nothing.
+
+    Each variable has a fixed set of levels, and only those are read.
+    """
+    known = [(F.col("variable") == v) & F.col("level").isin(*specs.FACTOR_LEVELS[v]) for v in specs.RATING_VARIABLES]
     rows = (
         factors.select("variable", "level", "relativity")
-        .filter(F.col("level").isNotNull())
-        .limit(MAX_FACTOR_ROWS + 1)
+        .filter(reduce(or_, known))
+        .distinct()
         .collect()
     )
-    if len(rows) > MAX_FACTOR_ROWS:
-        raise ValueError(f"factor table: more than {MAX_FACTOR_ROWS} rows")
     out: dict[str, dict[str, float | None]] = {}
     for r in rows:
         out.setdefault(r["variable"], {})[r["level"]] = r["relativity"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifa import specs
-from tarifa.sources.tables import MAX_COEFFICIENT_ROWS, base_assumptions
+from tarifa.sources.tables import base_assumptions
 
 PREDICTION_COLUMNS = (
     "PredFrequency",
@@ -29,10 +29,17 @@ Coefficients = Mapping[str, Mapping[tuple[str, str | None], float]]
 
 
 def coefficient_map(coefficients: DataFrame) -> dict[str, dict[tuple[str, str | None], float]]:
-    """{model: {(term, level): estimate}} from a coefficient table, after a size check."""
-    rows = coefficients.select("model", "term", "level", "estimate").limit(MAX_COEFFICIENT_ROWS + 1).collect()
-    if len(rows) > MAX_COEFFICIENT_ROWS:
-        raise ValueError(f"coefficients: more than {MAX_COEFFICIENT_ROWS} rows")
+    """{model: {(term, level): estimate}} from a coefficient table.
+
+    Only models, terms and levels that scoring knows are read, with the smallest
+    and largest estimate of each, so the driver gets few rows from any table.
+    """
+    known = F.col("level").isNull() & F.col("term").isin(specs.INTERCEPT, specs.LOG_DENSITY)
+    for factor in specs.MODEL_FACTORS:
+        known |= (F.col("term") == factor) & F.col("level").isin(*specs.FACTOR_LEVELS[factor])
+    models = F.col("model").isin(specs.FREQUENCY_MODEL, specs.SEVERITY_MODEL, specs.TWEEDIE_MODEL)
+    ends = coefficients.where(models & known).groupBy("model", "term", "level").agg(F.min("estimate").alias("low"), F.max("estimate").alias("high"))
+    rows = ends.select("model", "term", "level", F.explode(F.array_distinct(F.array("low", "high"))).alias("estimate")).collect()
     out: dict[str, dict[tuple[str, str | None], float]] = {}
     for r in rows:
         key = (r["term"], r["level"])

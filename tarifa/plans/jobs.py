@@ -17,10 +17,9 @@ from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import glm, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
-from tarifa.session import materialize, work_path
+from tarifa.session import is_folder, materialize, output_path
 from tarifa.streaming import claims_stream
 from tarifa.sources import tables
-from tarifa.sources.reports import write_table
 
 # Default sample size of the stratified sample job: a typical modelling workload.
 DEFAULT_SAMPLE_SIZE = 100_000
@@ -333,25 +332,24 @@ def fit_pure_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_all(spark: SparkSession, split: DataFrame) -> DataFrame:
     fits = glm.fit_pricing_models(split)
-    write_table(glm.fit_statistics_frame(spark, fits), work_path(spark, "jobs", "fit_statistics"))
-    return write_table(glm.models_frame(spark, fits), work_path(spark, "jobs", "fitted_coefficients"))
+    return materialize(glm.models_frame(spark, fits), "fitted_coefficients")
 
 
 def fit_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the three models, write the coefficient table and per-model convergence."""
+    """Fit the three models and store their coefficient table."""
     return _fit_all(spark, _split(spark, tables_dir))
 
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and term: estimate, standard error, z statistic and p-value."""
     fits = glm.fit_pricing_models(_split(spark, tables_dir))
-    return write_table(glm.model_summary_frame(spark, fits), work_path(spark, "jobs", "model_summary"))
+    return materialize(glm.model_summary_frame(spark, fits), "model_summary")
 
 
 def fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: rows, patterns, iterations, convergence, deviance, Pearson statistic, dispersion."""
     fits = glm.fit_pricing_models(_split(spark, tables_dir))
-    return write_table(glm.fit_statistics_frame(spark, fits), work_path(spark, "jobs", "fit_statistics"))
+    return materialize(glm.fit_statistics_frame(spark, fits), "fit_statistics")
 
 
 def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,56 +357,53 @@ def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split(spark, tables_dir)
     coefficients = _fit_all(spark, split)
     scored = scoring.score_policies(split, coefficients, _scenarios(spark, tables_dir))
-    stored = write_table(
-        scored.select("IDpol", "is_train", *scoring.PREDICTION_COLUMNS),
-        work_path(spark, "jobs", "scored_policies_fitted"),
-    )
-    return stored
+    return materialize(scored.select("IDpol", "is_train", *scoring.PREDICTION_COLUMNS), "scored")
 
 
 # ---------------------------------------------------------------------- runs
 
 
+def _run_folder(spark: SparkSession, run: str, source: str) -> str:
+    """Where a run over one source keeps its outputs; a rerun replaces them."""
+    return output_path(spark, run, hashlib.md5(source.encode()).hexdigest()[:16])
+
+
 def fit_and_price_run(spark: SparkSession, tables_dir: str, sample_size: int | None = None) -> DataFrame:
     """Whole modelling run into the shared folder; returns the portfolio summary."""
     return runs.fit_and_price_run(
         spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir),
-        work_path(spark, "runs", "fit_and_price"), sample_size=sample_size,
+        _run_folder(spark, "fit_and_price", tables_dir), sample_size=sample_size,
     )
 
 
 def sql_model_point_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole SQL preparation run into the shared folder; returns the QA view."""
     return runs.sql_model_point_run(
-        spark, _policies(spark, tables_dir), _claims(spark, tables_dir), work_path(spark, "runs", "sql_preparation")
+        spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _run_folder(spark, "sql_preparation", tables_dir)
     )
 
 
 def quote_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the reports with the given coefficients (no refit), then rate every quote."""
-    reports_dir = work_path(spark, "runs", "published_reports")
+    reports_dir = _run_folder(spark, "published_reports", tables_dir)
     runs.fit_and_price_run(
         spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir),
         reports_dir, coefficients=_coefficients(spark, tables_dir),
     )
-    return runs.quote_run(spark, _quotes(spark, tables_dir), reports_dir, work_path(spark, "runs", "quotes"))
+    return runs.quote_run(spark, _quotes(spark, tables_dir), reports_dir, _run_folder(spark, "quotes", tables_dir))
 
 
-def _stream_state(spark: SparkSession, name: str, source: str) -> str:
-    """State folder of one streaming job over one source; a rerun resumes it."""
-    return work_path(spark, "streams", name, hashlib.md5(source.encode()).hexdigest()[:16])
+def _claim_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    """The folder to watch, and a file name only where the whole claim table is one file."""
+    path = tables.table_path(tables_dir, "claims")
+    return (path, None) if is_folder(spark, path) else (tables_dir, path.rpartition("/")[2])
 
 
 def claim_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capped claim totals kept by a streaming query over the claim table."""
-    source = tables.table_path(tables_dir, "claims")
-    state = _stream_state(spark, "claim_totals", source)
-    return claims_stream.run_claim_totals(spark, tables_dir, "claims.parquet", state)
+    """Capped claim totals kept by a streaming query over the claim table; a later session resumes it."""
+    return claims_stream.run_claim_totals(spark, *_claim_files(spark, tables_dir), _run_folder(spark, "claim_totals", tables_dir))
 
 
 def qa_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw claim quality counts kept by a streaming query over the claim table."""
-    source = tables.table_path(tables_dir, "claims")
-    state = _stream_state(spark, "qa_counts", source)
-    return claims_stream.run_qa_counts(spark, tables_dir, "claims.parquet", state)
-
+    """Raw claim quality counts kept by a streaming query over the claim table; a later session resumes it."""
+    return claims_stream.run_qa_counts(spark, *_claim_files(spark, tables_dir), _run_folder(spark, "qa_counts", tables_dir))

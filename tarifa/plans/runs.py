@@ -8,7 +8,6 @@ back, so the plan is computed once and survives lost executors.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,7 +34,7 @@ def publish(*writers: Callable[[], None]) -> None:
 
 
 def _write_json_object(spark: SparkSession, obj: dict, path: str) -> None:
-    sinks.write_json_summary(spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string"), path)
+    sinks.write_json_summary(spark.createDataFrame([obj]), path)
 
 
 def fit_and_price_run(

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting."""
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and (named := spark.sparkContext.getConf().get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(named)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -31,6 +32,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return base.rstrip("/") + "/" + "/".join(p.strip("/") for p in parts)
 
 
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path that outlives the session: beside, not in, the folder that Spark makes for each application."""
+    return "/".join([shared_work_dir(spark).rstrip("/").rpartition("/")[0], "tarifa", *parts])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+
+
 def stage_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared work folder, deleted when the application ends."""
     path = work_path(spark, "tarifa-stage", f"{name}-{uuid.uuid4().hex}")

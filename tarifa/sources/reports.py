@@ -9,7 +9,6 @@ one clean run.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -50,6 +49,12 @@ REQUIRED_REPORTS = (
 )
 
 
+CSV_AS_IS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "emptyValue": '""', "nullValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 class MissingReportsError(FileNotFoundError):
     """Raised when published reports are missing; names every one of them."""
 
@@ -72,9 +77,13 @@ def publish_table(df: DataFrame, path: str, view: str) -> DataFrame:
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace a CSV report with a header row; one file for bounded reports."""
+    """Replace a CSV report with a header row; one file for bounded reports.
+
+    Text is kept as it is, blanks at its ends too. Quotes are doubled, an empty
+    text is quoted, and null is an empty field.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_AS_IS).csv(path)
 
 
 def write_json_summary(df: DataFrame, path: str) -> None:
@@ -106,7 +115,7 @@ def rating_factor_schema(variable: str) -> T.StructType:
 
 def read_rating_factors(spark: SparkSession, folder: str, variable: str) -> DataFrame:
     return (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_AS_IS)
         .schema(rating_factor_schema(variable))
         .csv(path_in(folder, f"{FACTOR_REPORT_PREFIX}{variable}.csv"))
     )
@@ -114,8 +123,3 @@ def read_rating_factors(spark: SparkSession, folder: str, variable: str) -> Data
 
 def read_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PORTFOLIO_SUMMARY_SCHEMA).json(path_in(folder, "portfolio_summary.json"))
-
-
-def local_folder(path: str) -> str:
-    """A folder path usable by both Spark and the local file system."""
-    return os.path.abspath(path) if "://" not in path else path

@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 from tarifa import specs
 from tarifa.functions import nan_to_null, premium_load
 
-# A scenario table is configuration; refuse to broadcast anything larger.
-MAX_SCENARIOS = 10_000
-
 
 class MissingColumnsError(ValueError):
     """Raised when an input lacks a required column."""
@@ -59,50 +56,19 @@ def conform(df: DataFrame, columns: tuple[tuple[str, T.DataType], ...], what: st
     return df.select(*out)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large table arrives in many files and row groups, so its scan already
-    has enough tasks and this is a no-op. A small extract in one row group
-    would otherwise run every later stage in a single task.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_policies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw policy rows in the fixed twelve-column schema; nothing dropped or trimmed."""
-    return conform(spread(_load(spark, path, fmt)), specs.POLICY_COLUMNS, "policies")
+    return conform(_load(spark, path, fmt), specs.POLICY_COLUMNS, "policies")
 
 
 def read_claims(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw claim rows in the fixed two-column schema; nothing dropped."""
-    return conform(spread(_load(spark, path, fmt)), specs.CLAIM_COLUMNS, "claims")
-
-
-# A coefficient table has a row per factor level; anything this large is not one.
-MAX_COEFFICIENT_ROWS = 100_000
-
-
-def small_table(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Read a bounded configuration table once into a local relation.
-
-    Fails when it has more than ``max_rows`` rows. Later filters, lookups and
-    broadcasts of the result run without another scan of the source.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return conform(_load(spark, path, fmt), specs.CLAIM_COLUMNS, "claims")
 
 
 def read_coefficients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Published log-link coefficients: (model, term, level, estimate); copies collapse."""
-    df = conform(_load(spark, path, fmt), specs.COEFFICIENT_COLUMNS, "coefficients").dropDuplicates()
-    return small_table(df, MAX_COEFFICIENT_ROWS, "coefficients")
+    return conform(_load(spark, path, fmt), specs.COEFFICIENT_COLUMNS, "coefficients").dropDuplicates()
 
 
 def scenario_frame(raw: DataFrame) -> DataFrame:
@@ -118,24 +84,25 @@ def scenario_frame(raw: DataFrame) -> DataFrame:
 
 def check_scenarios(scenarios: DataFrame) -> None:
     """Fail unless exactly one row is named ``base`` and names are unique and present."""
-    names = [r["scenario"] for r in scenarios.select("scenario").limit(MAX_SCENARIOS + 1).collect()]
-    if len(names) > MAX_SCENARIOS:
-        raise ValueError(f"scenarios: more than {MAX_SCENARIOS} rows")
-    if any(n is None for n in names):
+    name = F.col("scenario")
+    found = scenarios.agg(
+        F.count_if(name.isNull()).alias("unnamed"), F.count(name).alias("named"),
+        F.count_distinct(name).alias("distinct"), F.count_if(name == specs.BASE_SCENARIO).alias("base"),
+    ).first()
+    if found["unnamed"]:
         raise ValueError("scenarios: a scenario has no name")
-    if len(set(names)) != len(names):
+    if found["distinct"] != found["named"]:
         raise ValueError("scenarios: a scenario name is repeated")
-    if specs.BASE_SCENARIO not in names:
+    if not found["base"]:
         raise ValueError(f"scenarios: no scenario is named exactly {specs.BASE_SCENARIO!r}")
 
 
 def load_scenarios(spark: SparkSession, path: str, fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Scenario rows with description defaulted to '' and the derived premium load.
 
-    Fails when no row is named exactly ``base`` or a name repeats. The table
-    is configuration: it is read once into a local relation.
+    Fails when no row is named exactly ``base`` or a name repeats.
     """
-    df = small_table(scenario_frame(_load(spark, path, fmt)), MAX_SCENARIOS, "scenarios")
+    df = scenario_frame(_load(spark, path, fmt))
     if check:
         check_scenarios(df)
     return df
@@ -143,7 +110,7 @@ def load_scenarios(spark: SparkSession, path: str, fmt: str = "parquet", check:
 
 def base_assumptions(scenarios: DataFrame) -> dict:
     """The base scenario's assumptions and load, as plain numbers (one row)."""
-    rows = [r for r in scenarios.limit(MAX_SCENARIOS + 1).collect() if r["scenario"] == specs.BASE_SCENARIO]
+    rows = scenarios.where(F.col("scenario") == specs.BASE_SCENARIO).limit(2).collect()
     if not rows:
         raise ValueError(f"scenarios: no scenario is named exactly {specs.BASE_SCENARIO!r}")
     if len(rows) > 1:
@@ -168,4 +135,4 @@ def quote_inputs(quotes: DataFrame) -> DataFrame:
 
 def read_quotes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch quotes with defaults filled."""
-    return quote_inputs(spread(_load(spark, path, fmt)))
+    return quote_inputs(_load(spark, path, fmt))

@@ -238,8 +238,8 @@ DECILES = 10
 APPROX_DECILE_RANK_ERROR = 0.001
 
 PORTFOLIO_NOTE = (
-    "The data hold no charged premium, so the technical premium is calculated "
-    "from modelled pure premium and the selected assumptions."
+    "Premiums are technical: expected losses from the fitted models with the base scenario's loads. "
+    "No premium that customers paid is part of the inputs."
 )
 
 # Model-performance labels: (model, target).
