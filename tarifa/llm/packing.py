@@ -14,7 +14,7 @@ from tarifa.llm.tokens import share_tokenizer, worker_encoder
 from tarifa.session import materialize
 
 #: Tokens that a task packs at once, and the emptiest sequences that stay open for later pieces.
-WINDOW_TOKENS = 4 << 20
+WINDOW_TOKENS = 2 << 20
 OPEN_SEQUENCES = 8
 #: Open sequences of so many tasks are packed together at the end.
 TASKS_PER_GROUP = 512

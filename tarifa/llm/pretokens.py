@@ -120,7 +120,7 @@ class KnownPretokens:
         return slots, self.names[slots] == names
 
     def add(self, names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
-        if self.used + len(ids) > 16 << 20:  # start again rather than grow without bound
+        if self.used + len(ids) > 4 << 20:  # start again rather than grow without bound
             self.names[:] = 0
             self.used = 0
         if self.used + len(ids) > len(self.pool):
