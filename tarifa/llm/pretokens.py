@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 LETTER, NUMBER, SIGN, SPACE, UNKNOWN = range(5)
 LINE_END, BLANK, APOSTROPHE = 10, 32, 39
 #: Code points handled at once; it bounds the memory of a task.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 500_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 
@@ -56,7 +56,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    forward, inverse = _powers(1 << max(21, (size - 1).bit_length()))
+    forward, inverse = _powers(1 << max(20, (size - 1).bit_length()))
     return forward[:size], inverse[:size]
 
 

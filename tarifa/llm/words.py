@@ -15,7 +15,7 @@ import pyarrow as pa
 from tarifa.llm.pretokens import mix, powers
 
 #: Bytes of text handled at once; it bounds the memory of a task. A longer text is handled alone.
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 1_000_000
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
