@@ -50,9 +50,11 @@ REQUIRED_REPORTS = (
 
 
 CSV_AS_IS = {
-    "header": True, "quote": '"', "escape": '"', "multiLine": True, "emptyValue": '""', "nullValue": "",
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
+#: For reading: Spark takes a quoted empty text for null where null is written as nothing.
+READ_AS_IS = CSV_AS_IS | {"nullValue": "\0"}
 
 
 class MissingReportsError(FileNotFoundError):
@@ -115,7 +117,7 @@ def rating_factor_schema(variable: str) -> T.StructType:
 
 def read_rating_factors(spark: SparkSession, folder: str, variable: str) -> DataFrame:
     return (
-        spark.read.options(**CSV_AS_IS)
+        spark.read.options(**READ_AS_IS)
         .schema(rating_factor_schema(variable))
         .csv(path_in(folder, f"{FACTOR_REPORT_PREFIX}{variable}.csv"))
     )
