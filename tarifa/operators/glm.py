@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import sys
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -68,7 +69,7 @@ class GlmFit:
     beta: np.ndarray
     iterations: int
     converged: bool
-    log_likelihood: float
+    log_likelihood_kernel: float  # without the terms that do not depend on the coefficients
     deviance: float
     pearson_chi2: float
     sum_weights: float
@@ -135,7 +136,22 @@ def complete_inputs(df: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- pattern stats
 
 
-def _pattern_stat_columns(family: Family, y: Column, w: Column, e: Column) -> list[Column]:
+@dataclass(frozen=True)
+class Response:
+    """What a model learns: its label, weight and exposure offset, and the rows that count."""
+
+    family: Family
+    label: str
+    weight: Column | None = None
+    exposure_offset: str | None = None
+    where: Column | None = None
+
+
+def _pattern_stat_columns(response: Response) -> list[Column]:
+    family, where = response.family, F.lit(True) if response.where is None else response.where
+    y = F.col(response.label).cast("double")
+    w = F.lit(1.0) if response.weight is None else response.weight
+    e = F.lit(1.0) if response.exposure_offset is None else F.col(response.exposure_offset)
     p = family.power
     if p == 1.0:
         s_y = w * y
@@ -152,33 +168,27 @@ def _pattern_stat_columns(family: Family, y: Column, w: Column, e: Column) -> li
         s_mu = w * F.pow(e, F.lit(2.0 - p))
         s_k = F.lit(0.0)
         sat = w * F.pow(y, F.lit(2.0 - p)) / F.lit((1.0 - p) * (2.0 - p))
-    return [
-        F.sum(w).alias("S_w"),
-        F.sum(s_y).alias("S_y"),
-        F.sum(s_mu).alias("S_mu"),
-        F.sum(w * y * y * F.pow(e, F.lit(-p))).alias("S_yy"),
-        F.sum(w * y).alias("S_wy"),
-        F.sum(w * e).alias("S_we"),
-        F.sum(s_k).alias("S_k"),
-        F.sum(sat).alias("S_sat"),
-        F.count(F.lit(1)).alias("n"),
-    ]
-
-
-def covariate_patterns(
-    rows: DataFrame,
-    family: Family,
-    label: str,
-    weight: str | Column | None = None,
-    exposure_offset: str | None = None,
-    factors: tuple[str, ...] = specs.MODEL_FACTORS,
-    numeric: tuple[str, ...] = (specs.LOG_DENSITY,),
-) -> DataFrame:
-    """Compress training rows to one row per covariate pattern with sufficient statistics."""
-    y = F.col(label).cast("double")
-    w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    e = F.lit(1.0) if exposure_offset is None else F.col(exposure_offset)
-    grouped = rows.groupBy(*factors, *numeric).agg(*_pattern_stat_columns(family, y, w, e))
+    sums = {
+        "S_w": w,
+        "S_y": s_y,
+        "S_mu": s_mu,
+        "S_yy": w * y * y * F.pow(e, F.lit(-p)),
+        "S_wy": w * y,
+        "S_we": w * e,
+        "S_k": s_k,
+        "S_sat": sat,
+    }
+    return [*(F.sum(F.when(where, x)).alias(name) for name, x in sums.items()), F.count_if(where).alias("n")]
+
+
+def covariate_patterns(rows: DataFrame, responses: dict[str, Response]) -> DataFrame:
+    """One row per covariate pattern, with each model's sufficient statistics in a column of its name.
+
+    All models are served by one pass over the rows.
+    """
+    grouped = rows.groupBy(*specs.MODEL_FACTORS, specs.LOG_DENSITY).agg(
+        *(F.struct(*_pattern_stat_columns(r)).alias(name) for name, r in responses.items())
+    )
     # 1-based position of each level in its fixed order (0 when not listed): Newton
     # steps ship these small integers instead of the level text.
     return grouped.select(
@@ -187,7 +197,7 @@ def covariate_patterns(
             F.array_position(F.array(*(F.lit(lvl) for lvl in specs.FACTOR_LEVELS.get(f, ()))), F.col(f))
             .cast("int")
             .alias(code_column(f))
-            for f in factors
+            for f in specs.MODEL_FACTORS
         ),
     )
 
@@ -282,9 +292,8 @@ def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float
     """One distributed pass over the pattern table.
 
     Each task sums its batches into one vector of gradient, Hessian and
-    totals; the driver adds the per-task vectors, one per partition (the
-    tree-aggregate pattern), so what reaches it is bounded by the partition
-    count times about 2k^2 numbers, never by the rows.
+    totals; the driver adds these vectors. So what reaches it is about 2k^2
+    numbers for each partition of the pattern table, never its rows.
     """
     k = len(terms)
     size = _stats_size(k)
@@ -395,6 +404,8 @@ def fit_glm(
         if not accepted:
             break
         converged = _converged(st, terms, tol, zero_level_tol)
+    if not converged:
+        warnings.warn(f"{family.name} model: no convergence after {iterations} steps", RuntimeWarning, stacklevel=2)
     ll_total = st["ll"] + totals["S_k"]
     return GlmFit(
         family=family,
@@ -402,7 +413,7 @@ def fit_glm(
         beta=beta,
         iterations=iterations,
         converged=converged,
-        log_likelihood=float(ll_total),
+        log_likelihood_kernel=float(ll_total),
         deviance=float(2.0 * (totals["S_sat"] - ll_total)),
         pearson_chi2=float(st["pearson"]),
         sum_weights=float(totals["S_w"]),
@@ -412,28 +423,19 @@ def fit_glm(
     )
 
 
-def fit_model(
-    rows: DataFrame,
-    family: Family,
-    label: str,
-    weight: str | Column | None = None,
-    exposure_offset: str | None = None,
-    max_iter: int = 100,
-) -> GlmFit:
-    """Fit one log-link GLM of ``label`` on ``rows`` over the six factors and LogDensity."""
-    rows = complete_inputs(rows)
-    factors, numeric = specs.MODEL_FACTORS, (specs.LOG_DENSITY,)
-    patterns = covariate_patterns(rows, family, label, weight, exposure_offset, factors, numeric)
-    # Stored once: every Newton step re-reads the compressed table, never the rows.
-    patterns = materialize(patterns, f"glm-{family.name}-patterns").cache()
-    totals_row = patterns.agg(
-        *(F.sum(c).alias(c) for c in STAT_COLUMNS), F.count(F.lit(1)).alias("patterns")
-    ).first()
-    totals = {c: (totals_row[c] or 0.0) for c in (*STAT_COLUMNS, "patterns")}
-    if totals["patterns"] == 0:
-        raise ValueError(f"{family.name} model: no training rows")
-    terms = present_terms(patterns, factors, numeric)
+def fit_patterns(patterns: DataFrame, model: str, family: Family, max_iter: int = 100) -> GlmFit:
+    """Fit one model on its statistics in a stored table of covariate patterns."""
+    patterns = patterns.where(F.col(f"{model}.n") > 0).select(
+        *specs.MODEL_FACTORS, specs.LOG_DENSITY, *(code_column(f) for f in specs.MODEL_FACTORS), f"{model}.*"
+    ).cache()
     try:
+        totals_row = patterns.agg(
+            *(F.sum(c).alias(c) for c in STAT_COLUMNS), F.count(F.lit(1)).alias("patterns")
+        ).first()
+        totals = {c: (totals_row[c] or 0.0) for c in (*STAT_COLUMNS, "patterns")}
+        if totals["patterns"] == 0:
+            raise ValueError(f"{model} model: no training rows")
+        terms = present_terms(patterns, specs.MODEL_FACTORS, (specs.LOG_DENSITY,))
         return fit_glm(patterns, family, terms, totals, max_iter=max_iter)
     finally:
         patterns.unpersist()
@@ -499,7 +501,7 @@ FIT_STATS_SCHEMA = T.StructType([
     T.StructField("sum_weights", T.DoubleType()),
     T.StructField("iterations", T.IntegerType()),
     T.StructField("converged", T.BooleanType()),
-    T.StructField("log_likelihood", T.DoubleType()),
+    T.StructField("log_likelihood_kernel", T.DoubleType()),
     T.StructField("deviance", T.DoubleType()),
     T.StructField("pearson_chi2", T.DoubleType()),
     T.StructField("df_resid", T.DoubleType()),
@@ -511,7 +513,7 @@ def fit_stats_row(model: str, fit: GlmFit) -> tuple:
     dispersion = fit.dispersion
     return (
         model, fit.family.name, float(fit.family.power), int(fit.rows), int(fit.patterns), len(fit.terms),
-        float(fit.sum_weights), int(fit.iterations), bool(fit.converged), float(fit.log_likelihood),
+        float(fit.sum_weights), int(fit.iterations), bool(fit.converged), float(fit.log_likelihood_kernel),
         float(fit.deviance), float(fit.pearson_chi2), float(fit.df_resid),
         None if dispersion is None else float(dispersion),
     )
@@ -529,41 +531,47 @@ def claim_count_weight() -> Column:
     return F.when(F.col("ClaimNb") < F.lit(1.0), F.lit(1.0)).otherwise(F.col("ClaimNb"))
 
 
+def pricing_responses() -> dict[str, Response]:
+    """The claim count, the average claim on rows with losses, and the observed pure premium."""
+    losses = (F.col("ClaimAmount") > F.lit(0.0)) & (F.col("ClaimNb") > F.lit(0.0))
+    return {
+        specs.FREQUENCY_MODEL: Response(POISSON, "ClaimNb", exposure_offset="Exposure"),
+        specs.SEVERITY_MODEL: Response(GAMMA, "AvgClaimAmount", weight=claim_count_weight(), where=losses),
+        specs.TWEEDIE_MODEL: Response(TWEEDIE, "PurePremiumObserved", weight=F.col("Exposure")),
+    }
+
+
 def fit_frequency(points_with_split: DataFrame, max_iter: int = 100) -> GlmFit:
     """Poisson model of the capped claim count with offset ln(Exposure)."""
-    return fit_model(training_rows(points_with_split), POISSON, "ClaimNb", exposure_offset="Exposure",
-                     max_iter=max_iter)
+    return fit_pricing_models(points_with_split, max_iter, (specs.FREQUENCY_MODEL,))[specs.FREQUENCY_MODEL]
 
 
 def fit_severity(points_with_split: DataFrame, max_iter: int = 100) -> GlmFit:
     """Gamma model of the average claim, weighted by max(ClaimNb, 1), on rows with losses."""
-    rows = training_rows(points_with_split).filter(
-        (F.col("ClaimAmount") > F.lit(0.0)) & (F.col("ClaimNb") > F.lit(0.0))
-    )
-    return fit_model(rows, GAMMA, "AvgClaimAmount", weight=claim_count_weight(), max_iter=max_iter)
+    return fit_pricing_models(points_with_split, max_iter, (specs.SEVERITY_MODEL,))[specs.SEVERITY_MODEL]
 
 
 def fit_pure_premium(points_with_split: DataFrame, max_iter: int = 100) -> GlmFit:
     """Tweedie (power 1.5) model of the observed pure premium, weighted by exposure."""
-    return fit_model(training_rows(points_with_split), TWEEDIE, "PurePremiumObserved", weight="Exposure",
-                     max_iter=max_iter)
+    return fit_pricing_models(points_with_split, max_iter, (specs.TWEEDIE_MODEL,))[specs.TWEEDIE_MODEL]
 
 
-PRICING_MODELS = (
-    (specs.FREQUENCY_MODEL, fit_frequency),
-    (specs.SEVERITY_MODEL, fit_severity),
-    (specs.TWEEDIE_MODEL, fit_pure_premium),
-)
+PRICING_MODELS = (specs.FREQUENCY_MODEL, specs.SEVERITY_MODEL, specs.TWEEDIE_MODEL)
 
 
-def fit_pricing_models(points_with_split: DataFrame, max_iter: int = 100) -> dict[str, GlmFit]:
-    """The three pricing models over the same training rows.
+def fit_pricing_models(
+    points_with_split: DataFrame, max_iter: int = 100, models: tuple[str, ...] = PRICING_MODELS
+) -> dict[str, GlmFit]:
+    """Pricing models over the same training rows, which are read once for all of them.
 
-    The fits are independent, so their Spark jobs are submitted from three
-    driver threads and share the cluster instead of running one after another.
+    The fits are independent, so their Spark jobs are submitted from one
+    driver thread each and share the cluster instead of running one after another.
     """
-    with ThreadPoolExecutor(max_workers=len(PRICING_MODELS)) as pool:
-        futures = {name: pool.submit(fit, points_with_split, max_iter=max_iter) for name, fit in PRICING_MODELS}
+    responses = {name: r for name, r in pricing_responses().items() if name in models}
+    # Stored once: every Newton step re-reads the compressed table, never the rows.
+    patterns = materialize(covariate_patterns(training_rows(points_with_split), responses), "glm-patterns")
+    with ThreadPoolExecutor(max_workers=len(responses)) as pool:
+        futures = {name: pool.submit(fit_patterns, patterns, name, r.family, max_iter) for name, r in responses.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

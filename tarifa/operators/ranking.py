@@ -86,7 +86,8 @@ def exact_rank(
     cond = [F.col(_PID) == F.col("_p_pid")]
     if group:
         cond.append(F.col(group).eqNullSafe(F.col("_p_group")))
-    ranked = numbered.join(per_part, cond, "inner").select(
+    # One row per partition and group: small enough for every task, so ranked rows are not shuffled again.
+    ranked = numbered.join(F.broadcast(per_part), cond, "inner").select(
         *numbered.columns,
         (F.col("_before") + (F.col(_IDX) - F.col("_first")) + F.lit(1)).alias(rank_col),
         F.col("_total"),

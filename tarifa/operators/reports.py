@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarifa import specs
 from tarifa.functions import apply_load, ratio, weighted_mean
 from tarifa.operators.ranking import decile_of_rank, exact_rank
+from tarifa.session import materialize
 
 SUMMARY_MEASURES = (
     "policies", "exposure", "claim_count", "observed_frequency", "observed_pure_premium",
@@ -80,19 +81,32 @@ def portfolio_weighted_premium(scored: DataFrame) -> DataFrame:
     return scored.agg(weighted_mean("SelectedPurePremium", "Exposure").alias("_base"))
 
 
-def rating_factors(scored: DataFrame, variables: Sequence[str] = specs.RATING_VARIABLES) -> DataFrame:
+def grouped_level(variables: Sequence[str]) -> tuple[Column, Column, Column]:
+    """Of grouping sets with one variable each: its name, its level, and whether a row is the total.
+
+    ``_gid`` is the row's ``grouping_id``, where the bit of the grouped variable is clear.
+    """
+    total = (1 << len(variables)) - 1
+    groups = [(F.col("_gid") == F.lit(total - (1 << i)), v) for i, v in enumerate(reversed(variables))]
+    variable = F.coalesce(*(F.when(here, F.lit(v)) for here, v in groups))
+    level = F.coalesce(*(F.when(here, F.col(v).cast("string")) for here, v in groups))
+    return variable, level, F.col("_gid") == F.lit(total)
+
+
+def rating_factors(
+    scored: DataFrame, variables: Sequence[str] = specs.RATING_VARIABLES, with_base: bool = False
+) -> DataFrame:
     """One-way relativities of each level of each rating variable, in one pass.
 
-    Grouping sets, one per variable plus the empty set for the portfolio,
-    replicate each row once per set before the partial aggregate, so the
-    scored rows are read once. ``grouping_id`` tells which variable a row
-    belongs to (a null level stays a level of its own); the portfolio row of
-    the small result gives the base every relativity divides by.
+    The scored rows are first added up by all variables together; grouping sets,
+    one per variable plus the empty set for the portfolio, then copy only that
+    small table. ``grouping_id`` tells which variable a row belongs to (a null
+    level stays a level of its own). ``with_base`` adds the portfolio's premium,
+    by which every relativity is divided, as ``portfolio_selected_pure_premium``.
     """
     variables = list(variables)
     x, w = F.col("SelectedPurePremium"), F.col("Exposure")
-    grouped = scored.groupingSets([[v] for v in variables] + [[]], *variables).agg(
-        F.grouping_id(*variables).alias("_gid"),
+    profiles = scored.groupBy(*variables).agg(
         F.count(F.lit(1)).alias("policies"),
         F.sum("Exposure").alias("exposure"),
         F.sum("ClaimNb").alias("_claims"),
@@ -100,19 +114,13 @@ def rating_factors(scored: DataFrame, variables: Sequence[str] = specs.RATING_VA
         F.sum(F.when(x.isNotNull(), x * w)).alias("_num"),
         F.sum(F.when(x.isNotNull(), w)).alias("_den"),
     )
-    nvars = len(variables)
-    portfolio_gid = (1 << nvars) - 1
-    variable = None
-    level = None
-    for i, v in enumerate(variables):
-        # grouping_id has bit (n-1-i) clear for the grouped column i.
-        gid = (1 << nvars) - 1 - (1 << (nvars - 1 - i))
-        cond = F.col("_gid") == F.lit(gid)
-        variable = F.when(cond, F.lit(v)) if variable is None else variable.when(cond, F.lit(v))
-        level = F.when(cond, F.col(v).cast("string")) if level is None else level.when(cond, F.col(v).cast("string"))
+    grouped = profiles.groupingSets([[v] for v in variables] + [[]], *variables).agg(
+        F.grouping_id(*variables).alias("_gid"),
+        *(F.sum(c).alias(c) for c in ("policies", "exposure", "_claims", "_loss", "_num", "_den")),
+    )
+    variable, level, portfolio = grouped_level(variables)
     # The result has a few dozen rows; a window over all of them is one small task.
     everything = Window.partitionBy()
-    portfolio = F.col("_gid") == F.lit(portfolio_gid)
     base = F.try_divide(
         F.max(F.when(portfolio, F.col("_num"))).over(everything),
         F.max(F.when(portfolio, F.col("_den"))).over(everything),
@@ -130,6 +138,7 @@ def rating_factors(scored: DataFrame, variables: Sequence[str] = specs.RATING_VA
             ratio("_loss", "exposure").alias("observed_pure_premium"),
             selected.alias("selected_pure_premium"),
             F.try_divide(selected, F.col("_base")).alias("relativity"),
+            *([F.col("_base").alias("portfolio_selected_pure_premium")] if with_base else []),
         )
     )
 
@@ -140,13 +149,13 @@ def factor_table(factors: DataFrame) -> DataFrame:
 
 
 def rating_factor_table(factors: DataFrame, variable: str) -> DataFrame:
-    """One variable's rating factors with the level under the variable's own name."""
+    """One variable's rating factors, largest exposure first, with the level under the variable's own name."""
     return factors.filter(F.col("variable") == F.lit(variable)).select(
         "variable",
         F.col("level").alias(variable),
         "policies", "exposure", "observed_frequency", "observed_pure_premium",
         "selected_pure_premium", "relativity",
-    )
+    ).orderBy(F.col("exposure").desc(), variable)
 
 
 def portfolio_summary(scored: DataFrame) -> DataFrame:
@@ -311,38 +320,58 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
 def risk_deciles_approx(scored: DataFrame, rank_error: float = specs.APPROX_DECILE_RANK_ERROR) -> DataFrame:
     """Scored rows with a premium, plus an approximate decile from quantile edges.
 
-    One aggregate returns the row count and the premium at a dense grid of
-    quantiles from a mergeable sketch (partial sketches per task, merged after
-    the shuffle). The grid step and the sketch error each stay below half of
-    ``rank_error``, so each of the nine edges sits within ``rank_error * n``
-    ranks of the exact one; rows are then placed by comparing their premium
-    with the edges, in a projection. Rows tied on premium at an edge share the
-    lower decile.
+    The rows are stored once. One aggregate returns their count and the premium
+    at a dense grid of quantiles from a mergeable sketch; the grid step and the
+    sketch error together stay below half of ``rank_error``, so each of the nine
+    edges sits within ``rank_error * n`` ranks of the exact one. Where many rows
+    share the premium of an edge, a second aggregate finds the policy key that
+    divides them, as the exact order does. Rows are then placed by comparing
+    them with the edges, in a projection.
     """
+    stored = materialize(scored, "decile-input")
     premium = F.col("SelectedPurePremium")
-    rows = scored.filter(premium.isNotNull())
+    rows = stored.filter(premium.isNotNull())
     bins = specs.DECILES
     steps = int(math.ceil(2.0 / rank_error)) * 5
     grid = [i / steps for i in range(steps + 1)]
     accuracy = int(math.ceil(4.0 / rank_error)) * 2
-    # Both aggregates skip null premiums, so the pass needs no filter: a filter
-    # on a derived column would be pushed into the scan as the whole
-    # scoring expression, evaluated a second time there.
-    summary = scored.agg(
-        F.count(premium).alias("n"),
-        F.percentile_approx("SelectedPurePremium", grid, accuracy).alias("values"),
+    summary = rows.agg(
+        F.count(premium).alias("n"), F.percentile_approx(premium, grid, accuracy).alias("values")
     ).first()
     n, values = summary["n"], summary["values"]
     if not n:
         return rows.withColumn("decile", F.lit(1))
+    # Rank r falls in bins <= d when r <= 1 + d(n-1)/bins; take the grid point at that rank.
+    ranks = [1 + (d * (n - 1)) // bins for d in range(1, bins)]
+    edges = [values[next(i for i, q in enumerate(grid) if math.ceil(q * n) >= r)] for r in ranks]
+    # Ties of at most this many rows stay together, within the error allowed.
+    together = max(1.0, rank_error * n / 4)
+    shared = sorted({v for v in edges if values.count(v) * n / steps > together})
+    key = F.coalesce(F.col("IDpol"), F.lit(-(1 << 63)))
+    ties = {}
+    if shared:
+        found = rows.agg(*(
+            column
+            for i, v in enumerate(shared)
+            for column in (
+                F.count_if(premium < F.lit(v)).alias(f"below_{i}"),
+                F.count_if(premium == F.lit(v)).alias(f"tied_{i}"),
+                F.percentile_approx(F.when(premium == F.lit(v), key), grid, accuracy).alias(f"keys_{i}"),
+            )
+        )).first()
+        ties = {v: (found[f"below_{i}"], found[f"tied_{i}"], found[f"keys_{i}"]) for i, v in enumerate(shared)}
     decile = F.lit(1)
-    for d in range(1, bins):
-        # Rank r falls in bins <= d when r <= 1 + d(n-1)/bins; take the grid point at that rank.
-        edge_rank = 1 + (d * (n - 1)) // bins
-        index = next(i for i, q in enumerate(grid) if math.ceil(q * n) >= edge_rank)
-        decile = decile + F.when(F.col("SelectedPurePremium") > F.lit(float(values[index])), F.lit(1)).otherwise(
-            F.lit(0)
-        )
+    for rank, v in zip(ranks, edges):
+        above = premium > F.lit(v)
+        if v in ties:
+            below, tied, keys = ties[v]
+            lower = rank - below  # so many of the tied rows belong below the edge
+            if lower <= 0:
+                above = premium >= F.lit(v)
+            elif lower < tied:
+                last = keys[next(i for i, q in enumerate(grid) if math.ceil(q * tied) >= lower)]
+                above = above | ((premium == F.lit(v)) & (key > F.lit(last)))
+        decile = decile + above.cast("int")
     return rows.withColumn("decile", decile.cast("int"))
 
 

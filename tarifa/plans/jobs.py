@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.operators import claims as claim_ops
-from tarifa.operators import glm, prepare, quality, rating, reports, sampling, scoring
+from tarifa.operators import glm, monitoring, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
 from tarifa.session import is_folder, materialize, output_path
 from tarifa.streaming import claims_stream
@@ -115,8 +116,14 @@ def severity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.severity_rows(_points(spark, tables_dir))
 
 
-def model_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _points(spark, tables_dir)
+def model_points(spark: SparkSession, tables_dir: str, left_out: Observation | None = None) -> DataFrame:
+    """Model points; running them counts the policy rows left out for want of a key or claim count.
+
+    The number is a metric of the Spark query; pass an ``Observation`` to read it.
+    """
+    return prepare.model_points(
+        _policies(spark, tables_dir), _claims(spark, tables_dir), left_out or Observation("model_points")
+    )
 
 
 def model_points_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,14 +289,14 @@ def segment_scenario_premiums(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _factors_and_base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, float | None]:
-    scored = _scored(spark, tables_dir)
-    factors = reports.factor_table(reports.rating_factors(scored))
-    base = rating.base_premium_value(reports.portfolio_summary(scored))
-    return factors, base
+    # A few dozen rows, stored so that the portfolio is scored once for the factors and the base.
+    factors = materialize(reports.rating_factors(_scored(spark, tables_dir), with_base=True), "factors")
+    base = factors.select("portfolio_selected_pure_premium").first()
+    return reports.factor_table(factors), base and base[0]
 
 
 def combined_relativity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    factors, _ = _factors_and_base(spark, tables_dir)
+    factors = reports.factor_table(reports.rating_factors(_scored(spark, tables_dir)))
     return rating.combined_relativity(_quotes(spark, tables_dir), factors)
 
 
@@ -310,12 +317,30 @@ def model_point_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating.rate_portfolio_quotes(rating.portfolio_quotes(points), factors, base)
 
 
+def tariff_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether base premium times relativities gives back the modelled premium, in total and per level."""
+    factors, base = _factors_and_base(spark, tables_dir)
+    return monitoring.tariff_balance(_scored(spark, tables_dir), factors, base)
+
+
+def rating_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one rating-factor table per variable and return all of them as read back."""
+    return runs.rating_factor_report(
+        spark, reports.rating_factors(_scored(spark, tables_dir)), _run_folder(spark, "rating_factors", tables_dir)
+    )
+
+
+def qa_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The policy keys behind every data-quality warning."""
+    p, c = _policies(spark, tables_dir), _claims(spark, tables_dir)
+    return monitoring.qa_findings(p, c, prepare.model_points_sql(p, c))
+
+
 # -------------------------------------------------------------------- models
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Stored once: three fits and the scoring read these rows.
-    return sampling.train_test_split(materialize(_points(spark, tables_dir), "model-points"))
+    return sampling.train_test_split(_points(spark, tables_dir))
 
 
 def fit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +385,17 @@ def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(scored.select("IDpol", "is_train", *scoring.PREDICTION_COLUMNS), "scored")
 
 
+def refit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far technical premiums would move if the models were fitted anew."""
+    points, scenarios = _points(spark, tables_dir), _scenarios(spark, tables_dir)
+    premium = F.col("TechnicalPremium_Base")
+    current = scoring.score_policies(points, _coefficients(spark, tables_dir), scenarios).select(
+        *points.columns, premium.alias("current")
+    )
+    refitted = scoring.score_policies(current, fit_models(spark, tables_dir), scenarios)
+    return monitoring.refit_impact(refitted.select(*specs.SEGMENT_KEYS, "Exposure", "current", premium.alias("refitted")))
+
+
 # ---------------------------------------------------------------------- runs
 
 

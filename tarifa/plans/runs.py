@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from tarifa.operators import glm, quality, rating, reports, scoring
 from tarifa.operators.claims import claim_totals_capped
 from tarifa.operators.prepare import EXCLUDED_ROWS_METRIC, model_points, model_points_sql
 from tarifa.operators.sampling import stratified_sample, train_test_split
+from tarifa.session import materialize
 from tarifa.sources import reports as sinks
 from tarifa.sources.tables import base_assumptions, check_scenarios
 
@@ -37,6 +39,21 @@ def _write_json_object(spark: SparkSession, obj: dict, path: str) -> None:
     sinks.write_json_summary(spark.createDataFrame([obj]), path)
 
 
+def publish_rating_factors(factors: DataFrame, out_dir: str) -> None:
+    """Replace the seven rating-factor reports, one per variable."""
+    for variable in specs.RATING_VARIABLES:
+        path = sinks.path_in(out_dir, f"{sinks.FACTOR_REPORT_PREFIX}{variable}.csv")
+        sinks.write_csv_report(reports.rating_factor_table(factors, variable), path)
+
+
+def rating_factor_report(spark: SparkSession, factors: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the rating factors per variable; returns them read back, each level under its variable's name."""
+    publish_rating_factors(materialize(factors, "rating-factors"), out_dir)
+    tables = (sinks.read_rating_factors(spark, out_dir, v) for v in specs.RATING_VARIABLES)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return stacked.select("variable", *specs.RATING_VARIABLES, *(name for name, _ in sinks.RATING_FACTOR_SCHEMA_FIELDS))
+
+
 def fit_and_price_run(
     spark: SparkSession,
     policies: DataFrame,
@@ -82,11 +99,7 @@ def fit_and_price_run(
     )
 
     def factor_reports() -> None:
-        factors = sinks.write_table(reports.rating_factors(scored), out("rating_factors"))
-        for variable in specs.RATING_VARIABLES:
-            sinks.write_csv_report(
-                reports.rating_factor_table(factors, variable), out(f"{sinks.FACTOR_REPORT_PREFIX}{variable}.csv")
-            )
+        publish_rating_factors(sinks.write_table(reports.rating_factors(scored), out("rating_factors")), out_dir)
 
     publish(
         lambda: sinks.write_csv_report(reports.model_performance(scored), out("model_performance.csv")),

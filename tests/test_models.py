@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.operators import glm, prepare, sampling, scoring
+from tarifa.plans import jobs
 from tarifa.session import materialize
 from tarifa.sources import tables
 
@@ -144,3 +146,26 @@ def test_fit_statistics(spark, fits):
     assert all(r["deviance"] >= 0 for r in stats.values())
     summary = glm.model_summary_frame(spark, fits).collect()
     assert all(r["std_error"] >= 0 for r in summary if r["std_error"] == r["std_error"])
+
+
+def test_standard_errors_match_row_level_information(split, fits):
+    """Poisson: the inverse of X'WX with the fitted means as weights, over terms with claims."""
+    fit = fits[specs.FREQUENCY_MODEL]
+    pdf = glm.training_rows(split).toPandas()
+    x = row_design(pdf, fit.terms)
+    mean = np.exp(x @ fit.beta) * pdf["Exposure"].to_numpy(float)
+    seen = (x * pdf["ClaimNb"].to_numpy(float)[:, None]).sum(axis=0) > 0
+    expected = np.sqrt(np.diag(np.linalg.inv((x[:, seen] * mean[:, None]).T @ x[:, seen])))
+    np.testing.assert_allclose(fit.std_errors()[seen], expected, rtol=1e-4)
+
+
+def test_model_that_has_not_converged_warns(split):
+    with pytest.warns(RuntimeWarning, match="no convergence"):
+        assert not glm.fit_frequency(split, max_iter=1).converged
+
+
+def test_left_out_policies_are_counted(spark, sf_small):
+    left_out = Observation("left_out")
+    jobs.model_points(spark, sf_small, left_out).write.format("noop").mode("overwrite").save()
+    raw = jobs.read_policies(spark, sf_small)
+    assert left_out.get[prepare.EXCLUDED_ROWS_METRIC] == raw.where("IDpol IS NULL OR ClaimNb IS NULL").count() > 0

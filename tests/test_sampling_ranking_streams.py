@@ -92,6 +92,30 @@ def test_approximate_deciles_stay_within_one(spark, sf_mid, mid_points):
     assert abs(lift_exact["policies"] - lift_approx["policies"]).max() <= 0.002 * lift_exact["policies"].sum() + 2
 
 
+@pytest.mark.parametrize("tied", [0, 1000, 2000])
+def test_approximate_deciles_divide_policies_of_equal_premium(spark, tied):
+    """Ranks stay within 0.1% of the rows, also where half or all of them share one premium."""
+    n = 2000
+    rows = [(i * 7919 % n, 1.0, 0.0, 0.0, 50.0 if i < tied else 100.0 + i) for i in range(n)]
+    scored = spark.createDataFrame(
+        rows, "IDpol long, Exposure double, ClaimNb double, ClaimAmount double, SelectedPurePremium double"
+    )
+    got = {r["IDpol"]: r["decile"] for r in reports.risk_deciles_approx(scored).collect()}
+    assert len(got) == n
+    slack = specs.APPROX_DECILE_RANK_ERROR * n
+    for rank, row in enumerate(sorted(rows, key=lambda r: (r[4], r[0])), 1):
+        bounds = [max(1, -(-specs.DECILES * (min(max(r, 1), n) - 1) // (n - 1))) for r in (rank - slack, rank + slack)]
+        assert bounds[0] <= got[row[0]] <= bounds[1], (rank, got[row[0]])
+
+
+def test_top_segments_cut_through_a_tie(spark):
+    rows = [(band, area, "6-7", exposure) for band, area, exposure in [
+        ("25-29", "C", 1.0), ("25-29", "B", 2.0), ("18-24", "D", 2.0), (None, "E", 2.0), ("25-29", "A", 2.0), ("60-69", "A", 9.0)]]
+    segments = spark.createDataFrame(rows, "DrivAgeBand string, Area string, VehPowerBand string, exposure double")
+    top = [(r["DrivAgeBand"], r["Area"]) for r in reports.top_segments(segments, 4).collect()]
+    assert top == [("60-69", "A"), (None, "E"), ("18-24", "D"), ("25-29", "A")]
+
+
 def write_claims(folder, name, rows):
     table = pa.table({"IDpol": pa.array([r[0] for r in rows], pa.int64()),
                       "ClaimAmount": pa.array([r[1] for r in rows], pa.float64())})
