@@ -105,9 +105,14 @@ def pretoken_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class KnownPretokens:
-    """A fixed-size table from pre-token hashes to ids; a later pre-token takes the place of an earlier one."""
+    """A fixed-size table from pre-token hashes to ids; a later pre-token takes the place of an earlier one.
 
-    def __init__(self, bits: int = 20) -> None:
+    ``limit`` is the number of ids at which the table starts again. Positions
+    found before stay valid in the ``pool`` of that time, which is never overwritten.
+    """
+
+    def __init__(self, bits: int = 20, limit: int = 4 << 20) -> None:
+        self.limit = limit
         self.shift = np.uint64(64 - bits)
         self.names = np.zeros(1 << bits, np.uint64)
         self.lengths = np.zeros(1 << bits, np.int32)
@@ -120,8 +125,9 @@ class KnownPretokens:
         return slots, self.names[slots] == names
 
     def add(self, names: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
-        if self.used + len(ids) > 4 << 20:  # start again rather than grow without bound
+        if self.used + len(ids) > self.limit:  # start again rather than grow without bound
             self.names[:] = 0
+            self.pool = np.zeros(max(1 << 16, len(ids)), np.uint32)
             self.used = 0
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool[: self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])

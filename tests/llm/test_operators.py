@@ -6,12 +6,14 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tarifa.llm import chat, mixing, near_duplicates, packing, quality, substrings, token_files, tokens, vectors
+from tarifa.llm import chat, mixing, near_duplicates, packing, pretokens, quality, substrings, token_files, tokens, vectors
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, source string, text string, n_words long, size string"
@@ -59,6 +61,18 @@ def test_token_counts_equal_the_library(docs, rows, ids, empty):
     assert tokens.count_tokens(empty, TOKENIZER).count() == 0
 
 
+def test_ids_stay_right_when_known_pretokens_start_again(ids):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefgh", k=7))
+    common = [word() for _ in range(50)]
+    encoder = pretokens.BatchEncoder(Path(TOKENIZER).read_text())
+    encoder.known = pretokens.KnownPretokens(limit=1000)
+    for _ in range(8):
+        texts = [" ".join([*common, *(word() for _ in range(60))]) for _ in range(2)]
+        found = np.concatenate([own for _, _, own in encoder.encode(pa.array(texts))])
+        assert found.tolist() == [i for text in texts for i in ids(text)]
+
+
 def test_packing_keeps_every_token_once(docs, rows, ids, empty):
     size = 256
     pieces = packing.pack_documents(docs, TOKENIZER, size).collect()
