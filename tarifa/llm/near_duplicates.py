@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifa.llm.components import connected_components
@@ -284,12 +284,10 @@ def compared_groups(kin: DataFrame) -> DataFrame:
     return small.unionByName(dealt_out.select("node", "root", F.col("root").alias("group"), "pair"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of the documents.
+def components(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, root, component_id`` for each row of the documents.
 
-    Documents are linked when their sets of shingles are similar; equal sets are.
-    ``component_id`` is the smallest id that links lead to, the document itself
-    included. Texts that are null or without words are linked with nothing.
+    ``root`` names what is linked, whatever the ids, and is null for a text without words.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,12 +298,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 common = shingles[counts >= max(4, COMMON_SHARE * len(sizes))].view(np.int64)
                 n = len(sizes)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).slice(words.row, n), "n_shingles": sizes, "node": pa.array(nodes.view(np.int64), mask=sizes == 0),
+                    "doc_id": batch.column(0).slice(words.row, n), "text_hash": batch.column(2).slice(words.row, n),
+                    "n_shingles": sizes, "node": pa.array(nodes.view(np.int64), mask=sizes == 0),
                     "common": pa.array([common.tolist(), *[None] * (n - 1)], pa.list_(pa.int64())),
                 })
 
-    columns = "doc_id long, n_shingles long, node long, common array<long>"
-    described = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, columns), "sets")
+    columns = "doc_id long, text_hash long, n_shingles long, node long, common array<long>"
+    described = materialize(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(describe, columns), "sets")
     common = described.select(F.explode("common").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
     common = np.sort(np.array([r[0] for r in common.collect()], np.int64).view(np.uint64))
     kin = families(docs, docs.sparkSession.sparkContext.broadcast(common), bucket_bits(text_bytes(docs)))
@@ -313,16 +312,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = similar_sets(docs, materialize(kin.join(sets, "node"), "families"))
     sets = sets.join(roots, "node", "left")
     sets = sets.select("node", "least", F.coalesce("root", "node").alias("root"))
-    classes = sets.join(sets.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
-    return described.join(classes, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = sets.join(sets.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "root", "component_id")
+    return described.join(classes, "node", "left").select("doc_id", "text_hash", "n_shingles", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of the documents.
+
+    Documents are linked when their sets of shingles are similar; equal sets are.
+    ``component_id`` is the smallest id that links lead to, the document itself
+    included. Texts that are null or without words are linked with nothing.
+    """
+    return components(docs).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest id stays.
+    """The documents without near duplicates: of each group, one row with the smallest id stays.
 
-    Of rows that share this id, one stays. Texts without words are kept.
+    Rows are told apart by id and text, so other texts under the same id are not
+    touched. A row without an id stays only where its whole group has none. Texts
+    without words are kept.
     """
-    components = near_duplicates(docs)
-    dropped = components.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept
+    rows = materialize(components(docs).where("root is not null").drop("n_shingles"), "components")
+    first = rows.where("doc_id <=> component_id")
+    # Several rows of a group may share its smallest id, or all have none.
+    tied = first.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("text_hash"), F.first("doc_id").alias("doc_id")).where("n > 1")
+    dropped = rows.where("not doc_id <=> component_id").unionByName(first.join(tied.select("root"), "root", "left_semi"))
+
+    def named(keys: DataFrame) -> tuple[DataFrame, Column]:
+        keys = keys.select(F.col("doc_id").alias("_key_id"), F.col("text_hash").alias("_key_text")).distinct()
+        return keys, docs["doc_id"].cast("long").eqNullSafe(keys["_key_id"]) & (F.xxhash64(docs["text"]) == keys["_key_text"])
+
+    one = docs.join(*named(tied), "left_semi").withColumn("_key_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_key_text"])
+    return docs.join(*named(dropped), "left_anti").unionByName(one.drop("_key_text"))

@@ -134,6 +134,17 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, empty):
+    # Made-up texts of 40 words each; "near" differs from "a" in its last word only.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    near = a.rsplit(" ", 1)[0] + " changed"
+    rows = [(1, a), (1, a), (2, near), (2, b), (None, c), (None, c), (None, c.upper()), (None, a), (3, d), (3, d.upper()), (4, d), (5, None), (5, None), (6, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, r.text and r.text.lower()) for r in near_duplicates.keep_one_of_each(table).collect())
+    assert kept == Counter([(1, a), (2, b), (None, c), (3, d), (5, None), (5, None), (6, "")])
+    assert near_duplicates.keep_one_of_each(empty).count() == 0
+
+
 def test_repeated_windows_go_and_the_rest_stays(docs, rows, empty):
     seen = Counter(tuple(w[i : i + 35]) for w in (words_of(r[2]) for r in rows) for i in range(len(w) - 34))
     expected = Counter()
