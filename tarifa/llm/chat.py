@@ -1,14 +1,16 @@
 """Chat records of different layouts as canonical turns, and those as training text.
 
-A record's layout shows in the names of its nested fields. A hash of these paths
-selects the mapping that turns it into rows of ``conv_id, turn, role, text``.
+A record's layout shows in which of its nested fields have values. A fingerprint
+of them, one bit for each path, selects the mapping that turns the record into
+rows of ``conv_id, turn, role, text``.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,70 +23,94 @@ MARK, ESCAPE = "<", "\\"
 OPEN, CLOSE = "<turn ", "</turn>\n"
 
 
-def field_paths(kind: DataType, above: str = "") -> list[str]:
-    """The paths of all leaf fields; ``[]`` stands for the elements of an array."""
+def leaf_fields(kind: DataType, above: str = "") -> dict[str, tuple[bool, Callable[[Column], Column]]]:
+    """For the path of each leaf field, whether it can hold text and a test that it has a value.
+
+    ``[]`` stands for the elements of an array; one with a value is enough.
+    """
     if isinstance(kind, StructType):
-        return [p for f in kind.fields for p in field_paths(f.dataType, f"{above}.{f.name}" if above else f.name)]
+        inner = ((f.name, leaf_fields(f.dataType, f"{above}.{f.name}" if above else f.name)) for f in kind.fields)
+        return {path: (text, _in_field(name, test)) for name, leaves in inner for path, (text, test) in leaves.items()}
     if isinstance(kind, ArrayType):
-        return field_paths(kind.elementType, f"{above}[]")
-    return [above]
+        return {path: (text, _in_elements(test)) for path, (text, test) in leaf_fields(kind.elementType, f"{above}[]").items()}
+    return {above: ("string" in kind.simpleString(), lambda value: value.isNotNull())}
+
+
+def _in_field(name: str, test: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda value: test(value[name])
+
+
+def _in_elements(test: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda value: F.coalesce(F.exists(value, lambda element: test(element)), F.lit(False))
 
 
-def fingerprint(paths: Iterable[str]) -> str:
-    """A hash of a set of field paths, whatever their order."""
-    return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()[:16]
+def _said(turn: Column, role: Column, text: Column) -> Column:
+    return F.struct(turn.cast("long").alias("turn"), role.cast("string").alias("role"), text.cast("string").alias("text"))
 
 
-def _turn(role: str, text: str | Column) -> Column:
-    return F.struct(F.lit(role).alias("role"), (F.col(text) if isinstance(text, str) else text).cast("string").alias("text"))
+def _pair(asked: Column, answered: str) -> Column:
+    return F.array(_said(F.lit(0), F.lit("user"), asked), _said(F.lit(1), F.lit("assistant"), F.col(answered)))
 
 
 def _elements(messages: str, role: str, text: str) -> Column:
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    return F.transform(messages, lambda m: F.struct(F.coalesce(names[m[role]], m[role]).alias("role"), m[text].cast("string").alias("text")))
+    return F.transform(messages, lambda m, i: _said(i, F.coalesce(names[m[role]], m[role]), m[text]))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A layout's field paths and its turns as an array of ``role, text``; no turns: one row is one turn."""
+    """A layout's field paths and its turns as an array of ``turn, role, text``."""
 
     paths: tuple[str, ...]
-    turns: Callable[[], Column] | None = None
+    turns: Callable[[], Column]
 
 
-#: The first layout whose fields are all there is taken, so those with more fields stand first.
+#: The first layout that fits is taken, so those with more fields stand first.
 LAYOUTS = (
     Layout(("messages[].role", "messages[].content"), lambda: _elements("messages", "role", "content")),
     Layout(("conversations[].from", "conversations[].value"), lambda: _elements("conversations", "from", "value")),
     Layout(
         ("instruction", "input", "output"),
-        lambda: F.array(_turn("user", F.concat_ws("\n\n", F.nullif("instruction", F.lit("")), F.nullif("input", F.lit("")))), _turn("assistant", "output")),
+        lambda: _pair(F.concat_ws("\n\n", F.nullif("instruction", F.lit("")), F.nullif("input", F.lit(""))), "output"),
     ),
-    Layout(("instruction", "output"), lambda: F.array(_turn("user", "instruction"), _turn("assistant", "output"))),
-    Layout(("prompt", "completion"), lambda: F.array(_turn("user", "prompt"), _turn("assistant", "completion"))),
-    Layout(("prompt", "response"), lambda: F.array(_turn("user", "prompt"), _turn("assistant", "response"))),
-    Layout(("turn", "role", "text")),
+    Layout(("instruction", "output"), lambda: _pair(F.col("instruction"), "output")),
+    Layout(("prompt", "completion"), lambda: _pair(F.col("prompt"), "completion")),
+    Layout(("prompt", "response"), lambda: _pair(F.col("prompt"), "response")),
+    Layout(("turn", "role", "text"), lambda: F.array(_said(F.col("turn"), F.col("role"), F.col("text")))),
 )
-MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
 def canonical_turns(records: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """The turns of all records as ``conv_id, turn, role, text``.
 
-    Fields that no layout names are ignored. A null text is an empty one, and a
-    record whose list of messages is null or empty has no turns. Raises
-    ``ValueError`` where the fields fit no layout.
+    Records of several layouts may stand in one table, the fields of the others
+    null. Each takes the first layout whose fields all have values; its further
+    fields are ignored. A null text is an empty one: where no layout is complete, the
+    first one counts that leaves out no text, and a null or empty list has no
+    turns. A record with text that fits no layout ends the query with an error; so
+    select only the fields of the conversation where others hold text. Raises
+    ``ValueError`` where the table's fields fit no layout.
     """
-    there = set(field_paths(records.schema))
-    found = next((MAPPINGS[key] for layout in LAYOUTS if (key := fingerprint(there & set(layout.paths))) in MAPPINGS and MAPPINGS[key] is layout), None)
-    if found is None:
-        raise ValueError(f"no chat layout has the fields {sorted(there)}")
-    conv_id = F.col(id_column).alias("conv_id")
-    if found.turns is None:
-        turns = records.select(conv_id, F.col("turn").cast("long").alias("turn"), "role", "text")
-    else:
-        turns = records.select(conv_id, F.posexplode(found.turns()).alias("turn", "said")).select("conv_id", F.col("turn").cast("long").alias("turn"), "said.*")
-    return turns.select("conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
+    fields = leaf_fields(StructType([f for f in records.schema.fields if f.name != id_column]))
+    there = [layout for layout in LAYOUTS if fields.keys() >= set(layout.paths)]
+    if not there:
+        raise ValueError(f"no chat layout has the fields {sorted(fields)}")
+    bits = {path: 1 << i for i, path in enumerate(sorted({p for layout in there for p in layout.paths}))}
+    other = [test(records) for path, (text, test) in fields.items() if text and path not in bits]
+    held = [F.when(fields[path][1](records), bit).otherwise(0) for path, bit in bits.items()]
+    held.append(F.when(reduce(or_, other), 1 << len(bits)).otherwise(0) if other else F.lit(0))
+    own = [sum(bits[p] for p in layout.paths) for layout in there]
+    fingerprint = F.col("_fingerprint")
+    complete = [F.when(fingerprint.bitwiseAND(F.lit(mask)) == mask, layout.turns()) for layout, mask in zip(there, own, strict=True)]
+    partial = [F.when(fingerprint.bitwiseAND(F.lit(~mask)) == 0, layout.turns()) for layout, mask in zip(there, own, strict=True)]
+    chosen = reduce(lambda rest, case: case.otherwise(rest), reversed([*complete, *partial]), _no_layout(F.col(id_column)))
+    turns = records.withColumn("_fingerprint", reduce(add, held)).select(F.col(id_column).alias("conv_id"), F.inline(chosen))
+    return turns.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
+
+
+def _no_layout(record: Column) -> Column:
+    message = F.concat(F.lit("no chat layout fits the record "), F.coalesce(record.cast("string"), F.lit("null")))
+    return F.raise_error(message).cast("array<struct<turn:bigint,role:string,text:string>>")
 
 
 def escape(text: Column) -> Column:

@@ -228,3 +228,19 @@ def test_chat_layouts_and_marks_come_back(spark):
     assert [(r.role, r.text) for r in chat.canonical_turns(asked).orderBy("turn").collect()] == [("user", "do"), ("assistant", "done")]
     with pytest.raises(ValueError, match="no chat layout"):
         chat.canonical_turns(spark.range(1))
+
+
+def test_chat_records_of_several_layouts_in_one_table(spark):
+    # Made-up records: each has the fields of its own layout, the others are null.
+    fields = "conv_id long, messages array<struct<role:string,content:string>>, prompt string, completion string, instruction string, output string, turn int, role string, text string, answer string"
+    records = [
+        (1, [("user", "a"), ("assistant", "b")], *[None] * 8), (2, None, "c", "d", *[None] * 6), (3, [], None, None, "e", "f", *[None] * 4),
+        (4, *[None] * 5, 7, "user", "g", None), (5, None, "h", *[None] * 7), (6, *[None] * 9), (7, None, "i", "j", *[None] * 5, "ignored"),
+    ]
+    got = chat.canonical_turns(spark.createDataFrame(records, fields)).orderBy("conv_id", "turn").collect()
+    pairs = {1: "ab", 2: "cd", 3: "ef", 5: ("h", ""), 7: "ij"}
+    expected = [(i, turn, role, text) for i, said in pairs.items() for turn, role, text in zip((0, 1), ("user", "assistant"), said, strict=True)]
+    assert list(map(tuple, got)) == sorted([*expected, (4, 7, "user", "g")])
+    for lost in ((8, None, "k", *[None] * 6, "l"), (9, *[None] * 8, "m")):
+        with pytest.raises(Exception, match=f"no chat layout fits the record {lost[0]}"):
+            chat.canonical_turns(spark.createDataFrame([*records, lost], fields)).collect()
