@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 from tarifa.llm.tokens import share_tokenizer, worker_encoder
 from tarifa.session import materialize
 
-#: Tokens that a task packs at once, and the emptiest sequences that stay open for later pieces.
+#: Tokens that are packed at once.
 WINDOW_TOKENS = 2 << 20
-OPEN_SEQUENCES = 8
-#: Open sequences of so many tasks are packed together at the end.
-TASKS_PER_GROUP = 512
+#: A sequence with more free space than this share stays open for other pieces.
+OPEN_SHARE = 1 / 32
+#: A task takes open pieces into its next window up to this share of it; more of them wait for those of other tasks.
+CARRIED_SHARE = 1 / 4
 #: Nodes that the search for one sequence visits before it keeps the best filling so far.
 SEARCH_NODES = 400
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-    ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("task", pa.int64()),
+    ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("place", pa.int64()),
 ])
 
 
@@ -111,22 +113,19 @@ def _cut(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, size: int, end_
     return pa.table({"doc_id": doc_ids.take(pa.array(doc)), "piece": piece.astype(np.int32), "start": start, "length": length, "ids": binary})
 
 
-def _close(pieces: pa.Table, size: int, first_id: int, keep_open: int) -> tuple[pa.Table, pa.Table]:
-    """Pack the pieces; those of the emptiest sequences come back unpacked."""
+def _close(pieces: pa.Table, size: int, first_id: int, open_share: float = 1.0) -> tuple[pa.Table, pa.Table]:
+    """Pack the pieces; those of sequences with more free space than ``open_share`` come back unpacked."""
     bins, offsets, held = pack_lengths(pieces["length"].to_numpy(), size)
-    emptiest = np.argsort(held, kind="stable")[:keep_open]
-    still_open = np.zeros(len(held), bool)
-    still_open[emptiest[held[emptiest] < size]] = True
-    rest = still_open[bins]
+    rest = (size - held > open_share * size)[bins]
     packed = pieces.append_column("sequence_id", pa.array(first_id + bins)).append_column("offset", pa.array(offsets))
     return packed.filter(pa.array(~rest)), pieces.filter(pa.array(rest))
 
 
-def _rows(table: pa.Table, task: int) -> Iterator[pa.RecordBatch]:
+def _rows(table: pa.Table, first_place: int) -> Iterator[pa.RecordBatch]:
     for name in ("sequence_id", "offset"):
         if name not in table.column_names:
             table = table.append_column(name, pa.nulls(len(table), pa.int64()))
-    table = table.append_column("task", pa.array(np.full(len(table), task)))
+    table = table.append_column("place", pa.array(first_place + np.arange(len(table))))
     yield from table.select(PIECES.names).cast(PIECES).to_batches(max_chunksize=4096)
 
 
@@ -135,9 +134,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
 
     A document is its token ids and ``end_id``; a null text is an empty one. One
     longer than ``size`` is cut, its first piece taking the remainder. Every task
-    packs its own documents, so token ids never cross the network, but for the
-    few sequences that a task leaves emptiest: those of many tasks are packed
-    together. Repeated rows are documents of their own. The result has
+    packs its own documents. Only the pieces of sequences that it cannot fill cross
+    the network: they are dealt out evenly over groups, so that each group mixes
+    pieces of all tasks, and packed there. Repeated rows are documents of their own. The result has
     ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit ids),
     ``sequence_id`` and ``offset``.
     """
@@ -146,29 +145,34 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = worker_encoder(tokenizer.value), TaskContext.get().partitionId()
         waiting: list[pa.Table] = []
-        tokens, next_id = 0, task << 32
+        tokens, next_id = 0, task << 32  # also numbers the rows
         for batch in batches:
             for row, counts, ids in encoder.encode(batch.column(1)):
                 waiting.append(_cut(batch.column(0).slice(row, len(counts)), counts, ids, size, end_id))
                 tokens += len(ids)
                 if tokens >= WINDOW_TOKENS:
-                    closed, rest = _close(pa.concat_tables(waiting).combine_chunks(), size, next_id, OPEN_SEQUENCES)
-                    waiting, tokens, next_id = [rest], 0, next_id + len(closed) + len(rest)
-                    yield from _rows(closed, task)
+                    closed, rest = _close(pa.concat_tables(waiting).combine_chunks(), size, next_id, OPEN_SHARE)
+                    yield from _rows(closed, next_id)
+                    waiting, tokens = [rest], pc.sum(rest["length"]).as_py() or 0
+                    if tokens > CARRIED_SHARE * WINDOW_TOKENS:
+                        yield from _rows(rest, next_id + len(closed))
+                        waiting, tokens = [], 0
+                    next_id += len(closed) + len(rest)
         if waiting:
-            closed, rest = _close(pa.concat_tables(waiting).combine_chunks(), size, next_id, OPEN_SEQUENCES)
-            yield from _rows(closed, task)
-            yield from _rows(rest, task)
+            closed, rest = _close(pa.concat_tables(waiting).combine_chunks(), size, next_id, OPEN_SHARE)
+            yield from _rows(closed, next_id)
+            yield from _rows(rest, next_id + len(closed))
 
     def pack_rest(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         group = key[0].as_py()
-        closed, _ = _close(pieces.sort_by([("task", "ascending"), ("doc_id", "ascending"), ("start", "ascending")]), size, -(group + 1) << 32, 0)
+        closed, _ = _close(pieces.sort_by("place"), size, -(group + 1) << 32)
         return closed.select(PIECES.names[:-1])
 
     columns = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, f"{columns}, task long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, f"{columns}, place long")
     stored = materialize(rows, "packed", "zstd")
-    result = stored.where("sequence_id is not null").drop("task")
+    result = stored.where("sequence_id is not null").drop("place")
     rest = stored.where("sequence_id is null").drop("sequence_id", "offset")
-    group = F.floor(F.col("task") / TASKS_PER_GROUP)
+    n_groups = -(-(rest.agg(F.sum("length")).first()[0] or 1) // WINDOW_TOKENS)
+    group = F.pmod(F.xxhash64("place"), F.lit(n_groups))
     return result.unionByName(rest.groupBy(group).applyInArrow(pack_rest, columns))

@@ -92,6 +92,16 @@ def test_packing_keeps_every_token_once(docs, rows, ids, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_sequences_are_filled_from_other_partitions(spark):
+    texts = [" a" * 139] * 60 + [" a" * 115] * 60  # with the end: 140 and 116 tokens
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), 2)
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER, 256)
+    held = Counter()
+    for p in pieces.collect():
+        held[p.sequence_id] += p.length
+    assert list(held.values()) == [256] * 60
+
+
 def test_best_filling_wastes_least():
     draw = np.random.default_rng(5)
     for _ in range(200):
