@@ -18,7 +18,7 @@ from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import glm, monitoring, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
-from tarifa.session import is_folder, materialize, output_path
+from tarifa.session import file_version, is_folder, materialize, output_path
 from tarifa.streaming import claims_stream
 from tarifa.sources import tables
 
@@ -435,11 +435,22 @@ def _claim_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]
     return (path, None) if is_folder(spark, path) else (tables_dir, path.rpartition("/")[2])
 
 
+def _claim_state(spark: SparkSession, run: str, tables_dir: str) -> str:
+    """Where a stream over the claim table keeps its progress.
+
+    A stream knows files by their paths, so a claim table that is one file starts
+    afresh once the file is replaced.
+    """
+    _, file = _claim_files(spark, tables_dir)
+    version = f" {file_version(spark, tables.table_path(tables_dir, 'claims'))}" if file else ""
+    return _run_folder(spark, run, tables_dir + version)
+
+
 def claim_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capped claim totals kept by a streaming query over the claim table; a later session resumes it."""
-    return claims_stream.run_claim_totals(spark, *_claim_files(spark, tables_dir), _run_folder(spark, "claim_totals", tables_dir))
+    return claims_stream.run_claim_totals(spark, *_claim_files(spark, tables_dir), _claim_state(spark, "claim_totals", tables_dir))
 
 
 def qa_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw claim quality counts kept by a streaming query over the claim table; a later session resumes it."""
-    return claims_stream.run_qa_counts(spark, *_claim_files(spark, tables_dir), _run_folder(spark, "qa_counts", tables_dir))
+    return claims_stream.run_qa_counts(spark, *_claim_files(spark, tables_dir), _claim_state(spark, "qa_counts", tables_dir))

@@ -42,6 +42,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """The modification time and length of a file: other ones tell that it was replaced."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def stage_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared work folder, deleted when the application ends."""
     path = work_path(spark, "tarifa-stage", f"{name}-{uuid.uuid4().hex}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tarifa.plans import jobs
 from tarifa.sources.reports import READ_AS_IS, write_csv_report
 
@@ -16,6 +19,19 @@ def test_stream_reads_every_part_file_once(spark, tmp_path):
     assert totals() == {1: (2, 11.0), 2: (2, 12.0)}
 
 
+def test_stream_reads_a_replaced_file_anew(spark, tmp_path):
+    def store(rows):
+        ids, amounts = zip(*rows, strict=True)
+        pq.write_table(pa.table({"IDpol": pa.array(ids, pa.int64()), "ClaimAmount": pa.array(amounts, pa.float64())}), tmp_path / "claims.parquet")
+
+    totals = lambda: {r.IDpol: (r.ClaimCountFromSev, r.ClaimAmount) for r in jobs.claim_totals_stream(spark, str(tmp_path)).collect()}
+    rows = lambda: {r.check_name: r.check_value for r in jobs.qa_counts_stream(spark, str(tmp_path)).collect()}["severity_rows_raw"]
+    store([(1, 10.0), (2, 5.0)])
+    assert totals() == totals() == {1: (1, 10.0), 2: (1, 5.0)} and rows() == rows() == 2
+    store([(1, 10.0), (2, 6.0), (3, 7.0)])
+    assert totals() == {1: (1, 10.0), 2: (1, 6.0), 3: (1, 7.0)} and rows() == 3
+
+
 def test_exported_text_comes_back_unchanged(spark, tmp_path):
     # Made-up values: blanks at the ends, quotes, a line break, empty and null.
     rows = [(i, t) for i, t in enumerate([" D", "E ", "", None, 'a "b", c', "x\ny", "\\"])]
