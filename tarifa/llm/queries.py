@@ -7,18 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifa.llm import mixing, near_duplicates, packing, quality, substrings, token_files, tokens, vectors
+from tarifa.llm import alignment, fill_middle, mixing, near_duplicates, packing, quality, substrings, token_files, tokens, vectors
 from tarifa.session import stage_path
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 #: Documents whose id's checksum is a multiple of this are held out from training.
 FOLDS = 5
 #: Documents with at least this score pass as good.
 GOOD = 0.3
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +87,19 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = stage_path(spark, "token-files")
     token_files.write_token_files(read(spark, folder, "documents"), path, tokenizer_file())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    texts = fill_middle.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a digest of the aligned groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, tokenizer_file(), tokenizer_file(OTHER_TOKENIZER), groups_sha256=digest)
