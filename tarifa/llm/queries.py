@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa.llm import alignment, fill_middle, mixing, near_duplicates, packing, quality, substrings, token_files, tokens, vectors
+from tarifa.llm import personal_data as personal_data_spans
 from tarifa.session import stage_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -103,3 +104,16 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return alignment.align_tokenizers(docs, tokenizer_file(), tokenizer_file(OTHER_TOKENIZER), groups_sha256=digest)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the strict patterns find."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data_spans.find_personal_data(docs, personal_data_spans.fit_classifier(docs))
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select(
+        "doc_id",
+        *(F.size(personal_data_spans.of_kind(strict, k)).cast("long").alias(f"n_{k}") for k in personal_data_spans.KINDS),
+        F.sha2(personal_data_spans.span_list(strict), 256).alias("base_sha256"),
+        personal_data_spans.span_list(F.col("spans")).alias("spans"),
+    )
