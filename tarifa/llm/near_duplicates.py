@@ -5,8 +5,12 @@ where k follows from their sizes. So sizes are split into bands, and for each
 pair of neighbouring bands the shingles are dealt into n1 parts of three. With
 more than k / 2 parts, one has at most one difference, and there two of its three
 thirds are equal in both sets. The hashes of all such pairs of thirds are a set's
-signatures: similar sets share at least one. Sets that share signatures directly
-or through others form a family, and only within families are sets compared.
+signatures: similar sets share at least one.
+
+Sets that share a signature are first compared by size and by a small parity map of
+their shingles: two maps never differ in more bits than the sets do in shingles, so no
+similar pair is lost. What passes forms families, directly or through others, and within
+these the shingles themselves are compared.
 """
 
 from __future__ import annotations
@@ -32,8 +36,9 @@ SIMILAR = (80, 100)
 #: Shingles so common that they tell nothing: at most so many, each in this share of a slice's documents.
 COMMON_SHINGLES, COMMON_SHARE = 1 << 16, 0.01
 #: A family with more shingles than this in all is compared in pairs of blocks.
-FAMILY_BLOCK = 4 << 20
-FAMILY_BITS = 25
+FAMILY_BLOCK = 1 << 20
+#: So many times the text of other exchanges meets in one bucket of signatures; they are small and need no words.
+BUCKET_SHARE = 2
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,19 +127,51 @@ def signatures(values: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tup
     return np.concatenate(out[0]), np.concatenate(out[1])
 
 
-def _star(names: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each of the sorted names, and links from all other nodes of a name to the node there."""
-    new = np.concatenate([[True], names[1:] != names[:-1]]) if len(names) else np.zeros(0, bool)
-    first = np.flatnonzero(new)
-    hub = nodes[first][np.cumsum(new) - 1]
-    other = nodes != hub
-    links = np.stack([nodes[other], hub[other]], axis=1)
-    _, distinct = np.unique(mix(links[:, 0].astype(np.uint64)) + links[:, 1].astype(np.uint64), return_index=True)
-    return first, links[distinct]
+def parity_maps(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A map of each set with about half to one bit per shingle: whether a bit was hit an odd number of times.
+
+    Its length is a power of two, so the halves of a map, combined by XOR, are the map of half that length.
+    """
+    widths = 1 << np.maximum(6, np.frexp(sizes)[1] - 1)
+    ends = np.cumsum(widths)
+    at = np.repeat(ends - widths, sizes) + (mix(values) & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    bits = packed(np.packbits(np.bincount(at, minlength=int(widths.sum())).astype(np.uint8) & 1))
+    return pa.array([bits[(b - w) // 8 : b // 8] for b, w in zip(ends.tolist(), widths.tolist(), strict=True)], pa.binary())
+
 
+def may_be_similar(size: int, parity: np.ndarray, sizes: np.ndarray, parities: np.ndarray) -> np.ndarray:
+    """Whether sizes and parity maps allow that sets are similar to one."""
+    low, high = SIMILAR
+    apart = np.bitwise_count(parities ^ parity).sum(axis=1, dtype=np.int64)
+    return (high * np.minimum(sizes, size) >= low * np.maximum(sizes, size)) & ((high + low) * apart <= (high - low) * (sizes + size))
 
-def families(docs: DataFrame, common: Broadcast, bits: int) -> DataFrame:
-    """``node, root`` of every set that shares a signature with another one."""
+
+def possible_links(nodes: np.ndarray, sizes: np.ndarray, maps: list[bytes]) -> list[tuple[int, int]]:
+    """Links that connect all pairs of the sets that may be similar; at most one for each set.
+
+    A set found by another one needs no search among those found before.
+    """
+    width = min(map(len, maps))
+    parities = np.zeros((len(maps), width // 8), np.uint64)
+    for i, own in enumerate(maps):
+        folded = np.frombuffer(own, np.uint64)
+        while len(folded) > width // 8:
+            folded = folded[: len(folded) // 2] ^ folded[len(folded) // 2 :]
+        parities[i] = folded
+    links, left, queue = [], np.arange(len(nodes)), []
+    while len(left):
+        if not queue:
+            queue, left = [left[0]], left[1:]
+        i = queue.pop()
+        near = may_be_similar(sizes[i], parities[i], sizes[left], parities[left])
+        links += [(int(nodes[i]), int(nodes[j])) for j in left[near]]
+        queue += left[near].tolist()
+        left = left[~near]
+    return links
+
+
+def families(docs: DataFrame, sets: DataFrame, common: Broadcast, bits: int) -> DataFrame:
+    """``node, root`` of every set that shares a signature with another one to which it may be similar."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,33 +184,51 @@ def families(docs: DataFrame, common: Broadcast, bits: int) -> DataFrame:
                 own = nodes[once].view(np.int64)[owner]
                 order = np.argsort(names)
                 names, own = names[order], own[order]
-                # Equal signatures of this slice meet here; only one of each goes on.
-                first, links = _star(names, own)
-                names, own = names[first], own[first]
                 short = (names << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
                 rows = []
                 for bucket, at in dealt(names, bits):
                     # Each node once, and for each name its place among them, in two bytes if that is enough.
                     there, places = np.unique(own[at], return_inverse=True)
                     rows.append({"bucket": bucket, "names": packed(short[at]), "nodes": packed(there), "places": packed(places.astype(np.uint16 if len(there) <= 1 << 16 else np.uint32))})
-                if len(links):
-                    rows.append({"bucket": int(links[0, 0]) % (1 << bits), "links": packed(links)})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    def meet(rows: pa.Table) -> pa.Table:
-        there = rows.filter(rows["names"].is_valid())
+    def meet(there: pa.Table) -> pa.Table:
         names, nodes = joined(there["names"], np.uint32), [np.zeros(0, np.int64)]
         for own, places, of in zip(there["nodes"], there["places"], there["names"], strict=True):
             kind = np.uint16 if 2 * len(places.as_buffer()) == len(of.as_buffer()) else np.uint32
             nodes.append(np.frombuffer(own.as_buffer(), np.int64)[np.frombuffer(places.as_buffer(), kind)])
         nodes = np.concatenate(nodes)
         order = np.argsort(names)
-        links = np.concatenate([_star(names[order], nodes[order])[1], joined(rows["links"].drop_null(), np.int64).reshape(-1, 2)])
+        same = names[order[1:]] == names[order[:-1]]
+        order = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(names) else order
+        names, nodes = names[order], nodes[order]
+        order = np.lexsort((nodes, names))
+        names, nodes = names[order], nodes[order]
+        new = np.concatenate([[True], (names[1:] != names[:-1]) | (nodes[1:] != nodes[:-1])]) if len(names) else np.zeros(0, bool)
+        names, nodes = names[new], nodes[new]
+        starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, np.int64)
+        # Copies with few changes share hundreds of signatures, and so the same list of sets time and again.
+        sizes = np.diff(starts, append=len(names))
+        lists = mix(np.add.reduceat(mix(nodes.view(np.uint64) + np.uint64(5)), starts) + sizes.astype(np.uint64)) if len(starts) else names.astype(np.uint64)
+        lists, first = np.unique(lists, return_index=True)
+        lists, starts, sizes = lists[sizes[first] > 1], starts[first][sizes[first] > 1], sizes[first][sizes[first] > 1]
+        return pa.table({"list": np.repeat(lists.view(np.int64), sizes), "node": nodes[ragged(starts, sizes)]})
+
+    def connect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("list")
+        lists, nodes, sizes = (rows[c].to_numpy() for c in ("list", "node", "n_shingles"))
+        maps, links = rows["parity"].to_pylist(), []
+        edges = np.flatnonzero(np.diff(lists, prepend=lists[0] - 1, append=lists[-1] + 1)).tolist()
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            links += possible_links(nodes[a:b], sizes[a:b], maps[a:b])
+        links = np.unique(np.array(links, np.int64).reshape(-1, 2), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary()), ("links", pa.binary())])
-    signed = docs.select("text").mapInArrow(sign, "bucket long, names binary, nodes binary, places binary, links binary")
-    return connected_components(signed.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary())])
+    signed = docs.select("text").mapInArrow(sign, "bucket long, names binary, nodes binary, places binary")
+    members = signed.groupBy("bucket").applyInArrow(meet, "list long, node long").distinct().join(sets.select("node", "n_shingles", "parity"), "node")
+    dealt_out = members.withColumn("part", F.shiftrightunsigned("list", 64 - bits - 4))
+    return connected_components(dealt_out.groupBy("part").applyInArrow(connect, "a long, b long"))
 
 
 def similar_links(nodes: np.ndarray, family: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
@@ -228,28 +283,19 @@ def similar_links(nodes: np.ndarray, family: np.ndarray, values: np.ndarray, siz
 
 
 def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
-    """``node, root`` of every set that is similar to another one, directly or through others."""
-    slot = lambda nodes: (nodes.view(np.uint64) >> np.uint64(64 - FAMILY_BITS)).astype(np.int64)
-    members = np.zeros(1 << FAMILY_BITS, bool)  # of a fixed size; a fuller one only lets more sets through to the join
+    """``node, root`` of every set that is similar to another one, directly or through others.
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"slots": [packed(batch.column(0).to_numpy().astype(np.uint32))]})
-
-    slots = kin.select(F.shiftrightunsigned("node", 64 - FAMILY_BITS).alias("slot")).distinct()
-    for row in slots.mapInArrow(pack, "slots binary").collect():
-        members[np.frombuffer(row[0], np.uint32)] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(members))
+    ``kin`` names for each set of a family a document that has it.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             for words in words_of(batch.column(0)):
                 values, sizes, nodes = shingle_sets(words)
-                nodes, ends = nodes.view(np.int64), np.cumsum(sizes)
+                ends = np.cumsum(sizes)
                 _, first = np.unique(nodes, return_index=True)
-                rows = first[kept[slot(nodes[first])] & (sizes[first] > 0)].tolist()
-                yield pa.RecordBatch.from_pydict({"node": nodes[rows], "shingles": pa.array([packed(values[ends[i] - sizes[i] : ends[i]]) for i in rows], pa.binary())})
+                rows = first[sizes[first] > 0].tolist()
+                yield pa.RecordBatch.from_pydict({"node": nodes.view(np.int64)[rows], "shingles": pa.array([packed(values[ends[i] - sizes[i] : ends[i]]) for i in rows], pa.binary())})
 
     def link(rows: pa.Table) -> pa.Table:
         nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
@@ -258,7 +304,9 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
         links = np.array(similar_links(nodes, rows["root"].to_numpy(), joined(rows["shingles"], np.uint64), sizes), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    found_in = docs.select("text").mapInArrow(sets, "node long, shingles binary")
+    named = kin.select(F.col("least").alias("_key_id"), F.col("text_hash").alias("_key_text"))
+    wanted = docs.join(named, docs["doc_id"].cast("long").eqNullSafe(named["_key_id"]) & (F.xxhash64(docs["text"]) == named["_key_text"]), "left_semi")
+    found_in = wanted.select("text").mapInArrow(sets, "node long, shingles binary")
     return connected_components(found_in.join(compared_groups(kin), "node").groupBy("group", "pair").applyInArrow(link, "a long, b long"))
 
 
@@ -269,7 +317,7 @@ def compared_groups(kin: DataFrame) -> DataFrame:
     and about ``FAMILY_BLOCK`` shingles, and each pair of cells is compared
     whose bands are equal or neighbours: other sizes are too far apart.
     """
-    n_groups = int(kin.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    n_groups = 1 + 2 * (kin.agg(F.sum("n_shingles")).first()[0] or 0) // FAMILY_BLOCK
     families_of = kin.groupBy("root").agg(F.sum("n_shingles").alias("shingles"))
     placed = kin.join(families_of, "root")
     small = placed.where(F.col("shingles") <= FAMILY_BLOCK).select("node", "root", F.pmod(F.xxhash64("root"), F.lit(n_groups)).alias("group"), F.lit("").alias("pair"))
@@ -300,16 +348,19 @@ def components(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(words.row, n), "text_hash": batch.column(2).slice(words.row, n),
                     "n_shingles": sizes, "node": pa.array(nodes.view(np.int64), mask=sizes == 0),
-                    "common": pa.array([common.tolist(), *[None] * (n - 1)], pa.list_(pa.int64())),
+                    "parity": parity_maps(values, sizes), "common": pa.array([common.tolist(), *[None] * (n - 1)], pa.list_(pa.int64())),
                 })
 
-    columns = "doc_id long, text_hash long, n_shingles long, node long, common array<long>"
+    columns = "doc_id long, text_hash long, n_shingles long, node long, parity binary, common array<long>"
     described = materialize(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(describe, columns), "sets")
     common = described.select(F.explode("common").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
     common = np.sort(np.array([r[0] for r in common.collect()], np.int64).view(np.uint64))
-    kin = families(docs, docs.sparkSession.sparkContext.broadcast(common), bucket_bits(text_bytes(docs)))
-    sets = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"))
-    roots = similar_sets(docs, materialize(kin.join(sets, "node"), "families"))
+    sets = described.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.min_by("text_hash", F.coalesce("doc_id", F.lit(1 << 62))).alias("text_hash"),
+        F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"),
+    )
+    kin = families(docs, sets, docs.sparkSession.sparkContext.broadcast(common), max(3, bucket_bits(text_bytes(docs)) - BUCKET_SHARE))
+    roots = similar_sets(docs, materialize(kin.join(sets.drop("parity"), "node"), "families"))
     sets = sets.join(roots, "node", "left")
     sets = sets.select("node", "least", F.coalesce("root", "node").alias("root"))
     classes = sets.join(sets.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "root", "component_id")
