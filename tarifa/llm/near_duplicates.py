@@ -15,7 +15,7 @@ these the shingles themselves are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +170,23 @@ def possible_links(nodes: np.ndarray, sizes: np.ndarray, maps: list[bytes]) -> l
     return links
 
 
+def spanning(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As few of the links as connect the same nodes."""
+    parent, kept = {}, []
+
+    def root(i: int) -> int:
+        while (above := parent.setdefault(i, i)) != i:
+            parent[i] = parent[above]
+            i = above
+        return i
+
+    for a, b in links:
+        if (x := root(a)) != (y := root(b)):
+            parent[x] = y
+            kept.append((a, b))
+    return kept
+
+
 def families(docs: DataFrame, sets: DataFrame, common: Broadcast, bits: int) -> DataFrame:
     """``node, root`` of every set that shares a signature with another one to which it may be similar."""
 
@@ -215,19 +232,19 @@ def families(docs: DataFrame, sets: DataFrame, common: Broadcast, bits: int) ->
         return pa.table({"list": np.repeat(lists.view(np.int64), sizes), "node": nodes[ragged(starts, sizes)]})
 
     def connect(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("list")
+        rows = rows.sort_by([("list", "ascending"), ("node", "ascending")])
         lists, nodes, sizes = (rows[c].to_numpy() for c in ("list", "node", "n_shingles"))
         maps, links = rows["parity"].to_pylist(), []
         edges = np.flatnonzero(np.diff(lists, prepend=lists[0] - 1, append=lists[-1] + 1)).tolist()
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             links += possible_links(nodes[a:b], sizes[a:b], maps[a:b])
-        links = np.unique(np.array(links, np.int64).reshape(-1, 2), axis=0)
+        links = np.array(spanning(set(links)), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary())])
     signed = docs.select("text").mapInArrow(sign, "bucket long, names binary, nodes binary, places binary")
     members = signed.groupBy("bucket").applyInArrow(meet, "list long, node long").distinct().join(sets.select("node", "n_shingles", "parity"), "node")
-    dealt_out = members.withColumn("part", F.shiftrightunsigned("list", 64 - bits - 4))
+    dealt_out = members.withColumn("part", F.shiftrightunsigned("list", 64 - bits))
     return connected_components(dealt_out.groupBy("part").applyInArrow(connect, "a long, b long"))
 
 
@@ -282,6 +299,21 @@ def similar_links(nodes: np.ndarray, family: np.ndarray, values: np.ndarray, siz
     return links
 
 
+def possibly_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash may be among the wanted ones, so that few others take part in a join.
+
+    All tasks get a map of 2 ** 25 bits (4 MB), whatever the number of hashes; a fuller one only lets more rows through.
+    """
+    slot = lambda hashed: F.shiftrightunsigned(hashed, 39)
+    bits = wanted.select(slot(F.col(wanted.columns[0])).alias("slot")).groupBy(F.shiftright("slot", 15).alias("_page")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(32767))).alias("_bits")
+    )
+    position = slot(key).bitwiseAND(F.lit(32767))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    there = F.getbit(byte, position.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.join(F.broadcast(bits), F.shiftright(slot(key), 15) == F.col("_page")).where(there).select(*rows.columns)
+
+
 def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
     """``node, root`` of every set that is similar to another one, directly or through others.
 
@@ -305,6 +337,7 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     named = kin.select(F.col("least").alias("_key_id"), F.col("text_hash").alias("_key_text"))
+    docs = possibly_among(docs, F.xxhash64("text"), named.select("_key_text"))
     wanted = docs.join(named, docs["doc_id"].cast("long").eqNullSafe(named["_key_id"]) & (F.xxhash64(docs["text"]) == named["_key_text"]), "left_semi")
     found_in = wanted.select("text").mapInArrow(sets, "node long, shingles binary")
     return connected_components(found_in.join(compared_groups(kin), "node").groupBy("group", "pair").applyInArrow(link, "a long, b long"))
@@ -317,7 +350,7 @@ def compared_groups(kin: DataFrame) -> DataFrame:
     and about ``FAMILY_BLOCK`` shingles, and each pair of cells is compared
     whose bands are equal or neighbours: other sizes are too far apart.
     """
-    n_groups = 1 + 2 * (kin.agg(F.sum("n_shingles")).first()[0] or 0) // FAMILY_BLOCK
+    n_groups = 1 + 8 * (kin.agg(F.sum("n_shingles")).first()[0] or 0) // FAMILY_BLOCK
     families_of = kin.groupBy("root").agg(F.sum("n_shingles").alias("shingles"))
     placed = kin.join(families_of, "root")
     small = placed.where(F.col("shingles") <= FAMILY_BLOCK).select("node", "root", F.pmod(F.xxhash64("root"), F.lit(n_groups)).alias("group"), F.lit("").alias("pair"))

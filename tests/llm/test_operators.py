@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarifa.llm import chat, mixing, near_duplicates, packing, pretokens, quality, substrings, token_files, tokens, vectors
@@ -254,3 +255,10 @@ def test_chat_records_of_several_layouts_in_one_table(spark):
     for lost in ((8, None, "k", *[None] * 6, "l"), (9, *[None] * 8, "m")):
         with pytest.raises(Exception, match=f"no chat layout fits the record {lost[0]}"):
             chat.canonical_turns(spark.createDataFrame([*records, lost], fields)).collect()
+
+
+def test_rows_that_may_be_wanted(spark):
+    rows = spark.range(3000).select("id", F.xxhash64("id").alias("key"))
+    kept = near_duplicates.possibly_among(rows, F.col("key"), rows.where("id % 100 = 7").select("key"))
+    ids = {r.id for r in kept.collect()}
+    assert {i for i in range(3000) if i % 100 == 7} <= ids and len(ids) < 40
