@@ -60,24 +60,22 @@ def claim_totals_both(claims: DataFrame) -> DataFrame:
     )
 
 
-def attach_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_totals(policies: DataFrame, totals: DataFrame, keyed: bool = False) -> DataFrame:
     """Left-join per-key totals to policy rows; keys without claims get zeros.
 
     Every policy row sharing a key receives the whole totals; a null key
-    matches nothing. Claims whose key has no policy drop out.
+    matches nothing. Claims whose key has no policy drop out. ``keyed`` says that
+    no policy row lacks its key.
     """
-    value_cols = [c for c in totals.columns if c != "IDpol"]
-    # Rows without a key match nothing; a hash of the row spreads them over all tasks.
-    named = totals.withColumnRenamed("IDpol", "_key")
-    key = F.coalesce("IDpol", F.xxhash64(*policies.columns))
-    joined = policies.join(named, (key == F.col("_key")) & F.col("IDpol").isNotNull(), "left")
-    return joined.select(
-        *policies.columns,
-        *(
-            F.coalesce(F.col(c), F.lit(0).cast(totals.schema[c].dataType)).alias(c)
-            for c in value_cols
-        ),
+    values = {c: totals.schema[c].dataType for c in totals.columns if c != "IDpol"}
+    joined = (policies if keyed else policies.where(F.col("IDpol").isNotNull())).join(totals, "IDpol", "left").select(
+        *policies.columns, *(F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in values.items())
     )
+    if keyed:
+        return joined
+    # Rows without a key match nothing. They stay out of the join, where all of them would meet in one task.
+    unnamed = policies.where(F.col("IDpol").isNull()).select("*", *(F.lit(0).cast(kind).alias(c) for c, kind in values.items()))
+    return joined.unionByName(unnamed)
 
 
 def attach_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:

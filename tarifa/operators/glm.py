@@ -10,10 +10,10 @@ a pattern depend only on
     S_y  = sum w y E^(1-p)      S_mu = sum w E^(2-p)      S_yy = sum w y^2 E^(-p)
 
 so fitting on patterns gives exactly the row-level estimates. Second, damped
-Newton iterations: each one is a distributed aggregate over the pattern table
-(Arrow batches, NumPy inside the tasks) that returns the gradient and Hessian,
-about 2k^2 numbers for k terms; the driver solves the k-by-k system and halves
-the step until the log-likelihood does not fall.
+Newton iterations of all fits together: each one is a distributed aggregate over
+the pattern table (NumPy over Arrow batches, summed by Spark) that returns every
+fit's gradient and Hessian, about 2k^2 numbers for k terms; the driver solves the
+k-by-k systems and halves a step until its log-likelihood does not fall.
 
 A factor level whose rows have no positive response has no finite estimate;
 its coefficient walks toward minus infinity and the fit stops once the level's
@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 import sys
 import warnings
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -57,6 +57,8 @@ TWEEDIE = Family("tweedie", specs.TWEEDIE_POWER)
 # A term is ("intercept", None, None), ("factor", column, level) or ("numeric", column, None).
 Term = tuple[str, str | None, str | None]
 
+#: The column that says to which fold a row belongs; 0 where rows are not divided.
+FOLD = "_fold"
 STAT_COLUMNS = ("S_w", "S_y", "S_mu", "S_yy", "S_wy", "S_we", "S_k", "S_sat", "n")
 
 
@@ -73,6 +75,7 @@ class GlmFit:
     deviance: float
     pearson_chi2: float
     sum_weights: float
+    null_mean: float  # the fitted mean, per unit of exposure where there is an offset, of an intercept alone
     rows: int
     patterns: int
     fisher: np.ndarray = field(repr=False)
@@ -181,25 +184,34 @@ def _pattern_stat_columns(response: Response) -> list[Column]:
     return [*(F.sum(F.when(where, x)).alias(name) for name, x in sums.items()), F.count_if(where).alias("n")]
 
 
-def covariate_patterns(rows: DataFrame, responses: dict[str, Response]) -> DataFrame:
-    """One row per covariate pattern, with each model's sufficient statistics in a column of its name.
+def level_codes() -> list[Column]:
+    """1-based position of each factor's level in its fixed order; 0 or null when it is not listed.
+
+    The kernels read these small integers instead of the level text.
+    """
+    return [
+        F.array_position(F.array(*(F.lit(lvl) for lvl in specs.FACTOR_LEVELS[f])), F.col(f)).cast("int").alias(code_column(f))
+        for f in specs.MODEL_FACTORS
+    ]
+
+
+def covariate_patterns(rows: DataFrame, responses: dict[str, Response], fold: str | None = None) -> DataFrame:
+    """One row per covariate pattern (and fold), with each model's sufficient statistics in columns of its name.
 
     All models are served by one pass over the rows.
     """
-    grouped = rows.groupBy(*specs.MODEL_FACTORS, specs.LOG_DENSITY).agg(
+    grouped = rows.groupBy(*specs.MODEL_FACTORS, specs.LOG_DENSITY, *([fold] if fold else [])).agg(
         *(F.struct(*_pattern_stat_columns(r)).alias(name) for name, r in responses.items())
     )
-    # 1-based position of each level in its fixed order (0 when not listed): Newton
-    # steps ship these small integers instead of the level text.
-    return grouped.select(
-        "*",
-        *(
-            F.array_position(F.array(*(F.lit(lvl) for lvl in specs.FACTOR_LEVELS.get(f, ()))), F.col(f))
-            .cast("int")
-            .alias(code_column(f))
-            for f in specs.MODEL_FACTORS
-        ),
-    )
+    stats = [
+        F.coalesce(F.col(f"{name}.{c}"), F.lit(0).cast("long" if c == "n" else "double")).alias(stat_column(name, c))
+        for name in responses for c in STAT_COLUMNS
+    ]
+    return grouped.select(*specs.MODEL_FACTORS, specs.LOG_DENSITY, (F.col(fold) if fold else F.lit(0)).alias(FOLD), *stats, *level_codes())
+
+
+def stat_column(model: str, statistic: str) -> str:
+    return f"{model}_{statistic}"
 
 
 def code_column(factor: str) -> str:
@@ -218,19 +230,37 @@ def _kernel_terms(terms: list[Term]) -> list[Term]:
     return out
 
 
-def present_terms(patterns: DataFrame, factors: tuple[str, ...], numeric: tuple[str, ...]) -> list[Term]:
-    """Intercept, each present non-baseline level in design order, then numeric terms."""
-    row = patterns.agg(*(F.collect_set(f).alias(f) for f in factors)).first()
-    terms: list[Term] = [("intercept", None, None)]
-    for f in factors:
-        present = set(row[f] or [])
-        ordered = [lvl for lvl in specs.FACTOR_LEVELS.get(f, ()) if lvl in present]
-        ordered += sorted(present - set(ordered))
-        for lvl in ordered[1:]:
-            terms.append(("factor", f, lvl))
-    for c in numeric:
-        terms.append(("numeric", c, None))
-    return terms
+@dataclass(frozen=True)
+class Fit:
+    """What to fit: one of the pricing models, on all folds but one and without some of its predictors."""
+
+    model: str
+    held_out: int | None = None
+    removed: str | None = None
+
+
+def fit_inputs(patterns: DataFrame, fits: Sequence[Fit]) -> dict[Fit, tuple[list[Term], dict]]:
+    """For each fit its terms and the totals of its rows, from one pass over the patterns.
+
+    Terms are the intercept, each present non-baseline level in design order, then LogDensity.
+    """
+    groups = list(dict.fromkeys((f.model, f.held_out) for f in fits))
+    columns = []
+    for i, (model, held_out) in enumerate(groups):
+        used = (F.col(stat_column(model, "n")) > 0) & (F.lit(True) if held_out is None else F.col(FOLD) != held_out)
+        columns += [F.coalesce(F.sum(F.when(used, F.col(stat_column(model, c)))), F.lit(0)).alias(f"{c}_{i}") for c in STAT_COLUMNS]
+        columns += [F.collect_set(F.when(used, F.col(f))).alias(f"{f}_{i}") for f in specs.MODEL_FACTORS]
+        columns.append(F.count_if(used).alias(f"patterns_{i}"))
+    row = patterns.agg(*columns).first()
+    out = {}
+    for fit in fits:
+        i = groups.index((fit.model, fit.held_out))
+        terms: list[Term] = [("intercept", None, None)]
+        for f in specs.MODEL_FACTORS:
+            terms += [("factor", f, level) for level in [lvl for lvl in specs.FACTOR_LEVELS[f] if lvl in row[f"{f}_{i}"]][1:]]
+        terms.append(("numeric", specs.LOG_DENSITY, None))
+        out[fit] = [t for t in terms if t[1] is None or t[1] != fit.removed], {c: row[f"{c}_{i}"] for c in (*STAT_COLUMNS, "patterns")}
+    return out
 
 
 # ------------------------------------------------------------------- iteration
@@ -250,18 +280,16 @@ def _design(pdf: pd.DataFrame, terms: list[Term]) -> np.ndarray:
     return x
 
 
+KERNEL_STATS = ("S_y", "S_mu", "S_yy", "S_w", "S_wy")
+
+
 def _stats_size(k: int) -> int:
     # grad, hessian, fisher, log-lik, pearson, scale, predicted, observed, weights
     return k + 2 * k * k + 2 + 4 * k
 
 
-def _batch_stats(pdf: pd.DataFrame, terms: list[Term], beta: np.ndarray, p: float) -> np.ndarray:
-    x = _design(pdf, terms)
-    s_y = pdf["S_y"].to_numpy(np.float64)
-    s_mu = pdf["S_mu"].to_numpy(np.float64)
-    s_yy = pdf["S_yy"].to_numpy(np.float64)
-    s_w = pdf["S_w"].to_numpy(np.float64)
-    s_wy = pdf["S_wy"].to_numpy(np.float64)
+def _batch_stats(x: np.ndarray, stats: dict[str, np.ndarray], beta: np.ndarray, p: float) -> np.ndarray:
+    s_y, s_mu, s_yy, s_w, s_wy = (stats[c] for c in KERNEL_STATS)
     eta = x @ beta
     m = np.exp(eta)
     m1p = np.exp((1.0 - p) * eta)
@@ -288,50 +316,46 @@ def _batch_stats(pdf: pd.DataFrame, terms: list[Term], beta: np.ndarray, p: floa
     )
 
 
-def _evaluate(patterns: DataFrame, terms: list[Term], beta: np.ndarray, p: float) -> dict:
-    """One distributed pass over the pattern table.
+def _all_terms(terms: Sequence[list[Term]]) -> tuple[list[Term], list[list[int]]]:
+    """Every term once, as the kernels read them, and where each fit's terms are among them."""
+    every = list(dict.fromkeys(t for own in terms for t in own))
+    return _kernel_terms(every), [[every.index(t) for t in own] for own in terms]
+
 
-    Each task sums its batches into one vector of gradient, Hessian and
-    totals; the driver adds these vectors. So what reaches it is about 2k^2
-    numbers for each partition of the pattern table, never its rows.
+def _evaluate(patterns: DataFrame, wanted: list[tuple[Fit, list[Term], np.ndarray, float]]) -> list[dict]:
+    """Gradient, Hessian and totals of several fits at their coefficients, in one distributed pass.
+
+    Tasks add up their batches and Spark adds up the tasks, so the driver gets
+    one vector of about 2k^2 numbers for each fit, however many tasks there are.
     """
-    k = len(terms)
-    size = _stats_size(k)
-    kernel = _kernel_terms(terms)
-    needed = sorted({c for kind, c, _ in kernel if kind != "intercept"} | {"S_y", "S_mu", "S_yy", "S_w", "S_wy"})
-    terms = kernel
-
-    def per_partition(batches):
-        total = np.zeros(size)
-        seen = False
+    kernel, places = _all_terms([terms for _, terms, _, _ in wanted])
+    models = list(dict.fromkeys(fit.model for fit, *_ in wanted))
+    needed = [*dict.fromkeys(c for kind, c, _ in kernel if kind != "intercept"), FOLD, *(stat_column(m, c) for m in models for c in KERNEL_STATS)]
+
+    def add_up(batches):
+        sums = [np.zeros(_stats_size(len(beta))) for _, _, beta, _ in wanted]
         for pdf in batches:
-            if len(pdf):
-                total += _batch_stats(pdf, terms, beta, p)
-                seen = True
-        if seen:
-            yield pd.DataFrame({"v": [total]})
-
-    vec = np.zeros(size)
-    for r in patterns.select(*needed).mapInPandas(per_partition, "v array<double>").collect():
-        vec += np.asarray(r["v"], dtype=np.float64)
-    o = 0
-    grad = vec[o:o + k]
-    o += k
-    hess = vec[o:o + k * k].reshape(k, k)
-    o += k * k
-    fisher = vec[o:o + k * k].reshape(k, k)
-    o += k * k
-    ll, pearson = vec[o], vec[o + 1]
-    o += 2
-    scale = vec[o:o + k]
-    o += k
-    predicted = vec[o:o + k]
-    o += k
-    observed = vec[o:o + k]
-    o += k
-    weights = vec[o:o + k]
-    return dict(grad=grad, hess=hess, fisher=fisher, ll=ll, pearson=pearson,
-                scale=scale, predicted=predicted, observed=observed, weights=weights)
+            x, fold = _design(pdf, kernel), pdf[FOLD].to_numpy()
+            stats = {m: {c: pdf[stat_column(m, c)].to_numpy(np.float64) for c in KERNEL_STATS} for m in models}
+            for total, (fit, _, beta, p), at in zip(sums, wanted, places, strict=True):
+                used = slice(None) if fit.held_out is None else np.flatnonzero(fold != fit.held_out)
+                total += _batch_stats(x[:, at][used], {c: v[used] for c, v in stats[fit.model].items()}, beta, p)
+        for i, total in enumerate(sums):
+            yield pd.DataFrame({"fit": np.full(len(total), i, np.int32), "cell": np.arange(len(total), dtype=np.int32), "value": total})
+
+    cells = patterns.select(*needed).mapInPandas(add_up, "fit int, cell int, value double")
+    summed = cells.groupBy("fit", "cell").agg(F.sum("value").alias("value")).toArrow()
+    fits, at, values = (summed[c].to_numpy() for c in ("fit", "cell", "value"))
+    out = []
+    for i, (_, terms, _, _) in enumerate(wanted):
+        k = len(terms)
+        vec = np.zeros(_stats_size(k))
+        vec[at[fits == i]] = values[fits == i]
+        sizes = {"grad": k, "hess": k * k, "fisher": k * k, "ll": 1, "pearson": 1, "scale": k, "predicted": k, "observed": k, "weights": k}
+        parts = dict(zip(sizes, np.split(vec, np.cumsum(list(sizes.values()))[:-1]), strict=True))
+        parts |= {"hess": parts["hess"].reshape(k, k), "fisher": parts["fisher"].reshape(k, k), "ll": parts["ll"][0], "pearson": parts["pearson"][0]}
+        out.append(parts)
+    return out
 
 
 def _converged(st: dict, terms: list[Term], tol: float, zero_level_tol: float) -> bool:
@@ -352,33 +376,31 @@ def _converged(st: dict, terms: list[Term], tol: float, zero_level_tol: float) -
 ZERO_LEVEL_ESTIMATE = -35.0
 
 
-def fit_glm(
-    patterns: DataFrame,
+def newton(
     family: Family,
     terms: list[Term],
     totals: dict,
     max_iter: int = 100,
     tol: float = 1e-10,
     zero_level_tol: float = 1e-14,
-) -> GlmFit:
-    """Damped Newton on a pattern table; each evaluation is one Spark job.
+) -> Generator[np.ndarray, dict, GlmFit]:
+    """Damped Newton: yields coefficients, is sent their gradient, Hessian and totals, and returns the fit.
 
     Levels whose rows hold no positive response have their maximum at minus
     infinity. They are pinned at ``ZERO_LEVEL_ESTIMATE`` and left out of the
     Newton system, so the other terms converge in a handful of steps.
     """
-    p = family.power
     k = len(terms)
     beta = np.zeros(k)
     if totals["S_wy"] > 0 and totals["S_we"] > 0:
         beta[0] = math.log(totals["S_wy"] / totals["S_we"])
     else:
         beta[0] = -30.0
-    st = _evaluate(patterns, terms, beta, p)
+    st = yield beta
     zero = np.array([kind == "factor" and st["observed"][j] == 0.0 for j, (kind, _, _) in enumerate(terms)])
     if zero.any():
         beta[zero] = ZERO_LEVEL_ESTIMATE
-        st = _evaluate(patterns, terms, beta, p)
+        st = yield beta
     active = np.flatnonzero(~zero)
     iterations = 0
     converged = _converged(st, terms, tol, zero_level_tol)
@@ -396,7 +418,7 @@ def fit_glm(
         accepted = False
         while t >= 1e-10:
             candidate = beta + t * step
-            cst = _evaluate(patterns, terms, candidate, p)
+            cst = yield candidate
             if np.isfinite(cst["ll"]) and cst["ll"] >= st["ll"] - 1e-12 * abs(st["ll"]):
                 beta, st, accepted = candidate, cst, True
                 break
@@ -417,28 +439,31 @@ def fit_glm(
         deviance=float(2.0 * (totals["S_sat"] - ll_total)),
         pearson_chi2=float(st["pearson"]),
         sum_weights=float(totals["S_w"]),
+        null_mean=float(totals["S_wy"] / totals["S_we"]) if totals["S_we"] > 0 else 0.0,
         rows=int(totals["n"]),
         patterns=int(totals["patterns"]),
         fisher=st["fisher"],
     )
 
 
-def fit_patterns(patterns: DataFrame, model: str, family: Family, max_iter: int = 100) -> GlmFit:
-    """Fit one model on its statistics in a stored table of covariate patterns."""
-    patterns = patterns.where(F.col(f"{model}.n") > 0).select(
-        *specs.MODEL_FACTORS, specs.LOG_DENSITY, *(code_column(f) for f in specs.MODEL_FACTORS), f"{model}.*"
-    ).cache()
-    try:
-        totals_row = patterns.agg(
-            *(F.sum(c).alias(c) for c in STAT_COLUMNS), F.count(F.lit(1)).alias("patterns")
-        ).first()
-        totals = {c: (totals_row[c] or 0.0) for c in (*STAT_COLUMNS, "patterns")}
-        if totals["patterns"] == 0:
-            raise ValueError(f"{model} model: no training rows")
-        terms = present_terms(patterns, specs.MODEL_FACTORS, (specs.LOG_DENSITY,))
-        return fit_glm(patterns, family, terms, totals, max_iter=max_iter)
-    finally:
-        patterns.unpersist()
+def fit_together(patterns: DataFrame, fits: Sequence[Fit], max_iter: int = 100) -> dict[Fit, GlmFit]:
+    """Fit several models on one stored table of covariate patterns; every Newton step is one Spark job for all."""
+    responses = pricing_responses()
+    inputs = fit_inputs(patterns, fits)
+    if empty := sorted({f.model for f, (_, totals) in inputs.items() if not totals["patterns"]}):
+        raise ValueError(f"{', '.join(empty)} model: no training rows")
+    running = {f: newton(responses[f.model].family, terms, totals, max_iter) for f, (terms, totals) in inputs.items()}
+    asked = {f: next(steps) for f, steps in running.items()}
+    done: dict[Fit, GlmFit] = {}
+    while asked:
+        wanted = [(f, inputs[f][0], beta, responses[f.model].family.power) for f, beta in asked.items()]
+        asked = {}
+        for (fit, *_), found in zip(wanted, _evaluate(patterns, wanted), strict=True):
+            try:
+                asked[fit] = running[fit].send(found)
+            except StopIteration as end:
+                done[fit] = end.value
+    return {f: done[f] for f in fits}
 
 
 # -------------------------------------------------------------- fit outputs
@@ -562,17 +587,146 @@ PRICING_MODELS = (specs.FREQUENCY_MODEL, specs.SEVERITY_MODEL, specs.TWEEDIE_MOD
 def fit_pricing_models(
     points_with_split: DataFrame, max_iter: int = 100, models: tuple[str, ...] = PRICING_MODELS
 ) -> dict[str, GlmFit]:
-    """Pricing models over the same training rows, which are read once for all of them.
-
-    The fits are independent, so their Spark jobs are submitted from one
-    driver thread each and share the cluster instead of running one after another.
-    """
+    """Pricing models over the same training rows, which are read once for all of them."""
     responses = {name: r for name, r in pricing_responses().items() if name in models}
     # Stored once: every Newton step re-reads the compressed table, never the rows.
     patterns = materialize(covariate_patterns(training_rows(points_with_split), responses), "glm-patterns")
-    with ThreadPoolExecutor(max_workers=len(responses)) as pool:
-        futures = {name: pool.submit(fit_patterns, patterns, name, r.family, max_iter) for name, r in responses.items()}
-        return {name: f.result() for name, f in futures.items()}
+    return {fit.model: found for fit, found in fit_together(patterns, [Fit(name) for name in responses], max_iter).items()}
+
+
+# ---------------------------------------------------------- comparing fits
+
+
+def prediction_errors(rows: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
+    """``model, removed, fold, test_rows, mae, rmse`` of each fit over the rows of the fold that it has not seen.
+
+    Errors are weighted as in the hold-out report: by exposure, for severity by
+    claims over rows with losses. A fit without such rows has no row. All fits are
+    applied in one pass.
+    """
+    responses, wanted = pricing_responses(), list(fits)
+    kernel, places = _all_terms([fits[f].terms for f in wanted])
+    losses, claims = responses[specs.SEVERITY_MODEL].where, claim_count_weight()
+    measured = {
+        specs.FREQUENCY_MODEL: ("Frequency", F.col("Exposure")),
+        specs.SEVERITY_MODEL: ("AvgClaimAmount", F.when(losses, claims).otherwise(0.0)),
+        specs.TWEEDIE_MODEL: ("PurePremiumObserved", F.col("Exposure")),
+    }
+    used = {f.model for f in wanted}
+    columns = [c for m, (label, weight) in measured.items() if m in used for c in (F.col(label).alias(f"{m}_y"), weight.alias(f"{m}_w"))]
+
+    def add_up(batches):
+        sums = np.zeros((len(wanted), 4))
+        for pdf in batches:
+            x, fold = _design(pdf, kernel), pdf[FOLD].to_numpy()
+            for total, fit, at in zip(sums, wanted, places, strict=True):
+                own = fold == fit.held_out
+                y, w = (pdf[f"{fit.model}_{c}"].to_numpy(np.float64)[own] for c in "yw")
+                error = np.abs(y - np.exp(x[own][:, at] @ fits[fit].beta))
+                total += [np.count_nonzero(w), w.sum(), w @ error, w @ error**2]
+        yield pd.DataFrame({"fit": np.arange(len(wanted)), "n": sums[:, 0].astype(np.int64), "w": sums[:, 1], "e": sums[:, 2], "ee": sums[:, 3]})
+
+    tested = complete_inputs(rows).select(specs.LOG_DENSITY, FOLD, *level_codes(), *columns)
+    totals = tested.mapInPandas(add_up, "fit int, n long, w double, e double, ee double").groupBy("fit").agg(*(F.sum(c).alias(c) for c in ("n", "w", "e", "ee")))
+    label = lambda values, kind: F.get(F.array(*(F.lit(v).cast(kind) for v in values)), F.col("fit"))
+    return totals.where("n > 0").select(
+        label([specs.PERFORMANCE_LABELS[f.model][0] for f in wanted], "string").alias("model"),
+        label([f.removed for f in wanted], "string").alias("removed"),
+        label([f.held_out for f in wanted], "int").alias("fold"),
+        F.col("n").alias("test_rows"), (F.col("e") / F.col("w")).alias("mae"), F.sqrt(F.col("ee") / F.col("w")).alias("rmse"),
+    )
+
+
+def compare_fits(points_with_fold: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Fit on all folds but the one each fit holds out, and measure the errors there."""
+    rows = materialize(complete_inputs(points_with_fold), "fold-rows")
+    patterns = materialize(covariate_patterns(rows, pricing_responses(), FOLD), "glm-patterns")
+    return prediction_errors(rows, fit_together(patterns, fits))
+
+
+def factor_ablation(points_with_fold: DataFrame) -> DataFrame:
+    """Hold-out errors of each model with all predictors, and without each one in turn."""
+    predictors = (None, *specs.MODEL_FACTORS, specs.LOG_DENSITY)
+    return compare_fits(points_with_fold, [Fit(m, specs.TEST_FOLD, p) for m in PRICING_MODELS for p in predictors]).drop("fold", "test_rows")
+
+
+def cross_validation(points_with_fold: DataFrame) -> DataFrame:
+    """Hold-out errors of each model on each fold, fitted on the others."""
+    folds = range(1, specs.FOLDS + 1)
+    return compare_fits(points_with_fold, [Fit(m, fold) for m in PRICING_MODELS for fold in folds]).drop("removed")
+
+
+# ------------------------------------------------------------- likelihoods
+
+
+def log_bessel(z: np.ndarray) -> np.ndarray:
+    """ln I1(z), the modified Bessel function of order 1, for z > 0: its series below 50, its expansion above."""
+    out = np.empty_like(z)
+    small = z < 50
+    half, total = z[small] / 2, np.zeros(np.count_nonzero(small))
+    term = half.copy()
+    for k in range(1, 120):
+        total += term
+        term = term * half * half / (k * (k + 1))
+    out[small] = np.log(total)
+    x = 8 * z[~small]
+    out[~small] = z[~small] - np.log(2 * np.pi * z[~small]) / 2 + np.log1p(-3 / x - 15 / (2 * x**2) - 315 / (6 * x**3) - 14175 / (24 * x**4))
+    return out
+
+
+def log_density(family: Family, y: np.ndarray, mean: np.ndarray, dispersion: float) -> np.ndarray:
+    """ln f(y), with every constant, for the Poisson, Gamma and (power 1.5) Tweedie distributions."""
+    if family.power == 1.0:
+        values, at = np.unique(y, return_inverse=True)
+        return y * np.log(mean) - mean - np.array([math.lgamma(v + 1) for v in values])[at]
+    if family.power == 2.0:
+        shape = 1 / dispersion
+        return shape * np.log(shape * y / mean) - shape * y / mean - np.log(y) - math.lgamma(shape)
+    # A Poisson number of exponential amounts: the density of their sum has a Bessel function for its series.
+    number, amount = 2 * np.sqrt(mean) / dispersion, dispersion * np.sqrt(mean) / 2
+    out, some = -number, y > 0
+    root = np.sqrt(y[some])
+    out[some] += np.log(2 / (dispersion * root)) + log_bessel(4 * root / dispersion) - y[some] / amount[some]
+    return out
+
+
+def model_likelihoods(points_with_split: DataFrame, fits: dict[str, GlmFit]) -> DataFrame:
+    """``model, rows, log_likelihood, null_log_likelihood, pseudo_r_squared`` of fits over their training rows.
+
+    The null model has an intercept alone, with the offset and dispersion of the
+    fit. Where the weights do not exceed the terms there is no dispersion, and so no value.
+    """
+    responses = {m: r for m, r in pricing_responses().items() if m in fits}
+    families = {m: r.family for m, r in responses.items()}
+    kernel, places = _all_terms([fits[m].terms for m in families])
+    columns = []
+    for m, r in responses.items():
+        weight = F.lit(1.0) if r.weight is None else r.weight
+        used = F.lit(True) if r.where is None else r.where
+        offset = F.lit(1.0) if r.exposure_offset is None else F.col(r.exposure_offset)
+        columns += [F.col(r.label).alias(f"{m}_y"), F.when(used, weight).otherwise(0.0).alias(f"{m}_w"), offset.alias(f"{m}_e")]
+
+    def add_up(batches):
+        sums = np.zeros((len(families), 2))
+        for pdf in batches:
+            x = _design(pdf, kernel)
+            for total, (m, family), at in zip(sums, families.items(), places, strict=True):
+                y, w, e = (pdf[f"{m}_{c}"].to_numpy(np.float64) for c in "ywe")
+                used = np.flatnonzero(w)
+                if fits[m].dispersion and len(used):
+                    for i, mean in enumerate((np.exp(x[used][:, at] @ fits[m].beta), np.full(len(used), fits[m].null_mean))):
+                        total[i] += w[used] @ log_density(family, y[used], e[used] * mean, fits[m].dispersion)
+        yield pd.DataFrame({"model": list(families), "fitted": sums[:, 0], "null": sums[:, 1]})
+
+    rows = training_rows(points_with_split).select(specs.LOG_DENSITY, *level_codes(), *columns)
+    found = rows.mapInPandas(add_up, "model string, fitted double, null double").groupBy("model").agg(F.sum("fitted").alias("fitted"), F.sum("null").alias("null"))
+    out = []
+    for r in found.collect():  # a row for each model
+        fit = fits[r["model"]]
+        known = bool(fit.dispersion)
+        gain = 1 - math.exp(2 * (r["null"] - r["fitted"]) / fit.rows) if known else None
+        out.append((r["model"], fit.rows, r["fitted"] if known else None, r["null"] if known else None, gain))
+    return points_with_split.sparkSession.createDataFrame(out, "model string, rows long, log_likelihood double, null_log_likelihood double, pseudo_r_squared double")
 
 
 def models_frame(spark: SparkSession, fits: dict[str, GlmFit]) -> DataFrame:

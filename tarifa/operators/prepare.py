@@ -95,8 +95,8 @@ def model_measures(loss: str = "ClaimAmount", count: str = "ClaimCountFromSev")
     }
 
 
-def _with_model_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    return attach_totals(valid_exposure(policies), claim_totals(claims))
+def _with_model_totals(policies: DataFrame, claims: DataFrame, keyed: bool = False) -> DataFrame:
+    return attach_totals(valid_exposure(policies), claim_totals(claims), keyed)
 
 
 def model_points(policies: DataFrame, claims: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def model_points(policies: DataFrame, claims: DataFrame, observation: Observatio
     keyed = F.col("IDpol").isNotNull() & F.col("ClaimNb").isNotNull()
     if observation is not None:
         policies = policies.observe(observation, F.count_if(~keyed).alias(EXCLUDED_ROWS_METRIC))
-    joined = _with_model_totals(policies.filter(keyed), claims)
+    joined = _with_model_totals(policies.filter(keyed), claims, keyed=True)
     m = model_measures()
     return joined.select(*(m[c].alias(c) if c in m else F.col(c) for c in MODEL_POINT_COLUMNS))
 
@@ -228,7 +228,7 @@ def both_profiles(policies: DataFrame, claims: DataFrame) -> DataFrame:
     Used to reconcile the two preparations row by row in a single pass.
     """
     keyed = F.col("IDpol").isNotNull() & F.col("ClaimNb").isNotNull()
-    joined = attach_totals(valid_exposure(policies).filter(keyed), claim_totals_both(claims))
+    joined = attach_totals(valid_exposure(policies).filter(keyed), claim_totals_both(claims), keyed=True)
     m = model_measures()
     s = sql_measures()
     return joined.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.functions import keyed_digest
+from tarifa.operators.glm import FOLD
 from tarifa.operators.ranking import exact_rank
 
 
@@ -26,6 +27,13 @@ def train_test_split(points: DataFrame) -> DataFrame:
     return points.withColumn("is_train", is_train())
 
 
+def with_folds(points: DataFrame) -> DataFrame:
+    """Model points with their fold: c to f is fold 1, and so the test rows of the split; 0 to 3 is fold 2, and so on."""
+    digit = F.conv(F.substring(keyed_digest(specs.SPLIT_PREFIX, "IDpol"), 1, 1), 16, 10).cast("int")
+    width = 16 // specs.FOLDS
+    return points.withColumn(FOLD, F.floor((digit + width) % 16 / width).cast("int") + specs.TEST_FOLD)
+
+
 def sample_quotas(n: int, with_claims: int, without_claims: int) -> tuple[int, int]:
     """Rows to take from each stratum for a requested size ``n``.
 

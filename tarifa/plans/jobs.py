@@ -377,6 +377,12 @@ def fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(glm.fit_statistics_frame(spark, fits), "fit_statistics")
 
 
+def model_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full log-likelihood of each fitted model against that of an intercept alone."""
+    split = materialize(_split(spark, tables_dir), "split")
+    return glm.model_likelihoods(split, glm.fit_pricing_models(split))
+
+
 def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every model point with freshly fitted models; writes the scored table."""
     split = _split(spark, tables_dir)
@@ -385,6 +391,16 @@ def score_policies_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(scored.select("IDpol", "is_train", *scoring.PREDICTION_COLUMNS), "scored")
 
 
+def factor_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out errors of the pricing models without each of their predictors in turn."""
+    return glm.factor_ablation(sampling.with_folds(_points(spark, tables_dir)))
+
+
+def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out errors of the pricing models on four folds of the policies."""
+    return glm.cross_validation(sampling.with_folds(_points(spark, tables_dir)))
+
+
 def refit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far technical premiums would move if the models were fitted anew."""
     points, scenarios = _points(spark, tables_dir), _scenarios(spark, tables_dir)

@@ -224,6 +224,9 @@ SPLIT_PREFIX = "42:split:"
 SAMPLE_PREFIX = "42:sample:"
 # A key trains when its digest starts with 0-9 or a-b: 12 of 16 first digits.
 TRAIN_DIGEST_BELOW = "c"
+# Quarters of the policies by the same digest character; fold 1 holds the test rows of the split.
+FOLDS = 4
+TEST_FOLD = 1
 
 # Stratified sample: minimum count and share of policies with claims.
 SAMPLE_MIN_CLAIM_ROWS = 500

@@ -169,3 +169,66 @@ def test_left_out_policies_are_counted(spark, sf_small):
     jobs.model_points(spark, sf_small, left_out).write.format("noop").mode("overwrite").save()
     raw = jobs.read_policies(spark, sf_small)
     assert left_out.get[prepare.EXCLUDED_ROWS_METRIC] == raw.where("IDpol IS NULL OR ClaimNb IS NULL").count() > 0
+
+
+def weighted_errors(pdf, fit, model):
+    """Mean absolute and root mean squared error of a fit over rows, from its definition."""
+    label, weight = {
+        specs.FREQUENCY_MODEL: ("Frequency", pdf["Exposure"]), specs.TWEEDIE_MODEL: ("PurePremiumObserved", pdf["Exposure"]),
+        specs.SEVERITY_MODEL: ("AvgClaimAmount", np.maximum(pdf["ClaimNb"], 1.0) * ((pdf["ClaimAmount"] > 0) & (pdf["ClaimNb"] > 0))),
+    }[model]
+    e, w = pdf[label].to_numpy(float) - np.exp(row_design(pdf, fit.terms) @ fit.beta), weight.to_numpy(float)
+    return np.sum(w * abs(e)) / np.sum(w), np.sqrt(np.sum(w * e * e) / np.sum(w))
+
+
+def test_factor_ablation_matches_row_level_fits(split):
+    rows = {(r.model, r.removed): (r.mae, r.rmse) for r in glm.factor_ablation(sampling.with_folds(split)).collect()}
+    assert len(rows) == 24 and all(rmse >= mae for mae, rmse in rows.values())
+    train, test = glm.training_rows(split).toPandas(), glm.complete_inputs(split.filter("not is_train")).toPandas()
+    full = glm.fit_pricing_models(split)
+    for model in CASES:
+        assert rows[specs.PERFORMANCE_LABELS[model][0], None] == pytest.approx(weighted_errors(test, full[model], model), rel=1e-6)
+    # Without area: fitted anew on single rows.
+    terms = [t for t in full[specs.FREQUENCY_MODEL].terms if t[1] != "Area"]
+    both = row_design(train, terms), row_design(test, terms)
+    y, e = train["ClaimNb"].to_numpy(float), train["Exposure"].to_numpy(float)
+    mean = brute_force_fit(both[0], y, np.ones(len(y)), np.log(e), 1.0) / e
+    beta = np.linalg.lstsq(both[0], np.log(np.maximum(mean, 1e-12)), rcond=None)[0]
+    error = abs(test["Frequency"].to_numpy(float) - np.exp(both[1] @ beta)) * test["Exposure"].to_numpy(float)
+    assert rows[specs.PERFORMANCE_LABELS[specs.FREQUENCY_MODEL][0], "Area"][0] == pytest.approx(error.sum() / test["Exposure"].sum(), rel=1e-4)
+
+
+def test_first_fold_of_cross_validation_is_the_split(split):
+    folds = {(r.model, r.fold): r for r in glm.cross_validation(sampling.with_folds(split)).collect()}
+    full = glm.fit_pricing_models(split)
+    test = glm.complete_inputs(split.filter("not is_train")).toPandas()
+    for model in CASES:
+        row = folds[specs.PERFORMANCE_LABELS[model][0], 1]
+        assert (row.mae, row.rmse) == pytest.approx(weighted_errors(test, full[model], model), rel=1e-6)
+    frequency = [r.test_rows for r in folds.values() if r.model == specs.PERFORMANCE_LABELS[specs.FREQUENCY_MODEL][0]]
+    assert len(folds) == 12 and sum(frequency) == glm.complete_inputs(split).count()
+
+
+def test_densities_sum_to_one_and_have_their_mean():
+    for family, dispersion, mean in ((glm.GAMMA, 0.7, 3.0), (glm.TWEEDIE, 1.3, 2.0), (glm.TWEEDIE, 0.02, 2.0)):
+        edges = np.linspace(0, 60, 600_001)
+        y = (edges[1:] + edges[:-1]) / 2
+        density = np.exp(glm.log_density(family, y, np.full(len(y), mean), dispersion)) * (edges[1] - edges[0])
+        at_zero = np.exp(glm.log_density(family, np.zeros(1), np.full(1, mean), dispersion))[0] if family is glm.TWEEDIE else 0.0
+        assert density.sum() + at_zero == pytest.approx(1, rel=1e-3)
+        assert density @ y == pytest.approx(mean, rel=1e-3)
+        assert density @ (y - mean) ** 2 + at_zero * mean**2 == pytest.approx(dispersion * mean**family.power, rel=1e-2)
+
+
+def test_likelihoods_against_single_rows(split, fits):
+    rows = {r.model: r for r in glm.model_likelihoods(split, fits).collect()}
+    pdf = glm.training_rows(split).toPandas()
+    y, e = pdf["ClaimNb"].to_numpy(float), pdf["Exposure"].to_numpy(float)
+    factorials = np.log(np.array([1, 1, 2, 6, 24]))[y.astype(int)]
+    for mean, found in (
+        (np.exp(row_design(pdf, fits[specs.FREQUENCY_MODEL].terms) @ fits[specs.FREQUENCY_MODEL].beta) * e, rows[specs.FREQUENCY_MODEL].log_likelihood),
+        (y.sum() / e.sum() * e, rows[specs.FREQUENCY_MODEL].null_log_likelihood),
+    ):
+        assert found == pytest.approx(np.sum(y * np.log(mean) - mean - factorials), rel=1e-9)
+    for model, row in rows.items():
+        assert row.rows == fits[model].rows and row.log_likelihood >= row.null_log_likelihood and 0 <= row.pseudo_r_squared < 1
