@@ -338,7 +338,8 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
 
     named = kin.select(F.col("least").alias("_key_id"), F.col("text_hash").alias("_key_text"))
     docs = possibly_among(docs, F.xxhash64("text"), named.select("_key_text"))
-    wanted = docs.join(named, docs["doc_id"].cast("long").eqNullSafe(named["_key_id"]) & (F.xxhash64(docs["text"]) == named["_key_text"]), "left_semi")
+    # An inner join: a semi-join would be moved before the filter, with all texts. Each key is there once.
+    wanted = docs.join(named, docs["doc_id"].cast("long").eqNullSafe(named["_key_id"]) & (F.xxhash64(docs["text"]) == named["_key_text"]))
     found_in = wanted.select("text").mapInArrow(sets, "node long, shingles binary")
     return connected_components(found_in.join(compared_groups(kin), "node").groupBy("group", "pair").applyInArrow(link, "a long, b long"))
 

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 from tarifa.llm.pretokens import mix, powers
+from tarifa.llm.tokens import worker_encoder
 
 #: Bytes of text handled at once; it bounds the memory of a task. A longer text is handled alone.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -63,7 +64,11 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def words_of(texts: pa.Array) -> Iterator[Words]:
-    """The words of one slice of the texts after another; a null text has none."""
+    """The words of one slice of the texts after another; a null text has none.
+
+    A worker that has encoded texts before drops its tokenizer, whose tables are as large as several slices.
+    """
+    worker_encoder.cache_clear()
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
