@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import glm, monitoring, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
-from tarifa.session import file_version, is_folder, materialize, output_path
+from tarifa.session import file_versions, is_folder, list_names, materialize, new_version, output_path, put_in_force, version_in_force
 from tarifa.streaming import claims_stream
 from tarifa.sources import tables
 
@@ -325,9 +326,15 @@ def tariff_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one rating-factor table per variable and return all of them as read back."""
-    return runs.rating_factor_report(
-        spark, reports.rating_factors(_scored(spark, tables_dir)), _run_folder(spark, "rating_factors", tables_dir)
-    )
+    factors = reports.rating_factors(_scored(spark, tables_dir))
+    return _published(spark, "rating_factors", tables_dir, lambda out: runs.rating_factor_report(spark, factors, out))
+
+
+def dashboard_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the six dashboard reports and return their figures, read back, as one long table."""
+    scored = sampling.train_test_split(_scored(spark, tables_dir))
+    qa, scenarios = qa_report(spark, tables_dir), _scenarios(spark, tables_dir)
+    return _published(spark, "dashboard", tables_dir, lambda out: runs.dashboard_run(spark, scored, qa, scenarios, out))
 
 
 def qa_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,33 +423,47 @@ def refit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_folder(spark: SparkSession, run: str, source: str) -> str:
-    """Where a run over one source keeps its outputs; a rerun replaces them."""
+    """Where a run over one source keeps the versions of its outputs."""
     return output_path(spark, run, hashlib.md5(source.encode()).hexdigest()[:16])
 
 
+def _published(spark: SparkSession, run: str, tables_dir: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Write a new version of a run's outputs and put it in force once it is complete.
+
+    What earlier runs returned stays readable, and a run that stops halfway leaves the old version in force.
+    """
+    version = new_version(spark, _run_folder(spark, run, tables_dir))
+    result = write(version)
+    put_in_force(spark, version)
+    return result
+
+
+def published_folder(spark: SparkSession, run: str, tables_dir: str) -> str:
+    """The outputs in force of ``fit_and_price``, ``sql_preparation``, ``dashboard`` or another run over a source."""
+    return version_in_force(spark, _run_folder(spark, run, tables_dir))
+
+
 def fit_and_price_run(spark: SparkSession, tables_dir: str, sample_size: int | None = None) -> DataFrame:
     """Whole modelling run into the shared folder; returns the portfolio summary."""
-    return runs.fit_and_price_run(
-        spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir),
-        _run_folder(spark, "fit_and_price", tables_dir), sample_size=sample_size,
+    inputs = _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir)
+    return _published(
+        spark, "fit_and_price", tables_dir, lambda out: runs.fit_and_price_run(spark, *inputs, out, sample_size=sample_size)
     )
 
 
 def sql_model_point_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole SQL preparation run into the shared folder; returns the QA view."""
-    return runs.sql_model_point_run(
-        spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _run_folder(spark, "sql_preparation", tables_dir)
-    )
+    inputs = _policies(spark, tables_dir), _claims(spark, tables_dir)
+    return _published(spark, "sql_preparation", tables_dir, lambda out: runs.sql_model_point_run(spark, *inputs, out))
 
 
 def quote_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the reports with the given coefficients (no refit), then rate every quote."""
-    reports_dir = _run_folder(spark, "published_reports", tables_dir)
-    runs.fit_and_price_run(
-        spark, _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir),
-        reports_dir, coefficients=_coefficients(spark, tables_dir),
-    )
-    return runs.quote_run(spark, _quotes(spark, tables_dir), reports_dir, _run_folder(spark, "quotes", tables_dir))
+    inputs = _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir)
+    coefficients = _coefficients(spark, tables_dir)
+    _published(spark, "published_reports", tables_dir, lambda out: runs.fit_and_price_run(spark, *inputs, out, coefficients=coefficients))
+    reports_dir = published_folder(spark, "published_reports", tables_dir)
+    return _published(spark, "quotes", tables_dir, lambda out: runs.quote_run(spark, _quotes(spark, tables_dir), reports_dir, out))
 
 
 def _claim_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
@@ -454,12 +475,19 @@ def _claim_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]
 def _claim_state(spark: SparkSession, run: str, tables_dir: str) -> str:
     """Where a stream over the claim table keeps its progress.
 
-    A stream knows files by their paths, so a claim table that is one file starts
-    afresh once the file is replaced.
+    A stream adds what new files hold and never takes back what others held. So once
+    a file that it may have read is gone or replaced, it starts afresh in a new folder.
     """
-    _, file = _claim_files(spark, tables_dir)
-    version = f" {file_version(spark, tables.table_path(tables_dir, 'claims'))}" if file else ""
-    return _run_folder(spark, run, tables_dir + version)
+    present = file_versions(spark, tables.table_path(tables_dir, "claims"))
+    folder = _run_folder(spark, run, tables_dir)
+    starts = sorted(int(n.removeprefix("start=")) for n in list_names(spark, folder) if n.startswith("start="))
+    state = f"{folder}/start={starts[-1] if starts else 0}"
+    seen = {r[0] for r in spark.read.text(f"{state}/files").collect()} if starts else set()
+    if not seen <= present:
+        state, seen = f"{folder}/start={starts[-1] + 1}", set()
+    if present - seen:  # noted before they are read, so a run that stops halfway is no exception
+        spark.createDataFrame([(name,) for name in sorted(present - seen)], "value string").coalesce(1).write.mode("append").text(f"{state}/files")
+    return state
 
 
 def claim_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

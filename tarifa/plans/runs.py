@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -26,6 +26,10 @@ from tarifa.sources.tables import base_assumptions, check_scenarios
 
 # Independent report jobs are small; a few run at once to hide scheduling latency.
 PUBLISH_THREADS = 4
+#: What deciles and the lift table need of the scored policies.
+LIFT_COLUMNS = (
+    "IDpol", "Exposure", "ClaimNb", "ClaimAmount", "PredFrequency", "PredSeverity", "SelectedPurePremium", "TechnicalPremium_Base",
+)
 
 
 def publish(*writers: Callable[[], None]) -> None:
@@ -42,8 +46,7 @@ def _write_json_object(spark: SparkSession, obj: dict, path: str) -> None:
 def publish_rating_factors(factors: DataFrame, out_dir: str) -> None:
     """Replace the seven rating-factor reports, one per variable."""
     for variable in specs.RATING_VARIABLES:
-        path = sinks.path_in(out_dir, f"{sinks.FACTOR_REPORT_PREFIX}{variable}.csv")
-        sinks.write_csv_report(reports.rating_factor_table(factors, variable), path)
+        sinks.write_report(reports.rating_factor_table(factors, variable), out_dir, f"{sinks.FACTOR_REPORT_PREFIX}{variable}")
 
 
 def rating_factor_report(spark: SparkSession, factors: DataFrame, out_dir: str) -> DataFrame:
@@ -93,27 +96,42 @@ def fit_and_price_run(
     scored = scoring.score_with(split, scoring.coefficient_map(coefficients), base["load"])
     scored = sinks.write_table(scored, out("scored_policies"))
 
-    lift_rows = scored.select(
-        "IDpol", "Exposure", "ClaimNb", "ClaimAmount", "PredFrequency", "PredSeverity",
-        "SelectedPurePremium", "TechnicalPremium_Base",
-    )
+    lift_rows = scored.select(*LIFT_COLUMNS)
 
     def factor_reports() -> None:
         publish_rating_factors(sinks.write_table(reports.rating_factors(scored), out("rating_factors")), out_dir)
 
     publish(
-        lambda: sinks.write_csv_report(reports.model_performance(scored), out("model_performance.csv")),
-        lambda: sinks.write_csv_report(quality.qa_report(policies, claims, points), out("qa_report.csv")),
-        lambda: sinks.write_csv_report(reports.segment_indications(scored), out("segment_rate_indications.csv")),
-        lambda: sinks.write_csv_report(reports.lift_table(reports.risk_deciles(lift_rows)), out("lift_chart_data.csv")),
-        lambda: sinks.write_csv_report(reports.scenario_results(scored, scenarios), out("scenario_results.csv")),
-        lambda: sinks.write_json_summary(reports.portfolio_summary(scored), out("portfolio_summary.json")),
+        lambda: sinks.write_report(reports.model_performance(scored), out_dir, "model_performance"),
+        lambda: sinks.write_report(quality.qa_report(policies, claims, points), out_dir, "qa_report"),
+        lambda: sinks.write_report(reports.segment_indications(scored), out_dir, "segment_indications"),
+        lambda: sinks.write_report(reports.lift_table(reports.risk_deciles(lift_rows)), out_dir, "lift_table"),
+        lambda: sinks.write_report(reports.scenario_results(scored, scenarios), out_dir, "scenario_results"),
+        lambda: sinks.write_report(reports.portfolio_summary(scored), out_dir, "portfolio_summary"),
         factor_reports,
     )
     _write_json_object(spark, metrics, out("run_metrics.json"))
     return sinks.read_portfolio_summary(spark, out_dir)
 
 
+def dashboard_run(spark: SparkSession, scored: DataFrame, qa: DataFrame, scenarios: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the six reports that the dashboard shows; returns their figures as read back.
+
+    ``scored`` holds the scored policies with ``is_train``. They are stored once for all reports.
+    """
+    scored = materialize(scored, "scored")
+    tables = {
+        "portfolio_summary": reports.portfolio_summary(scored),
+        "model_performance": reports.model_performance(scored),
+        "segment_indications": reports.segment_indications(scored),
+        "lift_table": reports.lift_table(reports.risk_deciles(scored.select(*LIFT_COLUMNS))),
+        "scenario_results": reports.scenario_results(scored, scenarios),
+        "qa_report": qa,
+    }
+    publish(*(partial(sinks.write_report, table, out_dir, name) for name, table in tables.items()))
+    return sinks.dashboard_figures(spark, out_dir)
+
+
 def sql_model_point_run(spark: SparkSession, policies: DataFrame, claims: DataFrame, out_dir: str) -> DataFrame:
     """Publish raw tables, build sql-profile model points, declare views, export reports.
 

@@ -7,6 +7,7 @@ than once, are written under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +38,44 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_work_dir(spark).rstrip("/").rpartition("/")[0], "tarifa", *parts])
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def _hadoop(spark: SparkSession, path: str):
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, folder = _hadoop(spark, path)
+    return files.getFileStatus(folder).isDirectory()
+
+
+def file_versions(spark: SparkSession, path: str) -> set[str]:
+    """Name, modification time and length of a table's data files; other ones tell that a file was replaced."""
+    files, folder = _hadoop(spark, path)
+    found = [s for s in files.listStatus(folder) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    return {f"{s.getPath().getName()} {s.getModificationTime()} {s.getLen()}" for s in found}
+
+
+#: An empty file in the folder of a version that is complete.
+COMPLETE = "_COMPLETE"
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """A new folder for one run's outputs. It counts once ``put_in_force`` has marked it."""
+    return f"{folder}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def put_in_force(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete: from now on it is the one in force. Earlier ones stay as they are."""
+    files, _ = _hadoop(spark, version)
+    files.create(spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{COMPLETE}"), True).close()
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """The modification time and length of a file: other ones tell that it was replaced."""
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    status = file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file)
-    return f"{status.getModificationTime()}-{status.getLen()}"
+def version_in_force(spark: SparkSession, folder: str) -> str:
+    """The latest complete version of a run's outputs, in this session or a later one."""
+    for name in sorted(list_names(spark, folder), reverse=True):
+        if name.startswith("version=") and COMPLETE in list_names(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"no complete version in {folder}")
 
 
 def stage_path(spark: SparkSession, name: str) -> str:

@@ -9,8 +9,11 @@ one clean run.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarifa import specs
@@ -38,17 +41,54 @@ PORTFOLIO_SUMMARY_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
-# The reports quoting needs, by file name under a report folder.
-REQUIRED_REPORTS = (
-    *(f"{FACTOR_REPORT_PREFIX}{v}.csv" for v in specs.RATING_VARIABLES),
-    "model_performance.csv",
-    "segment_rate_indications.csv",
-    "qa_report.csv",
-    "scenario_results.csv",
-    "portfolio_summary.json",
+_EXPERIENCE = (
+    "policies long, exposure double, claim_count double, observed_frequency double, observed_pure_premium double, "
+    "predicted_frequency double, predicted_severity double, selected_pure_premium double, technical_premium_base double"
 )
 
 
+@dataclass(frozen=True)
+class Report:
+    """A published report: its file, its columns, which of them name a row, and a column of text beside the figures."""
+
+    file: str
+    columns: str
+    keys: tuple[str, ...] = ()
+    label: str | None = None
+
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromDDL(self.columns)
+
+
+#: Every report that is written, checked and read back, by name.
+REPORTS = {
+    "portfolio_summary": Report("portfolio_summary.json", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PORTFOLIO_SUMMARY_SCHEMA)),
+    "model_performance": Report("model_performance.csv", "model string, mae double, rmse double, target string", ("model",), "target"),
+    "segment_indications": Report(
+        "segment_rate_indications.csv", f"{', '.join(f'{k} string' for k in specs.SEGMENT_KEYS)}, {_EXPERIENCE}", tuple(specs.SEGMENT_KEYS)
+    ),
+    "lift_table": Report("lift_chart_data.csv", f"decile int, {_EXPERIENCE}", ("decile",)),
+    "scenario_results": Report(
+        "scenario_results.csv",
+        "scenario string, description string, expense_load double, target_loss_ratio double, profit_load double, loss_trend double, "
+        "portfolio_selected_pure_premium double, portfolio_technical_premium double", ("scenario",), "description",
+    ),
+    "qa_report": Report("qa_report.csv", "check string, value long, status string", ("check",), "status"),
+    **{
+        f"{FACTOR_REPORT_PREFIX}{v}": Report(
+            f"{FACTOR_REPORT_PREFIX}{v}.csv", f"variable string, {v} string, {', '.join(f'{n} {t.simpleString()}' for n, t in RATING_FACTOR_SCHEMA_FIELDS)}", (v,), "variable"
+        )
+        for v in specs.RATING_VARIABLES
+    },
+}
+
+# The reports quoting needs, by file name under a report folder.
+REQUIRED_REPORTS = tuple(r.file for name, r in REPORTS.items() if name != "lift_table")
+#: The reports that a dashboard shows.
+DASHBOARD = ("portfolio_summary", "model_performance", "segment_indications", "lift_table", "scenario_results", "qa_report")
+
+
 CSV_AS_IS = {
     "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
@@ -107,21 +147,47 @@ def check_reports(spark: SparkSession, folder: str, required: tuple[str, ...] =
         raise MissingReportsError(f"missing published report(s) in {folder}: {', '.join(missing)}")
 
 
+def write_report(df: DataFrame, folder: str, name: str) -> None:
+    """Replace the report ``name``; its columns are those that ``read_report`` gives back."""
+    report = REPORTS[name]
+    columns = df.select(*(F.col(f.name).cast(f.dataType) for f in report.schema))
+    (write_json_summary if report.file.endswith(".json") else write_csv_report)(columns, path_in(folder, report.file))
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A report as it was published, with its types; empty text and null stay apart."""
+    report = REPORTS[name]
+    path = path_in(folder, report.file)
+    if report.file.endswith(".json"):
+        return spark.read.schema(report.schema).json(path)
+    return spark.read.options(**READ_AS_IS).schema(report.schema).csv(path)
+
+
+def figures(published: DataFrame, name: str) -> DataFrame:
+    """A report as one row per figure: ``report, key_1, key_2, key_3, label, measure, value``."""
+    report = REPORTS[name]
+    text = lambda c: F.lit(None).cast("string") if c is None else F.col(c).cast("string")
+    keys = [text(k) for k in (*report.keys, None, None, None)[:3]]
+    measures = [f.name for f in report.schema if f.name not in report.keys and f.dataType != T.StringType()]
+    each = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+    return published.select(
+        F.lit(name).alias("report"), *(k.alias(f"key_{i}") for i, k in enumerate(keys, 1)), text(report.label).alias("label"), F.inline(each)
+    )
+
+
+def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """All figures of the published dashboard reports; fails naming every missing report."""
+    check_reports(spark, folder, tuple(REPORTS[name].file for name in DASHBOARD))
+    return reduce(DataFrame.unionByName, (figures(read_report(spark, folder, name), name) for name in DASHBOARD))
+
+
 def rating_factor_schema(variable: str) -> T.StructType:
-    return T.StructType([
-        T.StructField("variable", T.StringType()),
-        T.StructField(variable, T.StringType()),
-        *(T.StructField(n, t) for n, t in RATING_FACTOR_SCHEMA_FIELDS),
-    ])
+    return REPORTS[f"{FACTOR_REPORT_PREFIX}{variable}"].schema
 
 
 def read_rating_factors(spark: SparkSession, folder: str, variable: str) -> DataFrame:
-    return (
-        spark.read.options(**READ_AS_IS)
-        .schema(rating_factor_schema(variable))
-        .csv(path_in(folder, f"{FACTOR_REPORT_PREFIX}{variable}.csv"))
-    )
+    return read_report(spark, folder, f"{FACTOR_REPORT_PREFIX}{variable}")
 
 
 def read_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(PORTFOLIO_SUMMARY_SCHEMA).json(path_in(folder, "portfolio_summary.json"))
+    return read_report(spark, folder, "portfolio_summary")

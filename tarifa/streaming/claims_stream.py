@@ -69,6 +69,11 @@ def _batch_writer(updates_dir: str):
     return write
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps the totals of all policies on the executors' disks, not in their memory.
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(updates: DataFrame, state_dir: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start an update-mode query whose batches land under ``state_dir``/updates."""
     writer = (
@@ -80,7 +85,13 @@ def start(updates: DataFrame, state_dir: str, available_now: bool = True, name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = updates.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKS_DB)  # a query keeps the setting with which it starts
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:

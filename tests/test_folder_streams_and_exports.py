@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tarifa.plans import jobs
-from tarifa.sources.reports import READ_AS_IS, write_csv_report
+from tarifa.sources.reports import READ_AS_IS, REPORTS, MissingReportsError, dashboard_figures, read_report, write_csv_report, write_report
 
 
 def test_stream_reads_every_part_file_once(spark, tmp_path):
@@ -38,3 +39,41 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     write_csv_report(spark.createDataFrame(rows, "n int, area string"), str(tmp_path / "areas.csv"))
     back = spark.read.options(**READ_AS_IS).schema("n int, area string").csv(str(tmp_path / "areas.csv"))
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_stream_starts_afresh_when_a_folder_is_rewritten(spark, tmp_path):
+    path = str(tmp_path / "claims.parquet")
+    claims = spark.createDataFrame([(1, 10.0), (2, 5.0)], "IDpol long, ClaimAmount double")
+    totals = lambda: {r.IDpol: (r.ClaimCountFromSev, r.ClaimAmount) for r in jobs.claim_totals_stream(spark, str(tmp_path)).collect()}
+    for _ in range(2):
+        claims.write.mode("overwrite").parquet(path)
+        assert totals() == totals() == {1: (1, 10.0), 2: (1, 5.0)}
+
+
+def test_every_report_comes_back_unchanged(spark, tmp_path):
+    # Made-up values: blanks at the ends, quotes, a line break, empty and null.
+    texts = ["Base ", "", None, 'a "b", ç', "x\ny"]
+    for name, report in REPORTS.items():
+        value = {"string": lambda i: texts[i], "bigint": lambda i: i * 10**12, "int": lambda i: i, "double": lambda i: None if i == 2 else i / 7 - 1e-9}
+        rows = [tuple(value[f.dataType.simpleString()](i) for f in report.schema) for i in range(1 if report.file.endswith("json") else 5)]
+        write_report(spark.createDataFrame(rows, report.schema), str(tmp_path), name)
+        back = read_report(spark.newSession(), str(tmp_path), name)
+        assert back.schema == report.schema and sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str), name
+
+
+def test_earlier_versions_stay_and_half_ones_do_not_count(spark, sf_small):
+    first = jobs.dashboard_run(spark, sf_small)
+    old = jobs.published_folder(spark, "dashboard", sf_small)
+    second = jobs.dashboard_run(spark, sf_small)
+    with pytest.raises(ZeroDivisionError):
+        jobs._published(spark, "dashboard", sf_small, lambda out: 1 / 0)
+    new = jobs.published_folder(spark, "dashboard", sf_small)
+    assert old < new and sorted(second.collect(), key=str) == sorted(dashboard_figures(spark, new).collect(), key=str)
+    figures = lambda table: {r[:6]: -1.0 if r.value is None else r.value for r in table.collect()}
+    assert figures(first) == pytest.approx(figures(second), rel=1e-9)
+    rows = {(r.report, r.key_1, r.measure): r for r in first.collect()}
+    assert rows["lift_table", "10", "policies"].value > 0 and rows["scenario_results", "Base ", "expense_load"].label is not None
+    summary = jobs.portfolio_summary(spark, sf_small).first()
+    assert rows["portfolio_summary", None, "rows_modelled"].value == summary.rows_modelled
+    with pytest.raises(MissingReportsError, match="lift_chart_data.csv.*qa_report.csv"):
+        dashboard_figures(spark, old + "/none")
