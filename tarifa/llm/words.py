@@ -66,9 +66,11 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def words_of(texts: pa.Array) -> Iterator[Words]:
     """The words of one slice of the texts after another; a null text has none.
 
-    A worker that has encoded texts before drops its tokenizer, whose tables are as large as several slices.
+    A worker that has encoded texts before drops its tokenizer, whose tables are as large as several slices,
+    and gives back the memory that Arrow keeps of earlier batches.
     """
     worker_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
