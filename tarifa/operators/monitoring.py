@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifa import specs
@@ -121,3 +121,59 @@ def qa_findings(policies: DataFrame, claims: DataFrame, points_sql: DataFrame) -
     return found.select(
         "check_name", "IDpol", "affected_rows", F.when(failed, F.lit("fail")).otherwise(F.lit("warn")).alias("status")
     )
+
+
+SCANNED = ("DrivAgeBand", "VehAgeBand", "BonusMalusBand", "Area", "VehGas", "VehPowerBand", "DensityBand", "VehBrand", "Region")
+
+
+def interaction_scan(scored: DataFrame) -> DataFrame:
+    """Actual against expected claims for every pair of levels of two rating variables.
+
+    ``interaction`` is the pair's ratio of actual to expected claims, relative to what
+    the ratios of its two levels and the portfolio suggest. Far from 1 it shows an
+    effect that neither factor has alone. A null level is a level of its own.
+    """
+    variables = list(SCANNED)
+    sums = {"policies": F.count(F.lit(1)), "exposure": F.sum("Exposure"), "claim_count": F.sum("ClaimNb"), "expected_claims": F.sum(F.col("PredFrequency") * F.col("Exposure"))}
+    # The portfolio is added up once by all variables; the pairs are formed from that smaller table.
+    profiles = scored.where(F.col("PredFrequency").isNotNull()).groupBy(*variables).agg(*(v.alias(k) for k, v in sums.items()))
+    levels = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(v).alias("variable"), F.col(v).alias("level")) for i, v in enumerate(variables)))
+    pairs = F.flatten(F.transform(levels, lambda a: F.transform(F.filter(levels, lambda b: b["i"] > a["i"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    each = profiles.select(F.explode(pairs).alias("pair"), *sums).select(
+        F.col("pair.a.variable").alias("variable_1"), F.col("pair.a.level").alias("level_1"), F.col("pair.b.variable").alias("variable_2"), F.col("pair.b.level").alias("level_2"), *sums
+    )
+    cells = each.groupBy("variable_1", "level_1", "variable_2", "level_2").agg(*(F.sum(c).alias(c) for c in sums))
+    pair = ("variable_1", "variable_2")
+    actual = lambda *keys: ratio(F.sum("claim_count").over(Window.partitionBy(*keys)), F.sum("expected_claims").over(Window.partitionBy(*keys)))
+    return cells.select(
+        "variable_1", "level_1", "variable_2", "level_2", *sums,
+        ratio(ratio("claim_count", "expected_claims") * actual(*pair), actual(*pair, "level_1") * actual(*pair, "level_2")).alias("interaction"),
+    )
+
+
+def loss_reconciliation(policies: DataFrame, claims: DataFrame, points: DataFrame) -> DataFrame:
+    """Claim money from the raw claims to the modelled total: what each step adds or removes, and the rows it affects.
+
+    ``points`` holds ``IDpol`` and the capped ``ClaimAmount`` of all model points.
+    """
+    cap = F.lit(specs.LOSS_CAP)
+    of_claims = claims.groupBy("IDpol").agg(F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("ClaimAmount"), F.lit(0.0)).alias("loss"))
+    known = policies.where(F.col("IDpol").isNotNull()).groupBy("IDpol").agg(F.lit(True).alias("known"))
+    of_points = points.groupBy("IDpol").agg(F.count(F.lit(1)).alias("points"), F.sum("ClaimAmount").alias("modelled"))
+    keys = of_claims.join(known, "IDpol", "left").join(of_points, "IDpol", "full")
+    n, loss, k = (F.coalesce(c, F.lit(0)) for c in ("claims", "loss", "points"))
+    no_policy, left_out = F.col("known").isNull() & (k == 0), F.col("known").isNotNull() & (k == 0)
+    count = lambda where, value: F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("long")
+    money = lambda where, value: F.coalesce(F.sum(F.when(where, value)), F.lit(0.0)).cast("double")
+    every = F.lit(True)
+    steps = {
+        "claims_raw": (count(every, n), money(every, loss)),
+        "no_policy": (count(no_policy, n), money(no_policy, -loss)),
+        "policy_left_out": (count(left_out, n), money(left_out, -loss)),
+        "repeated_policy": (count(k > 1, k - 1), money(k > 1, loss * (k - 1))),
+        "floor_at_zero": (count((loss < 0) & (k > 0), k), money((loss < 0) & (k > 0), -loss * k)),
+        "cap_at_200000": (count((loss > cap) & (k > 0), k), money((loss > cap) & (k > 0), (cap - loss) * k)),
+        "model_points": (count(every, k), money(every, F.coalesce("modelled", F.lit(0.0)))),
+    }
+    one = keys.agg(*(F.struct(rows.alias("affected_rows"), amount.alias("amount")).alias(step) for step, (rows, amount) in steps.items()))
+    return one.select(F.inline(F.array(*(F.struct(F.lit(s).alias("step"), F.col(s)["affected_rows"].alias("affected_rows"), F.col(s)["amount"].alias("amount")) for s in steps))))

@@ -1,8 +1,8 @@
 """Batch quoting: relativities, trend and loads per quote, and rate adequacy.
 
 The factor table has one row per level of seven variables with fixed
-domains, so it is small by construction; it is read once (its size checked)
-and turned into lookup expressions. Rating a million quotes is then a single
+domains; only rows of these levels are read, once, and turned into lookup
+expressions. Rating a million quotes is then a single
 projection over the quote table, with no join and no shuffle.
 """
 

@@ -384,9 +384,9 @@ def lift_table(with_deciles: DataFrame) -> DataFrame:
 
 
 def scenario_results(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Portfolio technical premium under every scenario (scenarios are a bounded table)."""
+    """Portfolio technical premium under every scenario; the portfolio's one row goes to the scenarios."""
     base = portfolio_weighted_premium(scored)
-    return F.broadcast(scenarios).crossJoin(base).select(
+    return scenarios.crossJoin(F.broadcast(base)).select(
         "scenario",
         "description",
         "expense_load",
@@ -399,8 +399,11 @@ def scenario_results(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def segment_scenario_premiums(indications: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Every segment's technical premium under every scenario."""
-    return indications.crossJoin(F.broadcast(scenarios.select("scenario", "load"))).select(
+    """Every segment's technical premium under every scenario.
+
+    The segments go to the scenarios: their number is bounded by the levels of three factors.
+    """
+    return scenarios.select("scenario", "load").crossJoin(F.broadcast(indications)).select(
         *specs.SEGMENT_KEYS,
         "scenario",
         "exposure",

@@ -1,7 +1,7 @@
 """Scoring model points with published log-link coefficients.
 
-A fitted model is a small coefficient table. It is read once on the driver
-(its size is checked) and turned into a column expression, so scoring every
+A fitted model is a small coefficient table. Its known terms and levels are read
+once on the driver and turned into a column expression, so scoring every
 policy is a projection inside whole-stage code generation: no join, no
 shuffle, no Python in the tasks.
 """

@@ -343,6 +343,16 @@ def qa_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.qa_findings(p, c, prepare.model_points_sql(p, c))
 
 
+def interaction_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against expected claims for every pair of rating levels."""
+    return monitoring.interaction_scan(_scored(spark, tables_dir))
+
+
+def loss_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim money from the raw claims to the modelled total, step by step."""
+    return monitoring.loss_reconciliation(_policies(spark, tables_dir), _claims(spark, tables_dir), _points(spark, tables_dir))
+
+
 # -------------------------------------------------------------------- models
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tarifa import specs
+from tarifa.operators import monitoring
 from tarifa.plans import jobs
 from tests.conftest import data_root
 
@@ -81,3 +82,32 @@ def test_refit_impact_matches_scoring_twice(spark, sf_small):
         "Consider increase" if x > 1.05 else "Consider decrease" if x < 0.95 else "Near adequate" for x in impact["premium_ratio"]
     ]
     assert list(impact["recommendation"]) == expected
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_losses_add_up_and_match_plain_rows(spark, size):
+    folder = os.path.join(data_root(), size)
+    rows = {r.step: r for r in jobs.loss_reconciliation(spark, folder).collect()}
+    points, claims = jobs.model_points(spark, folder).toPandas(), jobs.read_claims(spark, folder).toPandas()
+    policies = jobs.read_policies(spark, folder).toPandas()
+    assert sum(r.amount for s, r in rows.items() if s != "model_points") == pytest.approx(rows["model_points"].amount, rel=1e-9)
+    assert rows["model_points"].amount == pytest.approx(points["ClaimAmount"].sum()) and rows["model_points"].affected_rows == len(points)
+    assert rows["claims_raw"].affected_rows == len(claims)
+    orphans = claims[~claims["IDpol"].isin(policies["IDpol"].dropna())]
+    assert (rows["no_policy"].affected_rows, rows["no_policy"].amount) == (len(orphans), pytest.approx(-orphans["ClaimAmount"].sum()))
+    assert rows["repeated_policy"].affected_rows == len(points) - points["IDpol"].nunique()
+
+
+def test_interactions_of_hand_worked_rows(spark):
+    # Made-up portfolio: only A with Diesel has more claims than expected.
+    rows = [("A", "Diesel", 4.0), ("A", None, 1.0), ("B", "Diesel", 1.0), ("B", None, 1.0), ("B", None, 1.0)]
+    other = [v for v in monitoring.SCANNED if v not in ("Area", "VehGas")]
+    table = spark.createDataFrame(rows, "Area string, VehGas string, ClaimNb double").selectExpr(
+        "*", "1.0D as Exposure", "1.0D as PredFrequency", *(f"'x' as {v}" for v in other)
+    )
+    found = {(r.variable_1, r.level_1, r.variable_2, r.level_2): r for r in monitoring.interaction_scan(table).collect()}
+    assert len({k[::2] for k in found}) == 36
+    r = found["Area", "A", "VehGas", "Diesel"]
+    assert (r.policies, r.claim_count, r.expected_claims) == (1, 4.0, 1.0)
+    assert r.interaction == pytest.approx(4 * (8 / 5) / (2.5 * 2.5))
+    assert found["Area", "B", "VehGas", None].interaction == pytest.approx(1 * (8 / 5) / (1 * 1))
