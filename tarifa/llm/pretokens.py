@@ -13,6 +13,7 @@ tables do not know.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -32,6 +33,13 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
+def give_back_memory() -> None:
+    """Return to the system what Arrow and the C library keep of earlier batches; workers live through many tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
     """The kind of every code point: letter, number, sign, white space or unassigned."""
@@ -250,6 +258,7 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array, with_ids: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
         """(first row, tokens by text, joined ids) of one slice of the texts after another; a null text is empty."""
+        give_back_memory()
         texts = texts.fill_null("").cast(pa.large_string())
         sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         direct = np.full(len(texts), not self.by_pretoken)

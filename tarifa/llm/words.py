@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tarifa.llm.pretokens import mix, powers
+from tarifa.llm.pretokens import give_back_memory, mix, powers
 from tarifa.llm.tokens import worker_encoder
 
 #: Bytes of text handled at once; it bounds the memory of a task. A longer text is handled alone.
@@ -67,10 +67,10 @@ def words_of(texts: pa.Array) -> Iterator[Words]:
     """The words of one slice of the texts after another; a null text has none.
 
     A worker that has encoded texts before drops its tokenizer, whose tables are as large as several slices,
-    and gives back the memory that Arrow keeps of earlier batches.
+    and gives back the memory of earlier batches.
     """
     worker_encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
