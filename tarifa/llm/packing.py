@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarifa.llm.pretokens import give_back_memory
 from tarifa.llm.tokens import share_tokenizer, worker_encoder
 from tarifa.session import materialize
 
@@ -164,6 +165,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
             yield from _rows(rest, next_id + len(closed))
 
     def pack_rest(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        # Nothing is encoded any more: the worker's tokenizer would take memory beside the writers of the result.
+        worker_encoder.cache_clear()
+        give_back_memory()
         group = key[0].as_py()
         closed, _ = _close(pieces.sort_by("place"), size, -(group + 1) << 32)
         return closed.select(PIECES.names[:-1])
