@@ -5,14 +5,17 @@ exact rank here stores its input, range-partitions the rows on the sort key
 (Spark samples the split points), numbers rows inside each sorted partition,
 stores that numbered table once in the shared folder, and adds the running
 count of all earlier partitions, taken from a table with one row per
-partition. Every task holds
-only its own range, and a hot value is split across partitions because the
-final tie-breaker is unique.
+partition. Every task holds only its own range, and a hot value is split across
+partitions because the final tie-breaker is unique. Bins need even less: only
+rows near a cut between two bins are ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,10 @@ from tarifa.session import default_partitions, materialize
 
 # Target rows per range partition of the exact rank.
 ROWS_PER_RANGE = 2_000_000
+#: Rows this close to a cut between bins, as a share of all rows, are ranked exactly; others need no rank.
+CUT_MARGIN = 1e-3
+#: The quantile sketch errs by at most a tenth of that margin.
+SKETCH_ACCURACY = 10_000
 
 _PID = "_rank_pid"
 _IDX = "_rank_idx"
@@ -104,3 +111,33 @@ def decile_of_rank(rank_col: str, n_col: str, bins: int = 10) -> Column:
         f"CAST(CASE WHEN `{n_col}` <= 1 THEN 1 "
         f"ELSE greatest(1, ({bins} * (`{rank_col}` - 1) + `{n_col}` - 2) div (`{n_col}` - 1)) END AS INT)"
     )
+
+
+def exact_bins(df: DataFrame, order: Sequence[str], bins: int, bin_col: str) -> DataFrame:
+    """Rows whose first ``order`` column is set, with their bin (1 to ``bins``) by exact rank.
+
+    Bins are those of ``decile_of_rank``. Only rows near a cut are sorted: a
+    quantile sketch gives for each cut a range of values that holds it, and a
+    row outside all ranges is placed by comparing its value with them. Rows
+    inside are ranked among themselves, after the counted rows below them.
+    """
+    value = F.col(order[0])
+    rows = materialize(df, "bin-input").filter(value.isNotNull())
+    n = rows.agg(F.count(value)).first()[0]
+    if not n:
+        return rows.withColumn(bin_col, F.lit(1))
+    cuts = [(0.5 + d * (n - 1) // bins) / n for d in range(1, bins)]
+    edges = [min(1.0, max(0.0, q + side)) for side in (-CUT_MARGIN, CUT_MARGIN) for q in cuts]
+    found = rows.agg(F.percentile_approx(value, edges, SKETCH_ACCURACY)).first()[0]
+    lows, highs = found[: len(cuts)], found[len(cuts) :]
+    passed = reduce(add, ((value > F.lit(high)).cast("int") for high in highs))
+    near = reduce(or_, (value.between(F.lit(low), F.lit(high)) for low, high in zip(lows, highs, strict=True)))
+    far = rows.filter(~near).withColumn(bin_col, passed + F.lit(1))
+    counts = {r[bin_col]: r["count"] for r in far.groupBy(bin_col).count().collect()}
+    below = F.array(*(F.lit(c).cast("long") for c in accumulate(counts.get(b, 0) for b in range(1, bins + 1))))
+    ranked = (
+        exact_rank(rows.filter(near), order, rank_col="_rank")
+        .withColumn("_rank", F.col("_rank") + F.element_at(below, passed + F.lit(1)))
+        .withColumn("_n", F.lit(n))
+    )
+    return far.unionByName(ranked.withColumn(bin_col, decile_of_rank("_rank", "_n", bins)).drop("_rank", "_n"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.functions import apply_load, ratio, weighted_mean
-from tarifa.operators.ranking import decile_of_rank, exact_rank
+from tarifa.operators.ranking import exact_bins
 from tarifa.session import materialize
 
 SUMMARY_MEASURES = (
@@ -308,13 +308,9 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
     """Scored rows with a premium, plus their exact decile by premium rank.
 
     Rank ties break by IDpol, Exposure, ClaimNb and ClaimAmount; bins hold
-    near-equal policy counts. Uses the distributed exact rank, not a
-    single-task window.
+    near-equal policy counts. Only policies near a cut between deciles are sorted.
     """
-    ranked = exact_rank(
-        scored, DECILE_ORDER, rank_col="_r", count_col="_n", where=F.col("SelectedPurePremium").isNotNull()
-    )
-    return ranked.withColumn("decile", decile_of_rank("_r", "_n", specs.DECILES)).drop("_r", "_n")
+    return exact_bins(scored, DECILE_ORDER, specs.DECILES, "decile")
 
 
 def risk_deciles_approx(scored: DataFrame, rank_error: float = specs.APPROX_DECILE_RANK_ERROR) -> DataFrame:

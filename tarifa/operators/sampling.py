@@ -15,6 +15,9 @@ from tarifa.functions import keyed_digest
 from tarifa.operators.glm import FOLD
 from tarifa.operators.ranking import exact_rank
 
+#: Hexadecimal digits of the sample digest by which rows are counted: at most 4,096 counts for each stratum.
+COUNTED_DIGITS = 3
+
 
 def is_train():
     """True for keys whose split digest starts with 0-9 or a-b (12 of 16)."""
@@ -48,25 +51,36 @@ def sample_quotas(n: int, with_claims: int, without_claims: int) -> tuple[int, i
 def stratified_sample(points: DataFrame, n: int) -> DataFrame:
     """Sample model points to about ``n`` rows, keeping a minimum share with claims.
 
-    Returns every row when ``n`` reaches the row count. Each stratum is ranked
-    by the sample digest with a distributed exact rank and cut at its quota, so
-    no task or driver ever holds a whole stratum. Below 500 the result can
-    exceed ``n``, since the claim stratum keeps its minimum.
+    Returns every row when ``n`` reaches the row count. Rows are counted by
+    stratum and first digits of their sample digest. These counts tell which
+    digits are taken whole and where each stratum's quota runs out; only the
+    rows with those last digits are ranked. Below 500 the result can exceed
+    ``n``, since the claim stratum keeps its minimum.
     """
-    counts = points.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("ClaimNb") > F.lit(0.0)).alias("with_claims"),
-        F.count_if(F.col("ClaimNb") == F.lit(0.0)).alias("without_claims"),
-    ).first()
-    if n >= counts["total"]:
+    claims = F.col("ClaimNb")
+    stratum = F.when(claims > F.lit(0.0), F.lit(1)).when(claims == F.lit(0.0), F.lit(0))
+    digest = F.coalesce(keyed_digest(specs.SAMPLE_PREFIX, "IDpol"), F.lit(""))
+    digits = F.substring(digest, 1, COUNTED_DIGITS)
+    counts: dict[int | None, dict[str, int]] = {1: {}, 0: {}, None: {}}
+    for row in points.groupBy(stratum.alias("stratum"), digits.alias("digits")).count().collect():
+        counts[row["stratum"]][row["digits"]] = row["count"]
+    sizes = {s: sum(c.values()) for s, c in counts.items()}
+    if n >= sum(sizes.values()):
         return points
-    c, z = sample_quotas(n, counts["with_claims"], counts["without_claims"])
-    stratum = F.when(F.col("ClaimNb") > F.lit(0.0), F.lit(1)).when(F.col("ClaimNb") == F.lit(0.0), F.lit(0))
-    staged = (
-        points.withColumn("_stratum", stratum)
-        .filter(F.col("_stratum").isNotNull())
-        .withColumn("_digest", keyed_digest(specs.SAMPLE_PREFIX, "IDpol"))
-    )
-    ranked = exact_rank(staged, ["_digest", "IDpol"], group="_stratum", rank_col="_rank")
-    quota = F.when(F.col("_stratum") == F.lit(1), F.lit(c)).otherwise(F.lit(z))
-    return ranked.filter(F.col("_rank") <= quota).select(*points.columns)
+    whole, last, quota = F.lit(False), F.lit(False), F.lit(0)
+    for s, left in zip((1, 0), sample_quotas(n, sizes[1], sizes[0]), strict=True):
+        end = None
+        for end in sorted(counts[s]):
+            if counts[s][end] > left:
+                break
+            left -= counts[s][end]
+        else:
+            whole = whole | (stratum == F.lit(s))
+            continue
+        whole = whole | ((stratum == F.lit(s)) & (digits < F.lit(end)))
+        if left:
+            last = last | ((stratum == F.lit(s)) & (digits == F.lit(end)))
+            quota = F.when(F.col("_stratum") == F.lit(s), F.lit(left)).otherwise(quota)
+    at_cut = points.filter(last).withColumn("_stratum", stratum).withColumn("_digest", digest)
+    ranked = exact_rank(at_cut, ["_digest", "IDpol"], group="_stratum", rank_col="_rank")
+    return points.filter(whole).unionByName(ranked.filter(F.col("_rank") <= quota).select(*points.columns))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,15 @@ from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import glm, monitoring, prepare, quality, rating, reports, sampling, scoring
 from tarifa.plans import runs
-from tarifa.session import file_versions, is_folder, list_names, materialize, new_version, output_path, put_in_force, version_in_force
+from tarifa.session import (
+    complete_versions, file_versions, is_folder, list_names, materialize, new_version, output_path, put_in_force, version_in_force,
+)
 from tarifa.streaming import claims_stream
 from tarifa.sources import tables
 
 # Default sample size of the stratified sample job: a typical modelling workload.
 DEFAULT_SAMPLE_SIZE = 100_000
+Written = TypeVar("Written")
 
 
 def _policies(spark: SparkSession, d: str) -> DataFrame:
@@ -437,7 +442,7 @@ def _run_folder(spark: SparkSession, run: str, source: str) -> str:
     return output_path(spark, run, hashlib.md5(source.encode()).hexdigest()[:16])
 
 
-def _published(spark: SparkSession, run: str, tables_dir: str, write: Callable[[str], DataFrame]) -> DataFrame:
+def _published(spark: SparkSession, run: str, tables_dir: str, write: Callable[[str], Written]) -> Written:
     """Write a new version of a run's outputs and put it in force once it is complete.
 
     What earlier runs returned stays readable, and a run that stops halfway leaves the old version in force.
@@ -453,6 +458,11 @@ def published_folder(spark: SparkSession, run: str, tables_dir: str) -> str:
     return version_in_force(spark, _run_folder(spark, run, tables_dir))
 
 
+def published_versions(spark: SparkSession, run: str, tables_dir: str) -> list[str]:
+    """All complete versions of a run's outputs over a source, latest first."""
+    return complete_versions(spark, _run_folder(spark, run, tables_dir))
+
+
 def fit_and_price_run(spark: SparkSession, tables_dir: str, sample_size: int | None = None) -> DataFrame:
     """Whole modelling run into the shared folder; returns the portfolio summary."""
     inputs = _policies(spark, tables_dir), _claims(spark, tables_dir), _scenarios(spark, tables_dir)
@@ -476,6 +486,19 @@ def quote_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, "quotes", tables_dir, lambda out: runs.quote_run(spark, _quotes(spark, tables_dir), reports_dir, out))
 
 
+def refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the models, publish the new tariff after the one in force, and show how each quote's premium moves.
+
+    Both tariffs are versions of the run ``tariff``; ``published_versions`` lists them in any later session.
+    """
+    scenarios, split = _scenarios(spark, tables_dir), materialize(_split(spark, tables_dir), "split")
+    published, refreshed = (
+        _published(spark, "tariff", tables_dir, partial(runs.publish_tariff, scoring.score_policies(split, coefficients, scenarios)))
+        for coefficients in (_coefficients(spark, tables_dir), _fit_all(spark, split))
+    )
+    return runs.compare_tariffs(spark, _quotes(spark, tables_dir), published, refreshed)
+
+
 def _claim_files(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
     """The folder to watch, and a file name only where the whole claim table is one file."""
     path = tables.table_path(tables_dir, "claims")

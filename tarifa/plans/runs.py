@@ -13,8 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarifa import specs
+from tarifa.functions import ratio
 from tarifa.operators import glm, quality, rating, reports, scoring
 from tarifa.operators.claims import claim_totals_capped
 from tarifa.operators.prepare import EXCLUDED_ROWS_METRIC, model_points, model_points_sql
@@ -174,6 +176,28 @@ def consolidated_factors(spark: SparkSession, reports_dir: str) -> DataFrame:
     return reports.factor_table(stacked)
 
 
+def publish_tariff(scored: DataFrame, out_dir: str) -> str:
+    """Store what quoting needs of a scored portfolio, its factor table and its summary; returns their folder."""
+    scored = materialize(scored, "scored")
+    publish(
+        lambda: sinks.write_table(reports.factor_table(reports.rating_factors(scored)), sinks.path_in(out_dir, "factor_table")),
+        lambda: sinks.write_report(reports.portfolio_summary(scored), out_dir, "portfolio_summary"),
+    )
+    return out_dir
+
+
+def compare_tariffs(spark: SparkSession, quotes: DataFrame, published_dir: str, refreshed_dir: str) -> DataFrame:
+    """Each quote's technical premium under two stored tariffs, and their ratio; both are read back from their folders."""
+    rated = quotes
+    for name, folder in (("published_premium", published_dir), ("refreshed_premium", refreshed_dir)):
+        factors = spark.read.parquet(sinks.path_in(folder, "factor_table"))
+        base = rating.base_premium_value(sinks.read_portfolio_summary(spark, folder))
+        rated = rating.rate_quotes(rated, factors, base).withColumn(name, F.col("technical_premium"))
+    return rated.select(
+        "quote_id", "published_premium", "refreshed_premium", ratio("refreshed_premium", "published_premium").alias("premium_ratio")
+    )
+
+
 def quote_run(spark: SparkSession, quotes: DataFrame, reports_dir: str, out_dir: str) -> DataFrame:
     """Check published reports, consolidate factors, rate every quote; return rated quotes."""
     sinks.check_reports(spark, reports_dir)

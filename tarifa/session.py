@@ -70,11 +70,16 @@ def put_in_force(spark: SparkSession, version: str) -> None:
     files.create(spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{COMPLETE}"), True).close()
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Every complete version of a run's outputs, latest first, from this session or an earlier one."""
+    names = sorted((n for n in list_names(spark, folder) if n.startswith("version=")), reverse=True)
+    return [f"{folder}/{n}" for n in names if COMPLETE in list_names(spark, f"{folder}/{n}")]
+
+
 def version_in_force(spark: SparkSession, folder: str) -> str:
-    """The latest complete version of a run's outputs, in this session or a later one."""
-    for name in sorted(list_names(spark, folder), reverse=True):
-        if name.startswith("version=") and COMPLETE in list_names(spark, f"{folder}/{name}"):
-            return f"{folder}/{name}"
+    """The latest complete version."""
+    if versions := complete_versions(spark, folder):
+        return versions[0]
     raise FileNotFoundError(f"no complete version in {folder}")
 
 

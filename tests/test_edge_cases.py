@@ -15,7 +15,7 @@ from tarifa import specs
 from tarifa.functions import band, range_band
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import prepare, quality, rating, reports
-from tarifa.operators.ranking import decile_of_rank, exact_rank
+from tarifa.operators.ranking import decile_of_rank, exact_bins, exact_rank
 from tarifa.sources.tables import MissingColumnsError, conform, quote_inputs, scenario_frame, check_scenarios
 
 POLICY_SCHEMA = ", ".join(f"{n} {t.simpleString()}" for n, t in specs.POLICY_COLUMNS)
@@ -258,3 +258,14 @@ def test_scenario_load(spark):
     rows = by_key(scenario_frame(raw), "scenario")
     assert rows["base"]["load"] == pytest.approx(2.1424) and rows["base"]["description"] == ""
     assert rows["zero"]["load"] is None and rows["missing"]["load"] is None
+
+
+@pytest.mark.parametrize("n", [2, 13, 20_011])
+def test_bins_by_exact_rank_where_many_rows_tie(spark, n):
+    # Made-up premiums: a third of the rows share one value, others come in small groups, and some have none.
+    premium = lambda i: None if i % 50 == 49 else 7.0 if i % 3 == 0 else float(i * 7919 % 1000)
+    rows = [(premium(i), i * 31 % n) for i in range(n)]
+    got = exact_bins(spark.createDataFrame(rows, "premium double, id long"), ["premium", "id"], 10, "bin").collect()
+    ranked = sorted(r for r in rows if r[0] is not None)
+    last = len(ranked) - 1
+    assert sorted(tuple(r) for r in got) == [(*r, max(1, -(-10 * i // last))) for i, r in enumerate(ranked)]

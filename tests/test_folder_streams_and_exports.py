@@ -77,3 +77,21 @@ def test_earlier_versions_stay_and_half_ones_do_not_count(spark, sf_small):
     assert rows["portfolio_summary", None, "rows_modelled"].value == summary.rows_modelled
     with pytest.raises(MissingReportsError, match="lift_chart_data.csv.*qa_report.csv"):
         dashboard_figures(spark, old + "/none")
+
+
+def test_refresh_run_rates_every_quote_under_both_tariffs(spark, sf_small, tmp_path):
+    rows = {r.quote_id: r for r in jobs.refresh_run(spark, sf_small).collect()}
+    refreshed, published = jobs.published_versions(spark.newSession(), "tariff", sf_small)[:2]
+    assert published < refreshed
+    # The same tables, with the fitted coefficients in place of the published ones.
+    for name in ("policies", "claims", "scenarios", "quotes"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    jobs.fit_models(spark, sf_small).write.parquet(str(tmp_path / "coefficients.parquet"))
+    premiums = lambda folder: {r.quote_id: r.technical_premium for r in jobs.rate_quotes(spark, folder).collect()}
+    before, after = premiums(sf_small), premiums(str(tmp_path))
+    assert rows.keys() == before.keys() and any(r.premium_ratio for r in rows.values())
+    for i, r in rows.items():
+        assert r.published_premium == (before[i] and pytest.approx(before[i], rel=1e-9))
+        assert r.refreshed_premium == (after[i] and pytest.approx(after[i], rel=1e-6, abs=0.1))
+        known = None not in (before[i], after[i]) and before[i] != 0
+        assert r.premium_ratio == (pytest.approx(r.refreshed_premium / r.published_premium) if known else None)
