@@ -163,11 +163,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
             closed, rest = _close(pa.concat_tables(waiting).combine_chunks(), size, next_id, OPEN_SHARE)
             yield from _rows(closed, next_id)
             yield from _rows(rest, next_id + len(closed))
-
-    def pack_rest(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        # Nothing is encoded any more: the worker's tokenizer would take memory beside the writers of the result.
+        # Idle workers stay alive while the result is written: their tokenizers would take memory beside the writers.
+        del encoder
         worker_encoder.cache_clear()
         give_back_memory()
+
+    def pack_rest(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         group = key[0].as_py()
         closed, _ = _close(pieces.sort_by("place"), size, -(group + 1) << 32)
         return closed.select(PIECES.names[:-1])
