@@ -96,7 +96,7 @@ def model_measures(loss: str = "ClaimAmount", count: str = "ClaimCountFromSev")
 
 
 def _with_model_totals(policies: DataFrame, claims: DataFrame, keyed: bool = False) -> DataFrame:
-    return attach_totals(valid_exposure(policies), claim_totals(claims), keyed)
+    return attach_totals(valid_exposure(policies), claims, claim_totals, keyed)
 
 
 def model_points(policies: DataFrame, claims: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -200,14 +200,14 @@ def sql_measures(raw_loss: str = "ClaimAmountRaw", capped_loss: str = "ClaimAmou
 
 def model_points_sql(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Sql-profile model points (26 columns) over every positive-exposure policy row."""
-    joined = attach_totals(valid_exposure(policies), claim_totals_capped(claims))
+    joined = attach_totals(valid_exposure(policies), claims, claim_totals_capped)
     m = sql_measures()
     return joined.select(*(m[c].alias(c) if c in m else F.col(c) for c in MODEL_POINT_SQL_COLUMNS))
 
 
 def observed_measures(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Per-row observed frequency, average claim and pure premium in both profiles."""
-    joined = attach_totals(valid_exposure(policies), claim_totals_both(claims))
+    joined = attach_totals(valid_exposure(policies), claims, claim_totals_both)
     m = model_measures()
     s = sql_measures()
     return joined.select(
@@ -228,7 +228,7 @@ def both_profiles(policies: DataFrame, claims: DataFrame) -> DataFrame:
     Used to reconcile the two preparations row by row in a single pass.
     """
     keyed = F.col("IDpol").isNotNull() & F.col("ClaimNb").isNotNull()
-    joined = attach_totals(valid_exposure(policies).filter(keyed), claim_totals_both(claims), keyed=True)
+    joined = attach_totals(valid_exposure(policies).filter(keyed), claims, claim_totals_both, keyed=True)
     m = model_measures()
     s = sql_measures()
     return joined.select(
