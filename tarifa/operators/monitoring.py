@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.functions import ratio
+from tarifa.operators.keys import split_by_claims, spread_by_key
 from tarifa.operators.prepare import positive_exposure
 from tarifa.operators.rating import combined_relativity_column, relativity_lookup
 from tarifa.operators.reports import grouped_level
@@ -158,8 +159,9 @@ def loss_reconciliation(policies: DataFrame, claims: DataFrame, points: DataFram
     """
     cap = F.lit(specs.LOSS_CAP)
     of_claims = claims.groupBy("IDpol").agg(F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum("ClaimAmount"), F.lit(0.0)).alias("loss"))
-    known = policies.where(F.col("IDpol").isNotNull()).groupBy("IDpol").agg(F.lit(True).alias("known"))
-    of_points = points.groupBy("IDpol").agg(F.count(F.lit(1)).alias("points"), F.sum("ClaimAmount").alias("modelled"))
+    claimed, _ = split_by_claims(policies.select("IDpol"), claims)
+    known = claimed.groupBy("IDpol").agg(F.lit(True).alias("known"))
+    of_points = spread_by_key(points.select("IDpol", "ClaimAmount"), policies.count()).groupBy("IDpol").agg(F.count(F.lit(1)).alias("points"), F.sum("ClaimAmount").alias("modelled"))
     keys = of_claims.join(known, "IDpol", "left").join(of_points, "IDpol", "full")
     n, loss, k = (F.coalesce(c, F.lit(0)) for c in ("claims", "loss", "points"))
     no_policy, left_out = F.col("known").isNull() & (k == 0), F.col("known").isNotNull() & (k == 0)
