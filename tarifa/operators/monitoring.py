@@ -90,9 +90,10 @@ def qa_findings(policies: DataFrame, claims: DataFrame, points_sql: DataFrame) -
     Null keys form one row per check.
     """
     key = F.col("IDpol")
-    of_policies = policies.groupBy("IDpol").agg(
+    exposed = policies.select("IDpol", positive_exposure().alias("_insurable"))
+    of_policies = spread_by_key(exposed, policies.count()).groupBy("IDpol").agg(
         (F.count(F.lit(1)) - key.isNotNull().cast("int")).alias("duplicate_policy_ids_in_freq"),
-        F.count_if(~positive_exposure()).alias("nonpositive_or_missing_exposure_raw"),
+        F.count_if(~F.col("_insurable")).alias("nonpositive_or_missing_exposure_raw"),
     )
     # Claims are counted by key before they meet the policies, so a key with very many claims is one row there.
     of_claims = claims.groupBy("IDpol").agg(
@@ -100,11 +101,13 @@ def qa_findings(policies: DataFrame, claims: DataFrame, points_sql: DataFrame) -
         F.count_if(F.col("ClaimAmount") > F.lit(specs.LOSS_CAP)).alias("claim_amounts_above_200k_raw"),
         F.count_if(F.col("ClaimAmount") < F.lit(0.0)).alias("negative_claim_amounts_raw"),
     )
-    insured = policies.where(key.isNotNull()).select(key.alias("_key")).distinct().withColumn("_insured", F.lit(True))
+    claimed, _ = split_by_claims(policies.select("IDpol"), claims)
+    insured = claimed.select(key.alias("_key")).distinct().withColumn("_insured", F.lit(True))
     of_claims = of_claims.join(insured, key == F.col("_key"), "left").withColumn(
         "claims_without_policy_record", F.when(F.col("_insured").isNull(), F.col("_claims")).otherwise(F.lit(0))
     )
-    of_points = points_sql.groupBy("IDpol").agg(
+    flagged = points_sql.where((F.col("ClaimNbMismatch") > 0) | (F.col("ZeroAmountPositiveClaim") > 0))
+    of_points = flagged.groupBy("IDpol").agg(
         F.sum("ClaimNbMismatch").alias("claimnb_mismatch_policy_rows"),
         F.sum("ZeroAmountPositiveClaim").alias("zero_claim_amount_positive_claim_count"),
     )
