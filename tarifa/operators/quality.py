@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarifa.operators.keys import split_by_claims, spread_by_key
 from tarifa.operators.prepare import both_profiles, positive_exposure
 from tarifa.specs import LOSS_CAP, MODEL_BANDS
 from tarifa.functions import differs
@@ -32,9 +33,12 @@ def _stack(one_row: DataFrame, rows: list[tuple[str, str, str]], names: tuple[st
     return one_row.selectExpr(f"stack({len(rows)}, {pieces}) AS (`{check}`, `{value}`, `{status}`)")
 
 
-def _policy_keys(policies: DataFrame, *extra) -> DataFrame:
-    """One row per distinct key (null is one key) with its row count: one scan, one shuffle."""
-    return policies.groupBy("IDpol").agg(F.count(F.lit(1)).alias("_rows"), *extra)
+def _policy_keys(policies: DataFrame, *flags: Column) -> DataFrame:
+    """One row per distinct key (null is one key) with its rows, and those that have each flag: one scan, one shuffle."""
+    rows = policies.select("IDpol", *(flag.alias(f"_flag{i}") for i, flag in enumerate(flags)))
+    return spread_by_key(rows, policies.count()).groupBy("IDpol").agg(
+        F.count(F.lit(1)).alias("_rows"), *(F.count_if(f"_flag{i}").alias(f"_flag{i}") for i in range(len(flags)))
+    )
 
 
 def _total(column: str) -> Column:
@@ -47,18 +51,17 @@ def qa_report(policies: DataFrame, claims: DataFrame, points: DataFrame) -> Data
 
     Duplicate keys count a null key as one value, and a claim with a null key
     matches a policy with a null key, as a membership test on values does.
-    The per-key aggregate of the policies gives both the duplicate count and
-    the key set the claims are matched against, so each raw table is read
-    once here and once for the model points.
+    Claims are matched only against policies whose key may have some.
     """
     keys = _policy_keys(policies)
     p = keys.agg(
         _total("_rows").alias("policy_rows"),
         (_total("_rows") - F.count(F.lit(1))).alias("duplicates"),
     )
+    claimed, unclaimed = split_by_claims(policies.select("IDpol"), claims)
     # Counted by key first: a policy with very many claims is one row in the join.
     matched = claims.groupBy("IDpol").agg(F.count(F.lit(1)).alias("_claims")).join(
-        keys.select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
+        claimed.unionByName(unclaimed.where(F.col("IDpol").isNull())).select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")).distinct(),
         F.col("IDpol").eqNullSafe(F.col("_key")),
         "left",
     )
@@ -96,19 +99,20 @@ def qa_checks_sql(policies: DataFrame, claims: DataFrame, points_sql: DataFrame)
 
     Here a null key is not a value: it never matches and is not a distinct key.
     """
-    keys = _policy_keys(policies, F.count_if(~positive_exposure()).alias("_bad"))
+    keys = _policy_keys(policies, ~positive_exposure())
     p = keys.agg(
         _total("_rows").alias("policy_rows"),
         (_total("_rows") - F.count("IDpol")).alias("duplicates"),
-        _total("_bad").alias("bad_exposure"),
+        _total("_flag0").alias("bad_exposure"),
     )
     counted = claims.groupBy("IDpol").agg(
         F.count(F.lit(1)).alias("_claims"),
         F.count_if(F.col("ClaimAmount") > F.lit(LOSS_CAP)).alias("_above"),
         F.count_if(F.col("ClaimAmount") < F.lit(0.0)).alias("_negative"),
     )
+    claimed, _ = split_by_claims(policies.select("IDpol"), claims)
     matched = counted.join(
-        keys.filter(F.col("IDpol").isNotNull()).select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")),
+        claimed.select(F.col("IDpol").alias("_key"), F.lit(True).alias("_hit")).distinct(),
         F.col("IDpol") == F.col("_key"),
         "left",
     )
