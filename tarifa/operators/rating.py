@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarifa import specs
 from tarifa.functions import ratio
+from tarifa.operators.keys import spread_by_key
 
 RATED_COLUMNS = (
     "quote_id", "base_pure_premium", "combined_relativity", "selected_pure_premium",
@@ -139,7 +140,8 @@ def portfolio_quotes(points: DataFrame, current_premium: Column | None = None) -
     known = F.lit(True)
     for v in levels:
         known = known & F.col(v).isNotNull()
-    distinct = points.filter(known).select("IDpol", *levels).distinct()
+    profiles = points.filter(known).select("IDpol", *levels)
+    distinct = spread_by_key(profiles, profiles.count()).distinct()
     premium = current_premium if current_premium is not None else F.lit(0.0)
     return distinct.select(
         F.col("IDpol").alias("quote_id"),
