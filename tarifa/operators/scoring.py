@@ -2,8 +2,7 @@
 
 A fitted model is a small coefficient table. Its known terms and levels are read
 once on the driver and turned into a column expression, so scoring every
-policy is a projection inside whole-stage code generation: no join, no
-shuffle, no Python in the tasks.
+policy is a projection: no join, no shuffle, no Python in the tasks.
 """
 
 from __future__ import annotations
@@ -60,22 +59,23 @@ def inputs_present(factors: tuple[str, ...] = specs.MODEL_FACTORS) -> Column:
 def linear_predictor(model: Mapping[tuple[str, str | None], float]) -> Column:
     """Intercept + each factor's level estimate (0 when absent) + slope * LogDensity.
 
-    Each factor's estimates are one literal map looked up by the factor's
-    value, so the factor (often a banding expression) appears once per model
-    rather than once per level, and a filter that Catalyst pushes into the
-    scan stays small.
+    Each factor's estimates are one literal map looked up by the factor's value.
+    They are added up by a higher-order function: Spark evaluates it on its own.
+    Inlined, the sums of three models make a generated method that is too long for the
+    JVM to compile, and interpreting it takes several times longer.
     """
-    eta = F.lit(float(model.get((specs.INTERCEPT, None), 0.0)))
+    effects = []
     for factor in specs.MODEL_FACTORS:
         levels = [(lvl, est) for (term, lvl), est in model.items() if term == factor and lvl is not None]
         if not levels:
             continue
         lookup = F.create_map(*(F.lit(x) for lvl, est in sorted(levels) for x in (str(lvl), float(est))))
-        eta = eta + F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), F.lit(0.0))
+        effects.append(F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), F.lit(0.0)))
     slope = model.get((specs.LOG_DENSITY, None))
     if slope is not None:
-        eta = eta + F.lit(float(slope)) * F.col(specs.LOG_DENSITY)
-    return eta
+        effects.append(F.lit(float(slope)) * F.col(specs.LOG_DENSITY))
+    intercept = F.lit(float(model.get((specs.INTERCEPT, None), 0.0)))
+    return F.aggregate(F.array(*effects), intercept, lambda eta, effect: eta + effect) if effects else intercept
 
 
 def prediction(model: Mapping[tuple[str, str | None], float] | None) -> Column:

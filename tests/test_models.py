@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -232,3 +236,17 @@ def test_likelihoods_against_single_rows(split, fits):
         assert found == pytest.approx(np.sum(y * np.log(mean) - mean - factorials), rel=1e-9)
     for model, row in rows.items():
         assert row.rows == fits[model].rows and row.log_likelihood >= row.null_log_likelihood and 0 <= row.pseudo_r_squared < 1
+
+
+def test_scoring_code_is_short_enough_to_be_compiled(spark, sf_small):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times longer."""
+    scored = jobs.score_policies(spark, sf_small)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        printed = io.StringIO()
+        with contextlib.redirect_stdout(printed):
+            scored.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
+    assert sizes and max(sizes) <= 8000
