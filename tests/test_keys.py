@@ -1,15 +1,28 @@
 """Joins and sums by policy key on tables with more claims than Spark sends to every task."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tarifa import specs
 from tarifa.operators import claims as claim_ops
 from tarifa.operators import keys, monitoring, prepare, quality, rating
 from tarifa.sources import tables
 
 
 @pytest.fixture
-def portfolio(spark, sf_small):
-    return tuple(read(spark, tables.table_path(sf_small, name)) for read, name in ((tables.read_policies, "policies"), (tables.read_claims, "claims")))
+def portfolio(spark):
+    """Policies and claims made up for these tests: repeated and missing keys, orphans, and one policy with many claims."""
+    n = F.col("id")
+    policies = spark.range(2000).select(
+        F.when(n % 97 != 0, n % 1900).alias("IDpol"), F.when(n % 89 != 0, (n % 3).cast("double")).alias("ClaimNb"),
+        ((n % 12) / 10).alias("Exposure"), F.lit("A").alias("Area"), F.lit(5).alias("VehPower"), (n % 20).alias("VehAge"),
+        (18 + n % 70).alias("DrivAge"), (50 + n % 60).alias("BonusMalus"), F.lit("B1").alias("VehBrand"), F.lit("Diesel").alias("VehGas"),
+        (n % 3000).cast("double").alias("Density"), F.lit("R24").alias("Region"),
+    )
+    claims = spark.range(200).select(
+        F.when(n % 41 != 0, F.when(n < 50, 7).otherwise(n * 11)).alias("IDpol"), ((n % 30 - 2) * 10000).cast("double").alias("ClaimAmount")
+    )
+    return tables.conform(policies, specs.POLICY_COLUMNS, "policies"), tables.conform(claims, specs.CLAIM_COLUMNS, "claims")
 
 
 def rows(df):
