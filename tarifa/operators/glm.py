@@ -27,6 +27,8 @@ import sys
 import warnings
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -244,22 +246,25 @@ def fit_inputs(patterns: DataFrame, fits: Sequence[Fit]) -> dict[Fit, tuple[list
 
     Terms are the intercept, each present non-baseline level in design order, then LogDensity.
     """
-    groups = list(dict.fromkeys((f.model, f.held_out) for f in fits))
+    models = list(dict.fromkeys(f.model for f in fits))
     columns = []
-    for i, (model, held_out) in enumerate(groups):
-        used = (F.col(stat_column(model, "n")) > 0) & (F.lit(True) if held_out is None else F.col(FOLD) != held_out)
-        columns += [F.coalesce(F.sum(F.when(used, F.col(stat_column(model, c)))), F.lit(0)).alias(f"{c}_{i}") for c in STAT_COLUMNS]
-        columns += [F.collect_set(F.when(used, F.col(f))).alias(f"{f}_{i}") for f in specs.MODEL_FACTORS]
-        columns.append(F.count_if(used).alias(f"patterns_{i}"))
-    row = patterns.agg(*columns).first()
+    for m in models:
+        used = F.col(stat_column(m, "n")) > 0
+        columns += [F.sum(stat_column(m, c)).alias(stat_column(m, c)) for c in STAT_COLUMNS]
+        # A bit for each level that occurs.
+        columns += [F.bit_or(F.when(used, F.expr(f"shiftleft(1L, {code_column(f)})"))).alias(f"{m}_{f}") for f in specs.MODEL_FACTORS]
+        columns.append(F.count_if(used).alias(f"{m}_patterns"))
+    by_fold = patterns.groupBy(FOLD).agg(*columns).collect()  # a row for each fold
     out = {}
     for fit in fits:
-        i = groups.index((fit.model, fit.held_out))
+        rows = [r for r in by_fold if fit.held_out is None or r[FOLD] not in (None, fit.held_out)]
         terms: list[Term] = [("intercept", None, None)]
         for f in specs.MODEL_FACTORS:
-            terms += [("factor", f, level) for level in [lvl for lvl in specs.FACTOR_LEVELS[f] if lvl in row[f"{f}_{i}"]][1:]]
+            found = reduce(or_, (r[f"{fit.model}_{f}"] or 0 for r in rows), 0)
+            terms += [("factor", f, level) for level in [lvl for i, lvl in enumerate(specs.FACTOR_LEVELS[f], 1) if found >> i & 1][1:]]
         terms.append(("numeric", specs.LOG_DENSITY, None))
-        out[fit] = [t for t in terms if t[1] is None or t[1] != fit.removed], {c: row[f"{c}_{i}"] for c in (*STAT_COLUMNS, "patterns")}
+        totals = {c: sum(r[stat_column(fit.model, c)] or 0 for r in rows) for c in (*STAT_COLUMNS, "patterns")}
+        out[fit] = [t for t in terms if t[1] is None or t[1] != fit.removed], totals
     return out
 
 
@@ -288,29 +293,68 @@ def _stats_size(k: int) -> int:
     return k + 2 * k * k + 2 + 4 * k
 
 
-def _batch_stats(x: np.ndarray, stats: dict[str, np.ndarray], beta: np.ndarray, p: float) -> np.ndarray:
+#: Tables of sums have a place for the intercept, one for LogDensity, and for each factor one for unlisted levels and one for each level.
+FIRST_PLACES = {f: 2 + sum(len(specs.FACTOR_LEVELS[g]) + 1 for g in specs.MODEL_FACTORS[:i]) for i, f in enumerate(specs.MODEL_FACTORS)}
+N_PLACES = 2 + sum(len(specs.FACTOR_LEVELS[f]) + 1 for f in specs.MODEL_FACTORS)
+
+
+def term_places(terms: list[Term]) -> np.ndarray:
+    """The place of each term in the tables of sums."""
+    first = {"intercept": 0, "numeric": 1}
+    return np.array([first[kind] if kind in first else FIRST_PLACES[f] + specs.FACTOR_LEVELS[f].index(level) + 1 for kind, f, level in terms])
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The model inputs of some patterns. Every pattern has one level of each factor, so products with the design
+    matrix are sums by level and by pairs of levels; the matrix itself, which is mostly zeros, is never built."""
+
+    density: np.ndarray
+    levels: np.ndarray  # the place of each pattern's level: a row for each factor
+    pairs: np.ndarray  # likewise for each two factors, in the flat table of all pairs of places
+
+    @classmethod
+    def of(cls, density: np.ndarray, levels: np.ndarray) -> Inputs:
+        a, b = np.triu_indices(len(levels), 1)
+        return cls(density, levels, levels[a] * N_PLACES + levels[b])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The transposed design matrix times the values."""
+        out = np.bincount(self.levels.ravel(), np.tile(values, len(self.levels)), N_PLACES)
+        out[:2] = values.sum(), values @ self.density
+        return out
+
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        """The transposed design matrix times the weighted design matrix."""
+        out = np.bincount(self.pairs.ravel(), np.tile(weights, len(self.pairs)), N_PLACES**2).reshape(N_PLACES, N_PLACES)
+        out = out + out.T
+        single = self.sums(weights)
+        np.fill_diagonal(out, single)
+        out[0], out[:, 0] = single, single
+        out[1] = out[:, 1] = self.sums(weights * self.density)
+        return out
+
+
+def _batch_stats(x: Inputs, stats: dict[str, np.ndarray], at: np.ndarray, beta: np.ndarray, p: float) -> np.ndarray:
     s_y, s_mu, s_yy, s_w, s_wy = (stats[c] for c in KERNEL_STATS)
-    eta = x @ beta
+    effects = np.zeros(N_PLACES)
+    effects[at] = beta
+    eta = effects[0] + effects[1] * x.density + effects[x.levels].sum(axis=0)
     m = np.exp(eta)
     m1p = np.exp((1.0 - p) * eta)
-    resid = m1p * (s_y - m * s_mu)
-    grad = x.T @ resid
-    h_w = m1p * ((2.0 - p) * m * s_mu + (p - 1.0) * s_y)
-    hess = (x * h_w[:, None]).T @ x
-    f_w = np.exp((2.0 - p) * eta) * s_mu
-    fisher = (x * f_w[:, None]).T @ x
+    expected = m1p * m * s_mu
+    block = np.ix_(at, at)
+    hess = x.products((2.0 - p) * expected + (p - 1.0) * m1p * s_y)[block]
+    fisher = hess if p == 1.0 else x.products(expected)[block]
     if p == 1.0:
         ll = eta * s_y - m * s_mu
     elif p == 2.0:
         ll = -s_y / m - eta * s_w
     else:
-        ll = m1p / (1.0 - p) * s_y - np.exp((2.0 - p) * eta) / (2.0 - p) * s_mu
-    pearson = np.exp(-p * eta) * s_yy - 2.0 * m1p * s_y + np.exp((2.0 - p) * eta) * s_mu
-    ax = np.abs(x)
-    scale = ax.T @ (m1p * (s_y + m * s_mu))
-    predicted = ax.T @ (m * s_mu)
-    observed = ax.T @ s_wy
-    weights = ax.T @ s_w
+        ll = m1p / (1.0 - p) * s_y - expected / (2.0 - p)
+    pearson = np.exp(-p * eta) * s_yy - 2.0 * m1p * s_y + expected
+    # LogDensity is never negative, so these are sums of absolute values too.
+    grad, scale, predicted, observed, weights = (x.sums(v)[at] for v in (m1p * s_y - expected, m1p * s_y + expected, m * s_mu, s_wy, s_w))
     return np.concatenate(
         [grad, hess.ravel(), fisher.ravel(), [ll.sum(), pearson.sum()], scale, predicted, observed, weights]
     )
@@ -328,18 +372,24 @@ def _evaluate(patterns: DataFrame, wanted: list[tuple[Fit, list[Term], np.ndarra
     Tasks add up their batches and Spark adds up the tasks, so the driver gets
     one vector of about 2k^2 numbers for each fit, however many tasks there are.
     """
-    kernel, places = _all_terms([terms for _, terms, _, _ in wanted])
+    places = [term_places(terms) for _, terms, _, _ in wanted]
     models = list(dict.fromkeys(fit.model for fit, *_ in wanted))
-    needed = [*dict.fromkeys(c for kind, c, _ in kernel if kind != "intercept"), FOLD, *(stat_column(m, c) for m in models for c in KERNEL_STATS)]
+    codes = {code_column(f): first for f, first in FIRST_PLACES.items()}
+    needed = [specs.LOG_DENSITY, *codes, FOLD, *(stat_column(m, c) for m in models for c in KERNEL_STATS)]
+    density = specs.LOG_DENSITY
 
     def add_up(batches):
         sums = [np.zeros(_stats_size(len(beta))) for _, _, beta, _ in wanted]
         for pdf in batches:
-            x, fold = _design(pdf, kernel), pdf[FOLD].to_numpy()
-            stats = {m: {c: pdf[stat_column(m, c)].to_numpy(np.float64) for c in KERNEL_STATS} for m in models}
+            fold, log_density = pdf[FOLD].to_numpy(), pdf[density].to_numpy(np.float64)
+            levels = np.stack([first + pdf[c].to_numpy(np.int64) for c, first in codes.items()])
+            rows = {}
             for total, (fit, _, beta, p), at in zip(sums, wanted, places, strict=True):
-                used = slice(None) if fit.held_out is None else np.flatnonzero(fold != fit.held_out)
-                total += _batch_stats(x[:, at][used], {c: v[used] for c, v in stats[fit.model].items()}, beta, p)
+                if (key := (fit.model, fit.held_out)) not in rows:
+                    stats = {c: pdf[stat_column(fit.model, c)].to_numpy(np.float64) for c in KERNEL_STATS}
+                    used = np.flatnonzero((stats["S_w"] != 0) & (fold != fit.held_out if fit.held_out is not None else True))
+                    rows[key] = Inputs.of(log_density[used], levels[:, used]), {c: v[used] for c, v in stats.items()}
+                total += _batch_stats(*rows[key], at, beta, p)
         for i, total in enumerate(sums):
             yield pd.DataFrame({"fit": np.full(len(total), i, np.int32), "cell": np.arange(len(total), dtype=np.int32), "value": total})
 

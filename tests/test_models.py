@@ -250,3 +250,15 @@ def test_scoring_code_is_short_enough_to_be_compiled(spark, sf_small):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
     assert sizes and max(sizes) <= 8000
+
+
+def test_sums_by_level_equal_products_with_the_design_matrix():
+    rng, terms = np.random.default_rng(5), [("intercept", None, None), *glm.full_design_terms()]
+    codes = np.stack([rng.integers(1, len(specs.FACTOR_LEVELS[f]) + 1, 300) for f in specs.MODEL_FACTORS])
+    density, weights = rng.random(300), rng.random(300)
+    level = dict(zip(specs.MODEL_FACTORS, codes, strict=True))
+    columns = {"intercept": lambda f, v: np.ones(300), "numeric": lambda f, v: density}
+    x = np.stack([columns.get(kind, lambda f, v: level[f] == specs.FACTOR_LEVELS[f].index(v) + 1)(f, v) for kind, f, v in terms], axis=1).astype(float)
+    inputs, at = glm.Inputs.of(density, codes + np.array([*glm.FIRST_PLACES.values()])[:, None]), glm.term_places(terms)
+    assert inputs.sums(weights)[at] == pytest.approx(x.T @ weights)
+    assert inputs.products(weights)[np.ix_(at, at)] == pytest.approx((x * weights[:, None]).T @ x)
