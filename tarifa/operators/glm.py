@@ -689,7 +689,8 @@ def prediction_errors(rows: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
 
 def compare_fits(points_with_fold: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """Fit on all folds but the one each fit holds out, and measure the errors there."""
-    rows = materialize(complete_inputs(points_with_fold), "fold-rows")
+    measures = ("Exposure", "ClaimNb", "ClaimAmount", "Frequency", "AvgClaimAmount", "PurePremiumObserved")
+    rows = materialize(complete_inputs(points_with_fold).select(*specs.MODEL_FACTORS, specs.LOG_DENSITY, FOLD, *measures), "fold-rows")
     patterns = materialize(covariate_patterns(rows, pricing_responses(), FOLD), "glm-patterns")
     return prediction_errors(rows, fit_together(patterns, fits))
 
