@@ -23,16 +23,18 @@ def tariff_balance(scored: DataFrame, factors: DataFrame, base_pure_premium: flo
     balance above 1 says that the tariff charges more than the model.
     """
     variables = list(specs.RATING_VARIABLES)
-    known = reduce(and_, (F.col(c).isNotNull() for c in (*variables, "SelectedPurePremium")))
-    profiles = scored.where(known).groupBy(*variables).agg(
-        F.count(F.lit(1)).alias("policies"),
-        F.sum("Exposure").alias("exposure"),
-        F.sum(F.col("SelectedPurePremium") * F.col("Exposure")).alias("_model"),
+    # No filter: it would be pushed beneath the scoring and work every premium out twice.
+    premium = F.col("SelectedPurePremium")
+    known = reduce(and_, (F.col(c).isNotNull() for c in variables), premium.isNotNull())
+    profiles = scored.groupBy(*variables).agg(
+        F.count_if(known).alias("policies"),
+        F.sum(F.when(known, F.col("Exposure"))).alias("exposure"),
+        F.sum(F.when(known, premium * F.col("Exposure"))).alias("_model"),
     )
     # A profile has one tariff premium, so it is worked out after adding up.
-    premium = F.lit(base_pure_premium).cast("double") * combined_relativity_column(relativity_lookup(factors))
+    tariff = F.lit(base_pure_premium).cast("double") * combined_relativity_column(relativity_lookup(factors))
     variable, level, total = grouped_level(variables)
-    grouped = profiles.withColumn("_tariff", premium * F.col("exposure")).groupingSets(
+    grouped = profiles.withColumn("_tariff", tariff * F.col("exposure")).groupingSets(
         [[v] for v in variables] + [[]], *variables
     ).agg(
         F.grouping_id(*variables).alias("_gid"),

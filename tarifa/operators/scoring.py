@@ -7,7 +7,7 @@ policy is a projection: no join, no shuffle, no Python in the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ PREDICTION_COLUMNS = (
     "TechnicalPremium_Base",
 )
 
+#: The models that make up a premium.
+MODELS = (specs.FREQUENCY_MODEL, specs.SEVERITY_MODEL, specs.TWEEDIE_MODEL)
+
 Coefficients = Mapping[str, Mapping[tuple[str, str | None], float]]
 
 
@@ -56,48 +59,50 @@ def inputs_present(factors: tuple[str, ...] = specs.MODEL_FACTORS) -> Column:
     return cond
 
 
-def linear_predictor(model: Mapping[tuple[str, str | None], float]) -> Column:
-    """Intercept + each factor's level estimate (0 when absent) + slope * LogDensity.
-
-    Each factor's estimates are one literal map looked up by the factor's value.
-    They are added up by a higher-order function: Spark evaluates it on its own.
-    Inlined, the sums of three models make a generated method that is too long for the
-    JVM to compile, and interpreting it takes several times longer.
-    """
-    effects = []
-    for factor in specs.MODEL_FACTORS:
-        levels = [(lvl, est) for (term, lvl), est in model.items() if term == factor and lvl is not None]
-        if not levels:
-            continue
-        lookup = F.create_map(*(F.lit(x) for lvl, est in sorted(levels) for x in (str(lvl), float(est))))
-        effects.append(F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), F.lit(0.0)))
-    slope = model.get((specs.LOG_DENSITY, None))
-    if slope is not None:
-        effects.append(F.lit(float(slope)) * F.col(specs.LOG_DENSITY))
-    intercept = F.lit(float(model.get((specs.INTERCEPT, None), 0.0)))
-    return F.aggregate(F.array(*effects), intercept, lambda eta, effect: eta + effect) if effects else intercept
+def level_effects(factor: str, coefs: Coefficients) -> Column:
+    """Every model's estimate for the row's level of a factor, from one lookup; 0 when absent."""
+    estimates = {m: {lvl: est for (term, lvl), est in coefs.get(m, {}).items() if term == factor and lvl is not None} for m in MODELS}
+    of_level = lambda lvl: F.struct(*(F.lit(float(found.get(lvl, 0.0))).alias(m) for m, found in estimates.items()))
+    levels = sorted(set().union(*estimates.values()))
+    if not levels:
+        return of_level(None)
+    lookup = F.create_map(*(x for lvl in levels for x in (F.lit(str(lvl)), of_level(lvl))))
+    return F.coalesce(F.try_element_at(lookup, F.col(factor).cast("string")), of_level(None))
 
 
-def prediction(model: Mapping[tuple[str, str | None], float] | None) -> Column:
-    """exp(linear predictor), null when an input is missing or the model is absent."""
+def prediction(name: str, coefs: Coefficients, effects: Sequence[Column]) -> Column:
+    """exp(intercept + level effects + slope * LogDensity); null when an input is missing or the model is absent."""
+    model = coefs.get(name)
     if model is None:
         return F.lit(None).cast("double")
-    return F.when(inputs_present(), F.exp(linear_predictor(model)))
+    # The condition stands here, not around the sum, so that Spark sees what all models share and works it out once.
+    density = F.when(inputs_present(), F.col(specs.LOG_DENSITY))
+    eta = F.lit(float(model.get((specs.INTERCEPT, None), 0.0)))
+    for effect in effects:
+        eta = eta + effect[name]
+    slope = model.get((specs.LOG_DENSITY, None))
+    eta = F.when(density.isNotNull(), eta) if slope is None else eta + F.lit(float(slope)) * density
+    return F.exp(eta)
 
 
 def score_with(points: DataFrame, coefs: Coefficients, base_load: float | None) -> DataFrame:
-    """Model points plus the six prediction columns, from a coefficient mapping."""
-    freq = prediction(coefs.get(specs.FREQUENCY_MODEL))
-    sev = prediction(coefs.get(specs.SEVERITY_MODEL))
-    tw = prediction(coefs.get(specs.TWEEDIE_MODEL))
+    """Model points plus the six prediction columns, from a coefficient mapping.
+
+    Each factor is looked up once for all models. Spark puts such shared lookups into
+    methods of their own, so no generated method is too long for the JVM to compile.
+    """
+    effects = [level_effects(factor, coefs) for factor in specs.MODEL_FACTORS]
     load = F.lit(base_load).cast("double")
     return (
-        points.withColumn("PredFrequency", freq)
-        .withColumn("PredSeverity", sev)
+        points.withColumns({
+            "PredFrequency": prediction(specs.FREQUENCY_MODEL, coefs, effects),
+            "PredSeverity": prediction(specs.SEVERITY_MODEL, coefs, effects),
+            "PredPurePremiumTweedie": prediction(specs.TWEEDIE_MODEL, coefs, effects),
+        })
         .withColumn("PredPurePremiumFreqSev", F.col("PredFrequency") * F.col("PredSeverity"))
-        .withColumn("PredPurePremiumTweedie", tw)
         .withColumn("SelectedPurePremium", blend(F.col("PredPurePremiumFreqSev"), F.col("PredPurePremiumTweedie")))
         .withColumn("TechnicalPremium_Base", F.col("SelectedPurePremium") * load)
+        .select(*(c for c in points.columns if c not in PREDICTION_COLUMNS), *PREDICTION_COLUMNS)
     )
 
 

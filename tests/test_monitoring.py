@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
 
 from tarifa import specs
-from tarifa.operators import monitoring
+from tarifa.operators import monitoring, scoring
 from tarifa.plans import jobs
 from tests.conftest import data_root
 
@@ -111,3 +112,32 @@ def test_interactions_of_hand_worked_rows(spark):
     assert (r.policies, r.claim_count, r.expected_claims) == (1, 4.0, 1.0)
     assert r.interaction == pytest.approx(4 * (8 / 5) / (2.5 * 2.5))
     assert found["Area", "B", "VehGas", None].interaction == pytest.approx(1 * (8 / 5) / (1 * 1))
+
+
+def longest_method(df):
+    """Bytes of the longest method that Spark generates; the JVM compiles none above 8,000."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text))
+
+
+@pytest.fixture
+def scored_twice(spark, sf_small):
+    """Policies scored by two models, the second after the first, planned without adaptive execution."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    points, coefficients = jobs.model_points(spark, sf_small), jobs._coefficients(spark, sf_small)
+    scenarios, premium = jobs.load_scenarios(spark, sf_small), "TechnicalPremium_Base"
+    current = scoring.score_policies(points, coefficients, scenarios).withColumnRenamed(premium, "current")
+    yield scoring.score_policies(current, coefficients, scenarios).withColumnRenamed(premium, "refitted")
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
+def premiums_in_filters(df):
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line and "EXP(" in line.upper()]
+
+
+def test_balance_works_each_premium_out_once(spark, sf_small, scored_twice):
+    found = monitoring.tariff_balance(scored_twice, jobs.factor_table(spark, sf_small), 100.0)
+    assert not premiums_in_filters(found) and longest_method(found) < 8000
