@@ -130,6 +130,11 @@ def qa_findings(policies: DataFrame, claims: DataFrame, points_sql: DataFrame) -
 
 
 SCANNED = ("DrivAgeBand", "VehAgeBand", "BonusMalusBand", "Area", "VehGas", "VehPowerBand", "DensityBand", "VehBrand", "Region")
+#: Triples of these variables, by position, in which every pair of variables occurs exactly once.
+TRIPLES = (
+    (0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8),
+    (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6),
+)
 
 
 def interaction_scan(scored: DataFrame) -> DataFrame:
@@ -139,13 +144,19 @@ def interaction_scan(scored: DataFrame) -> DataFrame:
     the ratios of its two levels and the portfolio suggest. Far from 1 it shows an
     effect that neither factor has alone. A null level is a level of its own.
     """
-    variables = list(SCANNED)
-    sums = {"policies": F.count(F.lit(1)), "exposure": F.sum("Exposure"), "claim_count": F.sum("ClaimNb"), "expected_claims": F.sum(F.col("PredFrequency") * F.col("Exposure"))}
-    # The portfolio is added up once by all variables; the pairs are formed from that smaller table.
-    profiles = scored.where(F.col("PredFrequency").isNotNull()).groupBy(*variables).agg(*(v.alias(k) for k, v in sums.items()))
-    levels = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(v).alias("variable"), F.col(v).alias("level")) for i, v in enumerate(variables)))
+    variables, expected = list(SCANNED), F.col("PredFrequency")
+    modelled = lambda c: F.sum(F.when(expected.isNotNull(), F.col(c)))
+    sums = {"policies": F.count(expected), "exposure": modelled("Exposure"), "claim_count": modelled("ClaimNb"), "expected_claims": F.sum(expected * F.col("Exposure"))}
+    # Tasks add up by three variables at a time, which leaves few rows however many policies there are; pairs are formed from those.
+    triples = scored.groupingSets([[variables[i] for i in triple] for triple in TRIPLES], *variables).agg(
+        *(v.alias(k) for k, v in sums.items()), *(F.grouping(v).alias(f"_without_{v}") for v in variables)
+    ).where("policies > 0")
+    levels = F.filter(
+        F.array(*(F.struct(F.lit(i).alias("i"), F.lit(v).alias("variable"), F.col(v).alias("level"), F.col(f"_without_{v}").alias("without")) for i, v in enumerate(variables))),
+        lambda x: x["without"] == 0,
+    )
     pairs = F.flatten(F.transform(levels, lambda a: F.transform(F.filter(levels, lambda b: b["i"] > a["i"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    each = profiles.select(F.explode(pairs).alias("pair"), *sums).select(
+    each = triples.select(F.explode(pairs).alias("pair"), *sums).select(
         F.col("pair.a.variable").alias("variable_1"), F.col("pair.a.level").alias("level_1"), F.col("pair.b.variable").alias("variable_2"), F.col("pair.b.level").alias("level_2"), *sums
     )
     cells = each.groupBy("variable_1", "level_1", "variable_2", "level_2").agg(*(F.sum(c).alias(c) for c in sums))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -141,3 +142,10 @@ def premiums_in_filters(df):
 def test_balance_works_each_premium_out_once(spark, sf_small, scored_twice):
     found = monitoring.tariff_balance(scored_twice, jobs.factor_table(spark, sf_small), 100.0)
     assert not premiums_in_filters(found) and longest_method(found) < 8000
+
+
+def test_interactions_need_only_sums_by_three_variables(scored_twice):
+    found = monitoring.interaction_scan(scored_twice)
+    assert not premiums_in_filters(found) and longest_method(found) < 8000
+    pairs = sorted(pair for triple in monitoring.TRIPLES for pair in combinations(triple, 2))
+    assert pairs == list(combinations(range(len(monitoring.SCANNED)), 2))
