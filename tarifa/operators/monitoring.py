@@ -57,12 +57,13 @@ def refit_impact(scored_twice: DataFrame) -> DataFrame:
     Rows without either premium are left out.
     """
     keys = list(specs.SEGMENT_KEYS)
-    both = scored_twice.where(F.col("current").isNotNull() & F.col("refitted").isNotNull())
-    segments = both.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("policies"),
-        F.sum("Exposure").alias("exposure"),
-        F.sum(F.col("current") * F.col("Exposure")).alias("_current"),
-        F.sum(F.col("refitted") * F.col("Exposure")).alias("_refitted"),
+    # No filter: it would be pushed beneath the scoring and work every premium out twice.
+    both = F.col("current").isNotNull() & F.col("refitted").isNotNull()
+    segments = scored_twice.groupBy(*keys).agg(
+        F.count_if(both).alias("policies"),
+        F.sum(F.when(both, F.col("Exposure"))).alias("exposure"),
+        F.sum(F.when(both, F.col("current") * F.col("Exposure"))).alias("_current"),
+        F.sum(F.when(both, F.col("refitted") * F.col("Exposure"))).alias("_refitted"),
     )
     moved, tolerance = F.col("premium_ratio"), specs.ADEQUACY_TOLERANCE
     return (

@@ -144,6 +144,11 @@ def test_balance_works_each_premium_out_once(spark, sf_small, scored_twice):
     assert not premiums_in_filters(found) and longest_method(found) < 8000
 
 
+def test_refit_impact_works_each_premium_out_once(scored_twice):
+    found = monitoring.refit_impact(scored_twice)
+    assert not premiums_in_filters(found) and longest_method(found) < 8000
+
+
 def test_interactions_need_only_sums_by_three_variables(scored_twice):
     found = monitoring.interaction_scan(scored_twice)
     assert not premiums_in_filters(found) and longest_method(found) < 8000
