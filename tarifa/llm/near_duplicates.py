@@ -170,9 +170,9 @@ def possible_links(nodes: np.ndarray, sizes: np.ndarray, maps: list[bytes]) -> l
     return links
 
 
-def spanning(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """As few of the links as connect the same nodes."""
-    parent, kept = {}, []
+def stars(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As few links as connect the same nodes: from the smallest node of what is connected to each other one."""
+    parent = {}
 
     def root(i: int) -> int:
         while (above := parent.setdefault(i, i)) != i:
@@ -181,10 +181,9 @@ def spanning(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
         return i
 
     for a, b in links:
-        if (x := root(a)) != (y := root(b)):
-            parent[x] = y
-            kept.append((a, b))
-    return kept
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    return [(least, i) for i in parent if (least := root(i)) != i]
 
 
 def families(docs: DataFrame, sets: DataFrame, common: Broadcast, bits: int) -> DataFrame:
@@ -238,7 +237,7 @@ def families(docs: DataFrame, sets: DataFrame, common: Broadcast, bits: int) ->
         edges = np.flatnonzero(np.diff(lists, prepend=lists[0] - 1, append=lists[-1] + 1)).tolist()
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             links += possible_links(nodes[a:b], sizes[a:b], maps[a:b])
-        links = np.array(spanning(set(links)), np.int64).reshape(-1, 2)
+        links = np.array(stars(links), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     schema = pa.schema([("bucket", pa.int64()), ("names", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary())])
@@ -333,7 +332,8 @@ def similar_sets(docs: DataFrame, kin: DataFrame) -> DataFrame:
         nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
         rows = rows.take(pa.array(first))
         sizes = pc.binary_length(rows["shingles"]).to_numpy().astype(np.int64) // 8
-        links = np.array(similar_links(nodes, rows["root"].to_numpy(), joined(rows["shingles"], np.uint64), sizes), np.int64).reshape(-1, 2)
+        links = similar_links(nodes, rows["root"].to_numpy(), joined(rows["shingles"], np.uint64), sizes)
+        links = np.array(stars(links), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     named = kin.select(F.col("least").alias("_key_id"), F.col("text_hash").alias("_key_text"))

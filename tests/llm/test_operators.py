@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifa.llm import chat, mixing, near_duplicates, packing, pretokens, quality, substrings, token_files, tokens, vectors
+from tarifa.llm import chat, components, mixing, near_duplicates, packing, pretokens, quality, substrings, token_files, tokens, vectors
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, source string, text string, n_words long, size string"
@@ -145,6 +145,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_group_linked_time_and_again_keeps_few_links(spark):
+    # Thirty of a hundred nodes are each linked with all others; two more nodes lie apart.
+    links = spark.createDataFrame([(a, b) for a in range(30) for b in range(100)] + [(201, 200)], "a long, b long")
+    assert components.nearer_links(links).count() == 100
+    assert {tuple(r) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(100)} | {(200, 200), (201, 200)}
+
+
 def test_one_row_of_each_group_stays(spark, empty):
     # Made-up texts of 40 words each; "near" differs from "a" in its last word only.
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
