@@ -97,6 +97,10 @@ CSV_AS_IS = {
 READ_AS_IS = CSV_AS_IS | {"nullValue": "\0"}
 
 
+#: How large tables are compressed: smaller than with Spark's default, which counts for premiums and other long numbers.
+LARGE_TABLES = "zstd"
+
+
 class MissingReportsError(FileNotFoundError):
     """Raised when published reports are missing; names every one of them."""
 
@@ -107,7 +111,7 @@ def path_in(folder: str, name: str) -> str:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return a frame reading the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", LARGE_TABLES).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -119,13 +123,13 @@ def publish_table(df: DataFrame, path: str, view: str) -> DataFrame:
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace a CSV report with a header row; one file for bounded reports.
+    """Replace a CSV report with a header row; one file for bounded reports, else gzip files.
 
     Text is kept as it is, blanks at its ends too. Quotes are doubled, an empty
     text is quoted, and null is an empty field.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_AS_IS).csv(path)
+    out.write.mode("overwrite").options(**CSV_AS_IS, compression="none" if single_file else "gzip").csv(path)
 
 
 def write_json_summary(df: DataFrame, path: str) -> None:
