@@ -113,16 +113,17 @@ def decile_of_rank(rank_col: str, n_col: str, bins: int = 10) -> Column:
     )
 
 
-def exact_bins(df: DataFrame, order: Sequence[str], bins: int, bin_col: str) -> DataFrame:
+def exact_bins(df: DataFrame, order: Sequence[str], bins: int, bin_col: str, stored: bool = False) -> DataFrame:
     """Rows whose first ``order`` column is set, with their bin (1 to ``bins``) by exact rank.
 
     Bins are those of ``decile_of_rank``. Only rows near a cut are sorted: a
     quantile sketch gives for each cut a range of values that holds it, and a
     row outside all ranges is placed by comparing its value with them. Rows
     inside are ranked among themselves, after the counted rows below them.
+    ``stored`` says that ``df`` reads a stored table, so that no copy is needed.
     """
     value = F.col(order[0])
-    rows = materialize(df, "bin-input").filter(value.isNotNull())
+    rows = (df if stored else materialize(df, "bin-input")).filter(value.isNotNull())
     n = rows.agg(F.count(value)).first()[0]
     if not n:
         return rows.withColumn(bin_col, F.lit(1))

@@ -304,13 +304,14 @@ def model_performance(scored_with_split: DataFrame) -> DataFrame:
 DECILE_ORDER = ("SelectedPurePremium", "IDpol", "Exposure", "ClaimNb", "ClaimAmount")
 
 
-def risk_deciles(scored: DataFrame) -> DataFrame:
+def risk_deciles(scored: DataFrame, stored: bool = False) -> DataFrame:
     """Scored rows with a premium, plus their exact decile by premium rank.
 
     Rank ties break by IDpol, Exposure, ClaimNb and ClaimAmount; bins hold
     near-equal policy counts. Only policies near a cut between deciles are sorted.
+    Rows are stored first unless they are read from a ``stored`` table.
     """
-    return exact_bins(scored, DECILE_ORDER, specs.DECILES, "decile")
+    return exact_bins(scored, DECILE_ORDER, specs.DECILES, "decile", stored)
 
 
 def risk_deciles_approx(scored: DataFrame, rank_error: float = specs.APPROX_DECILE_RANK_ERROR) -> DataFrame:

@@ -32,6 +32,10 @@ PUBLISH_THREADS = 4
 LIFT_COLUMNS = (
     "IDpol", "Exposure", "ClaimNb", "ClaimAmount", "PredFrequency", "PredSeverity", "SelectedPurePremium", "TechnicalPremium_Base",
 )
+#: What the dashboard's reports need of them.
+DASHBOARD_COLUMNS = (
+    *LIFT_COLUMNS, *specs.SEGMENT_KEYS, "Frequency", "AvgClaimAmount", "PurePremiumObserved", "PredPurePremiumTweedie", "is_train",
+)
 
 
 def publish(*writers: Callable[[], None]) -> None:
@@ -119,14 +123,14 @@ def fit_and_price_run(
 def dashboard_run(spark: SparkSession, scored: DataFrame, qa: DataFrame, scenarios: DataFrame, out_dir: str) -> DataFrame:
     """Publish the six reports that the dashboard shows; returns their figures as read back.
 
-    ``scored`` holds the scored policies with ``is_train``. They are stored once for all reports.
+    ``scored`` holds the scored policies with ``is_train``. What the reports need of them is stored once for all.
     """
-    scored = materialize(scored, "scored")
+    scored = materialize(scored.select(*DASHBOARD_COLUMNS), "scored", sinks.LARGE_TABLES)
     tables = {
         "portfolio_summary": reports.portfolio_summary(scored),
         "model_performance": reports.model_performance(scored),
         "segment_indications": reports.segment_indications(scored),
-        "lift_table": reports.lift_table(reports.risk_deciles(scored.select(*LIFT_COLUMNS))),
+        "lift_table": reports.lift_table(reports.risk_deciles(scored.select(*LIFT_COLUMNS), stored=True)),
         "scenario_results": reports.scenario_results(scored, scenarios),
         "qa_report": qa,
     }

@@ -6,8 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tarifa.plans import jobs
-from tarifa.sources.reports import READ_AS_IS, REPORTS, MissingReportsError, dashboard_figures, read_report, write_csv_report, write_report
+from tarifa import specs
+from tarifa.operators import ranking
+from tarifa.plans import jobs, runs
+from tarifa.session import materialize
+from tarifa.sources.reports import (
+    READ_AS_IS, REPORTS, MissingReportsError, dashboard_figures, read_report, write_csv_report, write_report, write_table,
+)
 
 
 def test_stream_reads_every_part_file_once(spark, tmp_path):
@@ -95,3 +100,22 @@ def test_refresh_run_rates_every_quote_under_both_tariffs(spark, sf_small, tmp_p
         assert r.refreshed_premium == (after[i] and pytest.approx(after[i], rel=1e-6, abs=0.1))
         known = None not in (before[i], after[i]) and before[i] != 0
         assert r.premium_ratio == (pytest.approx(r.refreshed_premium / r.published_premium) if known else None)
+
+
+def test_large_exports_are_compressed_and_whole(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "id / 7 AS premium", "'area ' || id % 3 AS area").repartition(2)
+    path = tmp_path / "points.csv"
+    write_csv_report(rows, str(path), single_file=False)
+    assert {p.name.rpartition(".csv")[2] for p in path.glob("part-*")} == {".gz"}
+    back = spark.read.options(**READ_AS_IS).schema(rows.schema).csv(str(path))
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert all(f.endswith(".zstd.parquet") for f in write_table(rows, str(tmp_path / "points")).inputFiles())
+
+
+def test_deciles_of_stored_rows_make_no_copy(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(ranking, "materialize", lambda df, name, *kind: written.append(name) or materialize(df, name, *kind))
+    rows = write_table(spark.range(1000).selectExpr("id AS IDpol", "id % 300 / 7 AS premium"), str(tmp_path / "rows"))
+    stored, copied = (sorted(ranking.exact_bins(rows, ["premium", "IDpol"], 10, "bin", stored=known).collect()) for known in (True, False))
+    assert stored == copied and len(stored) == 1000
+    assert written.count("bin-input") == 1
