@@ -111,7 +111,7 @@ def fit_and_price_run(
         lambda: sinks.write_report(reports.model_performance(scored), out_dir, "model_performance"),
         lambda: sinks.write_report(quality.qa_report(policies, claims, points), out_dir, "qa_report"),
         lambda: sinks.write_report(reports.segment_indications(scored), out_dir, "segment_indications"),
-        lambda: sinks.write_report(reports.lift_table(reports.risk_deciles(lift_rows)), out_dir, "lift_table"),
+        lambda: sinks.write_report(reports.lift_table(reports.risk_deciles(lift_rows, stored=True)), out_dir, "lift_table"),
         lambda: sinks.write_report(reports.scenario_results(scored, scenarios), out_dir, "scenario_results"),
         lambda: sinks.write_report(reports.portfolio_summary(scored), out_dir, "portfolio_summary"),
         factor_reports,
