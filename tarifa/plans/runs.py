@@ -36,6 +36,8 @@ LIFT_COLUMNS = (
 DASHBOARD_COLUMNS = (
     *LIFT_COLUMNS, *specs.SEGMENT_KEYS, "Frequency", "AvgClaimAmount", "PurePremiumObserved", "PredPurePremiumTweedie", "is_train",
 )
+#: What a tariff needs of them.
+TARIFF_COLUMNS = (*specs.RATING_VARIABLES, "Exposure", "ClaimNb", "ClaimAmount", "SelectedPurePremium", "TechnicalPremium_Base")
 
 
 def publish(*writers: Callable[[], None]) -> None:
@@ -182,7 +184,7 @@ def consolidated_factors(spark: SparkSession, reports_dir: str) -> DataFrame:
 
 def publish_tariff(scored: DataFrame, out_dir: str) -> str:
     """Store what quoting needs of a scored portfolio, its factor table and its summary; returns their folder."""
-    scored = materialize(scored, "scored")
+    scored = materialize(scored.select(*TARIFF_COLUMNS), "scored", sinks.LARGE_TABLES)
     publish(
         lambda: sinks.write_table(reports.factor_table(reports.rating_factors(scored)), sinks.path_in(out_dir, "factor_table")),
         lambda: sinks.write_report(reports.portfolio_summary(scored), out_dir, "portfolio_summary"),

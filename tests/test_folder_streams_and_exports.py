@@ -119,3 +119,13 @@ def test_deciles_of_stored_rows_make_no_copy(spark, tmp_path, monkeypatch):
     stored, copied = (sorted(ranking.exact_bins(rows, ["premium", "IDpol"], 10, "bin", stored=known).collect()) for known in (True, False))
     assert stored == copied and len(stored) == 1000
     assert written.count("bin-input") == 1
+
+
+def test_a_tariff_stores_only_what_it_reads(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(runs, "materialize", lambda df, name, *kind: written.append(df.columns) or materialize(df, name, *kind))
+    names = [f"'{v}' AS {v}" for v in specs.RATING_VARIABLES]
+    numbers = [f"1.5D AS {c}" for c in ("Exposure", "ClaimNb", "ClaimAmount", "SelectedPurePremium", "TechnicalPremium_Base", "PredFrequency", "Density")]
+    folder = runs.publish_tariff(spark.range(3).selectExpr("id AS IDpol", *names, *numbers), str(tmp_path))
+    assert spark.read.parquet(f"{folder}/factor_table").count() == len(specs.RATING_VARIABLES)
+    assert [sorted(columns) for columns in written] == [sorted(runs.TARIFF_COLUMNS)]
