@@ -152,7 +152,8 @@ class Response:
     where: Column | None = None
 
 
-def _pattern_stat_columns(response: Response) -> list[Column]:
+def _row_statistics(response: Response) -> dict[str, Column]:
+    """What a policy adds to each statistic but the number of rows; null where it does not count."""
     family, where = response.family, F.lit(True) if response.where is None else response.where
     y = F.col(response.label).cast("double")
     w = F.lit(1.0) if response.weight is None else response.weight
@@ -183,7 +184,12 @@ def _pattern_stat_columns(response: Response) -> list[Column]:
         "S_k": s_k,
         "S_sat": sat,
     }
-    return [*(F.sum(F.when(where, x)).alias(name) for name, x in sums.items()), F.count_if(where).alias("n")]
+    return {name: F.when(where, x) for name, x in sums.items()}
+
+
+def _pattern_stat_columns(response: Response) -> list[Column]:
+    where = F.lit(True) if response.where is None else response.where
+    return [*(F.sum(x).alias(name) for name, x in _row_statistics(response).items()), F.count_if(where).alias("n")]
 
 
 def level_codes() -> list[Column]:
@@ -212,6 +218,40 @@ def covariate_patterns(rows: DataFrame, responses: dict[str, Response], fold: st
     return grouped.select(*specs.MODEL_FACTORS, specs.LOG_DENSITY, (F.col(fold) if fold else F.lit(0)).alias(FOLD), *stats, *level_codes())
 
 
+#: What the pricing models learn and are measured by, besides the exposure.
+MEASURES = ("ClaimNb", "ClaimAmount", "Frequency", "AvgClaimAmount", "PurePremiumObserved")
+#: The number of policies that a row stands for.
+POLICIES = "_policies"
+
+
+def alike_policies(points_with_fold: DataFrame) -> DataFrame:
+    """Policies with the same inputs, fold and measures as one row, with their number and mean exposure.
+
+    Most policies have no claims, so there are far fewer rows than policies. No sum
+    over policies changes: with claims, equal measures mean equal exposure; without,
+    statistics and errors are proportional to exposure.
+    """
+    rows = points_with_fold.select(*level_codes(), specs.LOG_DENSITY, FOLD, *MEASURES, "Exposure")
+    return rows.groupBy(*rows.columns[:-1]).agg(F.count(F.lit(1)).alias(POLICIES), F.avg("Exposure").alias("Exposure"))
+
+
+def alike_statistics(alike: DataFrame, responses: dict[str, Response]) -> DataFrame:
+    """The statistics of ``covariate_patterns`` for each row of ``alike_policies``."""
+    stats = []
+    for name, r in responses.items():
+        found = _row_statistics(r) | {"n": F.lit(1) if r.where is None else F.when(r.where, F.lit(1))}
+        stats += [F.coalesce(x * F.col(POLICIES), F.lit(0)).alias(stat_column(name, c)) for c, x in found.items()]
+    return alike.select(specs.LOG_DENSITY, FOLD, *map(code_column, specs.MODEL_FACTORS), *stats)
+
+
+def by_rounded_density(patterns: DataFrame) -> DataFrame:
+    """Patterns added up over similar densities: a small table whose fits are close to those of all patterns."""
+    keys = [*map(code_column, specs.MODEL_FACTORS), FOLD]
+    stats = [c for c in patterns.columns if c not in (*keys, specs.LOG_DENSITY)]
+    grouped = patterns.groupBy(*keys, F.round(specs.LOG_DENSITY).alias("_rounded"))
+    return grouped.agg(F.avg(specs.LOG_DENSITY).alias(specs.LOG_DENSITY), *(F.sum(c).alias(c) for c in stats)).drop("_rounded")
+
+
 def stat_column(model: str, statistic: str) -> str:
     return f"{model}_{statistic}"
 
@@ -433,22 +473,24 @@ def newton(
     max_iter: int = 100,
     tol: float = 1e-10,
     zero_level_tol: float = 1e-14,
+    start: np.ndarray | None = None,
 ) -> Generator[np.ndarray, dict, GlmFit]:
     """Damped Newton: yields coefficients, is sent their gradient, Hessian and totals, and returns the fit.
 
     Levels whose rows hold no positive response have their maximum at minus
     infinity. They are pinned at ``ZERO_LEVEL_ESTIMATE`` and left out of the
-    Newton system, so the other terms converge in a handful of steps.
+    Newton system, so the other terms converge in a handful of steps. From a
+    ``start`` close to the maximum it takes one or two.
     """
     k = len(terms)
-    beta = np.zeros(k)
-    if totals["S_wy"] > 0 and totals["S_we"] > 0:
-        beta[0] = math.log(totals["S_wy"] / totals["S_we"])
+    if start is not None:
+        beta = start.copy()
     else:
-        beta[0] = -30.0
+        beta = np.zeros(k)
+        beta[0] = math.log(totals["S_wy"] / totals["S_we"]) if totals["S_wy"] > 0 and totals["S_we"] > 0 else -30.0
     st = yield beta
     zero = np.array([kind == "factor" and st["observed"][j] == 0.0 for j, (kind, _, _) in enumerate(terms)])
-    if zero.any():
+    if (beta[zero] != ZERO_LEVEL_ESTIMATE).any():
         beta[zero] = ZERO_LEVEL_ESTIMATE
         st = yield beta
     active = np.flatnonzero(~zero)
@@ -496,13 +538,21 @@ def newton(
     )
 
 
-def fit_together(patterns: DataFrame, fits: Sequence[Fit], max_iter: int = 100) -> dict[Fit, GlmFit]:
-    """Fit several models on one stored table of covariate patterns; every Newton step is one Spark job for all."""
+def fit_together(
+    patterns: DataFrame, fits: Sequence[Fit], max_iter: int = 100, starts: dict[Fit, GlmFit] | None = None
+) -> dict[Fit, GlmFit]:
+    """Fit several models on one stored table of covariate patterns; every Newton step is one Spark job for all.
+
+    ``starts`` are fits with the same terms, from whose estimates the steps begin.
+    """
     responses = pricing_responses()
     inputs = fit_inputs(patterns, fits)
     if empty := sorted({f.model for f, (_, totals) in inputs.items() if not totals["patterns"]}):
         raise ValueError(f"{', '.join(empty)} model: no training rows")
-    running = {f: newton(responses[f.model].family, terms, totals, max_iter) for f, (terms, totals) in inputs.items()}
+    running = {
+        f: newton(responses[f.model].family, terms, totals, max_iter, start=starts[f].beta if starts else None)
+        for f, (terms, totals) in inputs.items()
+    }
     asked = {f: next(steps) for f, steps in running.items()}
     done: dict[Fit, GlmFit] = {}
     while asked:
@@ -647,15 +697,18 @@ def fit_pricing_models(
 # ---------------------------------------------------------- comparing fits
 
 
-def prediction_errors(rows: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
-    """``model, removed, fold, test_rows, mae, rmse`` of each fit over the rows of the fold that it has not seen.
+def prediction_errors(alike: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
+    """``model, removed, fold, test_rows, mae, rmse`` of each fit over the policies of the fold that it has not seen.
 
-    Errors are weighted as in the hold-out report: by exposure, for severity by
-    claims over rows with losses. A fit without such rows has no row. All fits are
-    applied in one pass.
+    Takes the rows of ``alike_policies``. Errors are weighted as in the hold-out
+    report: by exposure, for severity by claims over policies with losses. A fit
+    without such policies has no row. All fits are applied in one pass.
     """
     responses, wanted = pricing_responses(), list(fits)
-    kernel, places = _all_terms([fits[f].terms for f in wanted])
+    effects = np.zeros((len(wanted), N_PLACES))
+    for own, fit in zip(effects, wanted, strict=True):
+        own[term_places(fits[fit].terms)] = fits[fit].beta
+    codes = {code_column(f): first for f, first in FIRST_PLACES.items()}
     losses, claims = responses[specs.SEVERITY_MODEL].where, claim_count_weight()
     measured = {
         specs.FREQUENCY_MODEL: ("Frequency", F.col("Exposure")),
@@ -664,19 +717,22 @@ def prediction_errors(rows: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
     }
     used = {f.model for f in wanted}
     columns = [c for m, (label, weight) in measured.items() if m in used for c in (F.col(label).alias(f"{m}_y"), weight.alias(f"{m}_w"))]
+    density = specs.LOG_DENSITY
 
     def add_up(batches):
         sums = np.zeros((len(wanted), 4))
         for pdf in batches:
-            x, fold = _design(pdf, kernel), pdf[FOLD].to_numpy()
-            for total, fit, at in zip(sums, wanted, places, strict=True):
-                own = fold == fit.held_out
-                y, w = (pdf[f"{fit.model}_{c}"].to_numpy(np.float64)[own] for c in "yw")
-                error = np.abs(y - np.exp(x[own][:, at] @ fits[fit].beta))
-                total += [np.count_nonzero(w), w.sum(), w @ error, w @ error**2]
+            fold, policies, log_density = pdf[FOLD].to_numpy(), pdf[POLICIES].to_numpy(), pdf[density].to_numpy(np.float64)
+            levels = np.stack([first + pdf[c].to_numpy(np.int64) for c, first in codes.items()])
+            for total, fit, effect in zip(sums, wanted, effects, strict=True):
+                weight = pdf[f"{fit.model}_w"].to_numpy(np.float64)
+                at = np.flatnonzero((fold == fit.held_out) & (weight != 0))
+                n, w, y = policies[at], policies[at] * weight[at], pdf[f"{fit.model}_y"].to_numpy(np.float64)[at]
+                error = np.abs(y - np.exp(effect[0] + effect[1] * log_density[at] + effect[levels[:, at]].sum(axis=0)))
+                total += [n.sum(), w.sum(), w @ error, w @ error**2]
         yield pd.DataFrame({"fit": np.arange(len(wanted)), "n": sums[:, 0].astype(np.int64), "w": sums[:, 1], "e": sums[:, 2], "ee": sums[:, 3]})
 
-    tested = complete_inputs(rows).select(specs.LOG_DENSITY, FOLD, *level_codes(), *columns)
+    tested = alike.select(density, FOLD, POLICIES, *codes, *columns)
     totals = tested.mapInPandas(add_up, "fit int, n long, w double, e double, ee double").groupBy("fit").agg(*(F.sum(c).alias(c) for c in ("n", "w", "e", "ee")))
     label = lambda values, kind: F.get(F.array(*(F.lit(v).cast(kind) for v in values)), F.col("fit"))
     return totals.where("n > 0").select(
@@ -688,11 +744,16 @@ def prediction_errors(rows: DataFrame, fits: dict[Fit, GlmFit]) -> DataFrame:
 
 
 def compare_fits(points_with_fold: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Fit on all folds but the one each fit holds out, and measure the errors there."""
-    measures = ("Exposure", "ClaimNb", "ClaimAmount", "Frequency", "AvgClaimAmount", "PurePremiumObserved")
-    rows = materialize(complete_inputs(points_with_fold).select(*specs.MODEL_FACTORS, specs.LOG_DENSITY, FOLD, *measures), "fold-rows")
-    patterns = materialize(covariate_patterns(rows, pricing_responses(), FOLD), "glm-patterns")
-    return prediction_errors(rows, fit_together(patterns, fits))
+    """Fit on all folds but the one each fit holds out, and measure the errors there.
+
+    Policies are read once. Most Newton steps run on a small table of rounded
+    densities; the last ones, from there, on all patterns.
+    """
+    # Incomplete rows are left out of the stored table. Before it, every band would be worked out twice for each policy.
+    alike = materialize(alike_policies(points_with_fold), "alike-policies").dropna(subset=[specs.LOG_DENSITY, *map(code_column, specs.MODEL_FACTORS)])
+    patterns = alike_statistics(alike, pricing_responses())
+    starts = fit_together(materialize(by_rounded_density(patterns), "glm-start"), fits)
+    return prediction_errors(alike, fit_together(patterns, fits, starts=starts))
 
 
 def factor_ablation(points_with_fold: DataFrame) -> DataFrame:

@@ -213,6 +213,21 @@ def test_first_fold_of_cross_validation_is_the_split(split):
     assert len(folds) == 12 and sum(frequency) == glm.complete_inputs(split).count()
 
 
+def test_comparisons_add_up_alike_policies_and_start_near_the_maximum(split):
+    points = glm.complete_inputs(sampling.with_folds(split))
+    copies = points.unionByName(points.withColumn("Exposure", F.when(F.col("ClaimNb") + F.col("ClaimAmount") == 0, F.col("Exposure") / 2).otherwise(F.col("Exposure"))))
+    alike = glm.alike_policies(copies).cache()
+    assert alike.count() == glm.alike_policies(points).count() < points.count()
+    responses, fits = glm.pricing_responses(), [glm.Fit(m, 1) for m in glm.PRICING_MODELS]
+    patterns = glm.alike_statistics(alike, responses).cache()
+    exact = glm.fit_together(glm.covariate_patterns(copies, responses, glm.FOLD).cache(), fits)
+    near = glm.fit_together(glm.by_rounded_density(patterns), fits)
+    for fit, found in glm.fit_together(patterns, fits, starts=near).items():
+        assert found.beta == pytest.approx(exact[fit].beta, rel=1e-6, abs=1e-8)
+        assert found.deviance == pytest.approx(exact[fit].deviance, rel=1e-9)
+        assert found.converged and found.iterations <= 3 < exact[fit].iterations
+
+
 def test_densities_sum_to_one_and_have_their_mean():
     for family, dispersion, mean in ((glm.GAMMA, 0.7, 3.0), (glm.TWEEDIE, 1.3, 2.0), (glm.TWEEDIE, 0.02, 2.0)):
         edges = np.linspace(0, 60, 600_001)
