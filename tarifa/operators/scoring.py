@@ -92,17 +92,20 @@ def score_with(points: DataFrame, coefs: Coefficients, base_load: float | None)
     methods of their own, so no generated method is too long for the JVM to compile.
     """
     effects = [level_effects(factor, coefs) for factor in specs.MODEL_FACTORS]
-    load = F.lit(base_load).cast("double")
+    predicted = points.withColumns({
+        "PredFrequency": prediction(specs.FREQUENCY_MODEL, coefs, effects),
+        "PredSeverity": prediction(specs.SEVERITY_MODEL, coefs, effects),
+        "PredPurePremiumTweedie": prediction(specs.TWEEDIE_MODEL, coefs, effects),
+    })
+    return with_premiums(predicted, base_load).select(*(c for c in points.columns if c not in PREDICTION_COLUMNS), *PREDICTION_COLUMNS)
+
+
+def with_premiums(predicted: DataFrame, base_load: float | None) -> DataFrame:
+    """Rows with the three models' predictions, plus the premiums that follow from them."""
     return (
-        points.withColumns({
-            "PredFrequency": prediction(specs.FREQUENCY_MODEL, coefs, effects),
-            "PredSeverity": prediction(specs.SEVERITY_MODEL, coefs, effects),
-            "PredPurePremiumTweedie": prediction(specs.TWEEDIE_MODEL, coefs, effects),
-        })
-        .withColumn("PredPurePremiumFreqSev", F.col("PredFrequency") * F.col("PredSeverity"))
+        predicted.withColumn("PredPurePremiumFreqSev", F.col("PredFrequency") * F.col("PredSeverity"))
         .withColumn("SelectedPurePremium", blend(F.col("PredPurePremiumFreqSev"), F.col("PredPurePremiumTweedie")))
-        .withColumn("TechnicalPremium_Base", F.col("SelectedPurePremium") * load)
-        .select(*(c for c in points.columns if c not in PREDICTION_COLUMNS), *PREDICTION_COLUMNS)
+        .withColumn("TechnicalPremium_Base", F.col("SelectedPurePremium") * F.lit(base_load).cast("double"))
     )
 
 

@@ -32,9 +32,10 @@ PUBLISH_THREADS = 4
 LIFT_COLUMNS = (
     "IDpol", "Exposure", "ClaimNb", "ClaimAmount", "PredFrequency", "PredSeverity", "SelectedPurePremium", "TechnicalPremium_Base",
 )
-#: What the dashboard's reports need of them.
+#: What the dashboard's reports need of them, but for the premiums that follow from the predictions.
 DASHBOARD_COLUMNS = (
-    *LIFT_COLUMNS, *specs.SEGMENT_KEYS, "Frequency", "AvgClaimAmount", "PurePremiumObserved", "PredPurePremiumTweedie", "is_train",
+    "IDpol", "Exposure", "ClaimNb", "ClaimAmount", *specs.SEGMENT_KEYS, "Frequency", "AvgClaimAmount", "PurePremiumObserved",
+    "PredFrequency", "PredSeverity", "PredPurePremiumTweedie", "is_train",
 )
 #: What a tariff needs of them.
 TARIFF_COLUMNS = (*specs.RATING_VARIABLES, "Exposure", "ClaimNb", "ClaimAmount", "SelectedPurePremium", "TechnicalPremium_Base")
@@ -125,9 +126,11 @@ def fit_and_price_run(
 def dashboard_run(spark: SparkSession, scored: DataFrame, qa: DataFrame, scenarios: DataFrame, out_dir: str) -> DataFrame:
     """Publish the six reports that the dashboard shows; returns their figures as read back.
 
-    ``scored`` holds the scored policies with ``is_train``. What the reports need of them is stored once for all.
+    ``scored`` holds the policies scored with the base scenario, and ``is_train``. What the reports need of them is
+    stored once for all; premiums are most of its bytes, and those that follow from others are worked out again.
     """
-    scored = materialize(scored.select(*DASHBOARD_COLUMNS), "scored", sinks.LARGE_TABLES)
+    stored = materialize(scored.select(*DASHBOARD_COLUMNS), "scored", sinks.LARGE_TABLES)
+    scored = scoring.with_premiums(stored, base_assumptions(scenarios)["load"])
     tables = {
         "portfolio_summary": reports.portfolio_summary(scored),
         "model_performance": reports.model_performance(scored),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarifa import specs
-from tarifa.operators import ranking
+from tarifa.operators import ranking, scoring
 from tarifa.plans import jobs, runs
 from tarifa.session import materialize
 from tarifa.sources.reports import (
@@ -129,3 +129,15 @@ def test_a_tariff_stores_only_what_it_reads(spark, tmp_path, monkeypatch):
     folder = runs.publish_tariff(spark.range(3).selectExpr("id AS IDpol", *names, *numbers), str(tmp_path))
     assert spark.read.parquet(f"{folder}/factor_table").count() == len(specs.RATING_VARIABLES)
     assert [sorted(columns) for columns in written] == [sorted(runs.TARIFF_COLUMNS)]
+
+
+def test_dashboard_stores_no_premium_that_follows_from_others(spark, sf_small, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(runs, "materialize", lambda df, *kind: written.append(df.columns) or materialize(df, *kind))
+    scored = jobs.train_test_split(spark, sf_small)
+    scored = scoring.score_policies(scored, jobs._coefficients(spark, sf_small), jobs.load_scenarios(spark, sf_small))
+    runs.dashboard_run(spark, scored, jobs.qa_report(spark, sf_small), jobs.load_scenarios(spark, sf_small), str(tmp_path))
+    assert len(written) == 1 and not {"SelectedPurePremium", "TechnicalPremium_Base"} & set(written[0])
+    found, expected = read_report(spark, str(tmp_path), "portfolio_summary").first(), jobs.portfolio_summary(spark, sf_small).first()
+    for premium in ("portfolio_selected_pure_premium", "portfolio_technical_premium_base"):
+        assert found[premium] == pytest.approx(expected[premium], rel=1e-12)
